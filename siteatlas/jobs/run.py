@@ -81,7 +81,9 @@ def site_selection_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     selected = store.stage(
         "selected_sites",
-        lambda: Sel.selected_sites(U.tag_areas(universe, inp.community_areas), C.majority_areas(profile)),
+        lambda: Sel.selected_sites(
+            U.tag_areas(universe, inp.community_areas), C.majority_areas(profile), inp.community_areas
+        ),
     )
     store.export("selected_sites_export", lambda p: write_sites(selected, p))
     return store.stage("sites_by_source", lambda: Sel.count_by(selected, ["source"]))

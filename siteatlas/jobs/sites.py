@@ -103,7 +103,7 @@ def field_survey_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selected(inp) -> DataFrame:
-    return Sel.selected_sites(common.tagged_universe(inp), common.majority_areas(inp))
+    return Sel.selected_sites(common.tagged_universe(inp), common.majority_areas(inp), inp.community_areas)
 
 
 def selected_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,14 +15,19 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_by: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
     """Hint a broadcast only when the table is proven small enough.
 
-    Returns the (possibly hinted) table and whether it will be broadcast. When
-    the bound is not met, the table is returned unchanged and Spark plans a
-    shuffle join, which adaptive execution may still convert or split.
+    The proof counts ``bound_by`` when given (a table ``df`` cannot have more
+    rows than, such as the stored table it filters) and ``df`` itself
+    otherwise. Returns the (possibly hinted) table and whether it will be
+    broadcast. When the bound is not met, the table is returned unchanged and
+    Spark plans a shuffle join, which adaptive execution may still convert or
+    split.
     """
-    if has_at_most(df, max_rows):
+    if has_at_most(bound_by if bound_by is not None else df, max_rows):
         return F.broadcast(df), True
     return df, False
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteatlas.session import ensure_checkpoint_dir
+from siteatlas.session import scratch_table
 
 
 def _col(c: Column | str) -> Column:
@@ -39,16 +39,17 @@ def sequential_id(
 
     The rows are range-partitioned and sorted on ``order_by`` plus an arbitrary
     final tie-breaker (so even one repeated key value is spread over many
-    partitions), tagged with their partition and position, and checkpointed to
-    the shared checkpoint folder: range bounds are sampled, so the split must
-    be frozen before it is used twice. Per-partition row counts (one row per
-    partition) then give each partition its offset.
+    partitions) and tagged with their partition and position. That split is
+    written once as a Parquet table in the shared checkpoint folder: range
+    bounds are sampled, so it must be frozen before it is used twice, and a
+    written table (unlike ``DataFrame.checkpoint``) computes the input only
+    once. Per-partition row counts (one row per partition) then give each
+    partition its offset.
 
     ``order_by`` should fully order rows that differ; rows equal on it are
     numbered in an arbitrary order.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     order = [*order_by, F.col("_tiebreak").asc()]
@@ -59,7 +60,9 @@ def sequential_id(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
-    frozen = ranged.checkpoint(eager=True)
+    path = scratch_table(spark, "sequential_id")
+    ranged.write.parquet(path)
+    frozen = spark.read.parquet(path)
     counts = frozen.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

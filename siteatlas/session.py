@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,13 @@ def work_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     """
     base = shared_dir(spark)
     return os.path.join(base, "siteatlas", job, fingerprint(job, *inputs))
+
+
+def scratch_table(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in the shared folder for an intermediate table.
+
+    Used to cut lineage where a result must be computed exactly once and
+    read several times (the same role as a reliable checkpoint).
+    """
+    base = shared_dir(spark)
+    return os.path.join(base, "siteatlas", "scratch", f"{purpose}-{uuid.uuid4().hex}")
