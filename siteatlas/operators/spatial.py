@@ -46,55 +46,77 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _num(x: float) -> str:
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def _idx(expr: str, size: float) -> str:
+    return f"CAST(floor(({expr}) / {_num(size)}) AS BIGINT)"
+
+
+def _rings_sql(src: str, keys: list[str], geom: str, name: str) -> str:
+    """CTEs ``{name}_rings``: keys, _part, _ring, _pts, _area (signed), _orient."""
+    k = ", ".join(_q(c) for c in keys)
+    return f"""{name}_parts AS (
+  SELECT {k}, _part, _polys FROM {src} LATERAL VIEW posexplode({_q(geom)}) _pp AS _part, _polys
+),
+{name}_rings AS (
+  SELECT {k}, _part, _ring, _pts, {ring_signed_area_sql('_pts')} AS _area,
+         CASE WHEN _ring = 0 THEN signum({ring_signed_area_sql('_pts')})
+              ELSE -signum({ring_signed_area_sql('_pts')}) END AS _orient
+  FROM {name}_parts LATERAL VIEW posexplode(_polys) _rr AS _ring, _pts
+  WHERE size(_pts) >= 3
+)"""
+
+
+def _edges_sql(src: str, keys: list[str], geom: str, name: str) -> str:
+    """CTEs up to ``{name}_edges``: keys, part, orient, x1, y1, x2, y2 (non-degenerate edges)."""
+    k = ", ".join(_q(c) for c in keys)
+    nxt = "_pts[(i + 1) % size(_pts)]"
+    return _rings_sql(src, keys, geom, name) + f""",
+{name}_edges AS (
+  SELECT {k}, _part AS part, _orient AS orient, x1, y1, x2, y2
+  FROM {name}_rings
+  LATERAL VIEW inline(transform(sequence(0, size(_pts) - 1), i -> named_struct(
+      'x1', _pts[i].x, 'y1', _pts[i].y, 'x2', {nxt}.x, 'y2', {nxt}.y))) _ee AS x1, y1, x2, y2
+  WHERE x1 IS NOT NULL AND y1 IS NOT NULL AND x2 IS NOT NULL AND y2 IS NOT NULL
+    AND NOT (x1 = x2 AND y1 = y2)
+)"""
+
+
 def polygon_rings(layer: DataFrame, keys: list[str], geom: str = "geometry") -> DataFrame:
     """One row per ring with its part index, ring index, vertices and orientation.
 
     ``_orient`` is the factor that makes the shell counter-clockwise and holes
     clockwise (0 for a degenerate ring with no area).
     """
-    parts = layer.select(*keys, F.posexplode(geom).alias("_part", "_rings"))
-    rings = parts.select(*keys, "_part", F.posexplode("_rings").alias("_ring", "_pts"))
-    rings = rings.filter(F.size("_pts") >= 3)
-    rings = rings.withColumn("_area", F.expr(ring_signed_area_sql("_pts")))
-    return rings.withColumn(
-        "_orient",
-        F.when(F.col("_ring") == 0, F.signum("_area")).otherwise(-F.signum("_area")),
-    )
+    sql = "WITH " + _rings_sql("{layer}", keys, geom, "a") + " SELECT * FROM a_rings"
+    return layer.sparkSession.sql(sql, layer=layer)
 
 
 def polygon_areas(layer: DataFrame, keys: list[str], geom: str = "geometry", name: str = "area") -> DataFrame:
     """Planar area of every feature: shells minus holes, over all parts."""
-    rings = polygon_rings(layer, keys, geom)
-    contrib = F.when(F.col("_ring") == 0, F.abs("_area")).otherwise(-F.abs("_area"))
-    return rings.groupBy(*keys).agg(F.sum(contrib).alias(name))
+    k = ", ".join(_q(c) for c in keys)
+    sql = (
+        "WITH " + _rings_sql("{layer}", keys, geom, "a")
+        + f" SELECT {k}, sum(CASE WHEN _ring = 0 THEN abs(_area) ELSE -abs(_area) END) AS {_q(name)}"
+        + f" FROM a_rings GROUP BY {k}"
+    )
+    return layer.sparkSession.sql(sql, layer=layer)
 
 
 def polygon_edges(layer: DataFrame, keys: list[str], geom: str = "geometry") -> DataFrame:
-    """One row per non-degenerate directed edge: keys, part, x1, y1, x2, y2, orient.
+    """One row per non-degenerate directed edge: keys, part, orient, x1, y1, x2, y2.
 
     Rings may be given closed (last vertex = first) or open; zero-length edges
     are dropped.
     """
-    rings = polygon_rings(layer, keys, geom)
-    idx = rings.select(
-        *keys, "_part", "_orient", "_pts", F.explode(F.sequence(F.lit(0), F.size("_pts") - 1)).alias("_i")
-    )
-    edges = idx.select(
-        *keys,
-        F.col("_part").alias("part"),
-        F.col("_orient").alias("orient"),
-        F.expr("_pts[_i].x").alias("x1"),
-        F.expr("_pts[_i].y").alias("y1"),
-        F.expr("_pts[(_i + 1) % size(_pts)].x").alias("x2"),
-        F.expr("_pts[(_i + 1) % size(_pts)].y").alias("y2"),
-    )
-    return edges.filter(
-        F.col("x1").isNotNull()
-        & F.col("y1").isNotNull()
-        & F.col("x2").isNotNull()
-        & F.col("y2").isNotNull()
-        & ~((F.col("x1") == F.col("x2")) & (F.col("y1") == F.col("y2")))
-    )
+    sql = "WITH " + _edges_sql("{layer}", keys, geom, "a") + " SELECT * FROM a_edges"
+    return layer.sparkSession.sql(sql, layer=layer)
 
 
 def polygon_cell_index(
@@ -107,34 +129,24 @@ def polygon_cell_index(
     that reach its column or lie to its right; cells left of every edge of the
     strip are omitted, since nothing there can be inside.
     """
-    edges = polygon_edges(layer, keys, geom)
-    e = edges.select(
-        *keys,
-        _cell(F.least("y1", "y2"), cell_size).alias("_r0"),
-        _cell(F.greatest("y1", "y2"), cell_size).alias("_r1"),
-        _cell(F.least("x1", "x2"), cell_size).alias("_cmin"),
-        F.struct(
-            "part", "x1", "y1", "x2", "y2", _cell(F.greatest("x1", "x2"), cell_size).alias("cmax")
-        ).alias("_edge"),
-    )
-    strips = (
-        e.select(*keys, F.explode(F.sequence("_r0", "_r1")).alias("_cell_r"), "_cmin", "_edge")
-        .groupBy(*keys, "_cell_r")
-        .agg(
-            F.collect_list("_edge").alias("_strip_edges"),
-            F.min("_cmin").alias("_c0"),
-            F.max("_edge.cmax").alias("_c1"),
-        )
-    )
-    cells = strips.select(
-        *keys, "_cell_r", F.explode(F.sequence("_c0", "_c1")).alias("_cell_c"), "_strip_edges"
-    )
-    return cells.select(
-        *keys,
-        "_cell_r",
-        "_cell_c",
-        F.filter("_strip_edges", lambda ed: ed["cmax"] >= F.col("_cell_c")).alias("_cell_edges"),
-    )
+    k = ", ".join(_q(c) for c in keys)
+    sql = "WITH " + _edges_sql("{layer}", keys, geom, "a") + f""",
+cell_edges AS (
+  SELECT {k},
+         {_idx('least(y1, y2)', cell_size)} AS _r0, {_idx('greatest(y1, y2)', cell_size)} AS _r1,
+         {_idx('least(x1, x2)', cell_size)} AS _cmin,
+         named_struct('part', part, 'x1', x1, 'y1', y1, 'x2', x2, 'y2', y2,
+                      'cmax', {_idx('greatest(x1, x2)', cell_size)}) AS _edge
+  FROM a_edges
+),
+strips AS (
+  SELECT {k}, _cell_r, collect_list(_edge) AS _strip_edges, min(_cmin) AS _c0, max(_edge.cmax) AS _c1
+  FROM cell_edges LATERAL VIEW explode(sequence(_r0, _r1)) _sr AS _cell_r
+  GROUP BY {k}, _cell_r
+)
+SELECT {k}, _cell_r, _cell_c, filter(_strip_edges, ed -> ed.cmax >= _cell_c) AS _cell_edges
+FROM strips LATERAL VIEW explode(sequence(_c0, _c1)) _sc AS _cell_c"""
+    return layer.sparkSession.sql(sql, layer=layer)
 
 
 # Exact point-in-polygon test of (_px, _py) against the edges in _cell_edges.
@@ -185,11 +197,13 @@ def point_in_polygon_join(
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
     out_cols = list(points.columns)
-    pts = (
-        points.withColumn("_px", xc.cast("double"))
-        .withColumn("_py", yc.cast("double"))
-        .withColumn("_pr", _cell(F.col("_py"), cell_size))
-        .withColumn("_pc", _cell(F.col("_px"), cell_size))
+    px, py = xc.cast("double"), yc.cast("double")
+    pts = points.select(
+        "*",
+        px.alias("_px"),
+        py.alias("_py"),
+        _cell(py, cell_size).alias("_pr"),
+        _cell(px, cell_size).alias("_pc"),
     )
     cells = polygon_cell_index(polygons, keys, geom, cell_size)
     cells, small = broadcast_if_bounded(cells, max_broadcast_cells)
@@ -202,61 +216,6 @@ def point_in_polygon_join(
     return joined.select(*out_cols, *keys)
 
 
-def _renamed(df: DataFrame, keys: list[str], prefix: str) -> tuple[DataFrame, list[str]]:
-    new = [f"{prefix}{i}" for i in range(len(keys))]
-    return df.withColumnsRenamed(dict(zip(keys, new))), new
-
-
-def _bboxes(edges: DataFrame, keys: list[str]) -> DataFrame:
-    return edges.groupBy(*keys).agg(
-        F.min(F.least("x1", "x2")).alias("minx"),
-        F.max(F.greatest("x1", "x2")).alias("maxx"),
-        F.min(F.least("y1", "y2")).alias("miny"),
-        F.max(F.greatest("y1", "y2")).alias("maxy"),
-    )
-
-
-def _bbox_cells(bb: DataFrame, keys: list[str], size: float, tag: str) -> DataFrame:
-    rows = bb.select(
-        *keys,
-        *[F.col(c).alias(f"{tag}{c}") for c in ("minx", "maxx", "miny", "maxy")],
-        F.explode(F.sequence(_cell(F.col("miny"), size), _cell(F.col("maxy"), size))).alias("_gr"),
-        _cell(F.col("minx"), size).alias("_gc0"),
-        _cell(F.col("maxx"), size).alias("_gc1"),
-    )
-    return rows.select(
-        *keys,
-        *[f"{tag}{c}" for c in ("minx", "maxx", "miny", "maxy")],
-        "_gr",
-        F.explode(F.sequence("_gc0", "_gc1")).alias("_gc"),
-    ).drop("_gc0", "_gc1")
-
-
-def _slabbed(edges: DataFrame, keys: list[str], size: float, tag: str) -> DataFrame:
-    """Non-vertical edges cut at x-slab borders, with their boundary sign."""
-    e = edges.filter(F.col("x1") != F.col("x2")).select(
-        *keys,
-        (F.col("orient") * F.signum(F.col("x2") - F.col("x1"))).alias(f"{tag}s"),
-        F.col("x1").alias(f"{tag}x1"),
-        F.col("y1").alias(f"{tag}y1"),
-        F.col("x2").alias(f"{tag}x2"),
-        F.col("y2").alias(f"{tag}y2"),
-        F.least("x1", "x2").alias("_lo"),
-        F.greatest("x1", "x2").alias("_hi"),
-    )
-    e = e.filter(F.col(f"{tag}s") != 0)
-    e = e.withColumn("_slab", F.explode(F.sequence(_cell(F.col("_lo"), size), _cell(F.col("_hi"), size))))
-    e = e.withColumn(f"{tag}a", F.greatest(F.col("_lo"), F.col("_slab") * F.lit(size))).withColumn(
-        f"{tag}b", F.least(F.col("_hi"), (F.col("_slab") + 1) * F.lit(size))
-    )
-    return e.filter(F.col(f"{tag}b") > F.col(f"{tag}a")).drop("_lo", "_hi")
-
-
-def _y_at(tag: str, xv: Column) -> Column:
-    x1, y1, x2, y2 = (F.col(f"{tag}{c}") for c in ("x1", "y1", "x2", "y2"))
-    return y1 + (xv - x1) * (y2 - y1) / (x2 - x1)
-
-
 def polygon_overlaps(
     left: DataFrame,
     left_keys: list[str],
@@ -269,45 +228,78 @@ def polygon_overlaps(
 
     Returns ``left_keys + right_keys + [overlap_area]``. Pairs that only touch
     come out with an area of (numerically) zero; callers decide the tolerance.
+
+    Candidate pairs come from box cells joined on the cell, each pair kept only
+    in the cell holding the lower-left corner of the two boxes' intersection.
+    Edges are cut at x-slab borders (slab width ``cell_size``) and paired by an
+    equi-join on the pair and the slab, so no polygon pair compares every edge
+    with every other.
     """
-    lname, rname = set(left_keys), set(right_keys)
-    if lname & rname:
+    if set(left_keys) & set(right_keys):
         raise ValueError("left and right keys must have different names")
-    le, lk = _renamed(polygon_edges(left, left_keys, geom), left_keys, "_lk")
-    re_, rk = _renamed(polygon_edges(right, right_keys, geom), right_keys, "_rk")
-
-    # Candidate pairs: box cells joined on the cell; each pair is kept only in
-    # the cell holding the lower-left corner of the two boxes' intersection.
-    lc = _bbox_cells(_bboxes(le, lk), lk, cell_size, "l_")
-    rc = _bbox_cells(_bboxes(re_, rk), rk, cell_size, "r_")
-    pairs = lc.join(rc, ["_gr", "_gc"])
-    ix = F.greatest("l_minx", "r_minx")
-    iy = F.greatest("l_miny", "r_miny")
-    pairs = pairs.filter(
-        (F.col("l_minx") < F.col("r_maxx"))
-        & (F.col("r_minx") < F.col("l_maxx"))
-        & (F.col("l_miny") < F.col("r_maxy"))
-        & (F.col("r_miny") < F.col("l_maxy"))
-        & (_cell(ix, cell_size) == F.col("_gc"))
-        & (_cell(iy, cell_size) == F.col("_gr"))
-    ).select(*lk, *rk)
-
-    ls = _slabbed(le, lk, cell_size, "a_")
-    rs = _slabbed(re_, rk, cell_size, "b_")
-    j = pairs.join(ls, lk).join(rs, [*rk, "_slab"])
-    xl = F.greatest("a_a", "b_a")
-    xr = F.least("a_b", "b_b")
-    j = j.withColumn("_xl", xl).withColumn("_xr", xr).filter(F.col("_xr") > F.col("_xl"))
-    d0 = _y_at("a_", F.col("_xl")) - _y_at("b_", F.col("_xl"))
-    d1 = _y_at("a_", F.col("_xr")) - _y_at("b_", F.col("_xr"))
-    j = j.withColumn("_w", F.col("_xr") - F.col("_xl")).withColumn("_d0", d0).withColumn("_d1", d1)
-    ad0, ad1 = F.abs(F.col("_d0")), F.abs(F.col("_d1"))
-    between = F.when(
-        F.col("_d0") * F.col("_d1") >= 0, F.col("_w") * (ad0 + ad1) / 2.0
-    ).otherwise(F.col("_w") * (F.col("_d0") * F.col("_d0") + F.col("_d1") * F.col("_d1")) / (2.0 * (ad0 + ad1)))
-    contrib = F.lit(-0.5) * F.col("a_s") * F.col("b_s") * between
-    area = j.groupBy(*lk, *rk).agg(F.sum(contrib).alias("overlap_area"))
-    return area.withColumnsRenamed({**dict(zip(lk, left_keys)), **dict(zip(rk, right_keys))})
+    s = cell_size
+    lk = ", ".join(_q(c) for c in left_keys)
+    rk = ", ".join(_q(c) for c in right_keys)
+
+    def bb(name: str, k: str) -> str:
+        return f"""{name}_bb AS (
+  SELECT {k}, min(least(x1, x2)) AS minx, max(greatest(x1, x2)) AS maxx,
+         min(least(y1, y2)) AS miny, max(greatest(y1, y2)) AS maxy
+  FROM {name}_edges GROUP BY {k}
+),
+{name}_cells AS (
+  SELECT {k}, minx, maxx, miny, maxy, _gr, _gc FROM {name}_bb
+  LATERAL VIEW explode(sequence({_idx('miny', s)}, {_idx('maxy', s)})) _g1 AS _gr
+  LATERAL VIEW explode(sequence({_idx('minx', s)}, {_idx('maxx', s)})) _g2 AS _gc
+),
+{name}_slab AS (
+  SELECT * FROM (
+    SELECT {k}, orient * signum(x2 - x1) AS sgn, x1, y1, x2, y2, _slab,
+           greatest(_lo, _slab * {_num(s)}) AS xa, least(_hi, (_slab + 1) * {_num(s)}) AS xb
+    FROM (SELECT *, least(x1, x2) AS _lo, greatest(x1, x2) AS _hi FROM {name}_edges WHERE x1 <> x2 AND orient <> 0)
+    LATERAL VIEW explode(sequence({_idx('_lo', s)}, {_idx('_hi', s)})) _sl AS _slab
+  ) WHERE xb > xa
+)"""
+
+    def on(a: str, b: str, keys: list[str]) -> str:
+        return " AND ".join(f"{a}.{_q(c)} = {b}.{_q(c)}" for c in keys)
+
+    def y_at(t: str, x: str) -> str:
+        return f"({t}.y1 + ({x} - {t}.x1) * ({t}.y2 - {t}.y1) / ({t}.x2 - {t}.x1))"
+
+    pl = ", ".join(f"l.{_q(c)}" for c in left_keys)
+    pr = ", ".join(f"r.{_q(c)}" for c in right_keys)
+    sql = (
+        "WITH " + _edges_sql("{left}", left_keys, geom, "l") + ",\n"
+        + _edges_sql("{right}", right_keys, geom, "r") + ",\n"
+        + bb("l", lk) + ",\n" + bb("r", rk) + f""",
+pairs AS (
+  SELECT {pl}, {pr} FROM l_cells l JOIN r_cells r ON l._gr = r._gr AND l._gc = r._gc
+  WHERE l.minx < r.maxx AND r.minx < l.maxx AND l.miny < r.maxy AND r.miny < l.maxy
+    AND {_idx('greatest(l.minx, r.minx)', s)} = l._gc AND {_idx('greatest(l.miny, r.miny)', s)} = l._gr
+),
+ep AS (
+  SELECT {", ".join(f"p.{_q(c)}" for c in left_keys + right_keys)}, a.sgn * b.sgn AS ss,
+         greatest(a.xa, b.xa) AS xl, least(a.xb, b.xb) AS xr,
+         a.x1 AS ax1, a.y1 AS ay1, a.x2 AS ax2, a.y2 AS ay2, b.x1 AS bx1, b.y1 AS by1, b.x2 AS bx2, b.y2 AS by2
+  FROM pairs p
+  JOIN l_slab a ON {on('p', 'a', left_keys)}
+  JOIN r_slab b ON {on('p', 'b', right_keys)} AND a._slab = b._slab
+),
+ed AS (
+  SELECT {lk}, {rk}, ss, xr - xl AS w,
+         {y_at('_a', 'xl')} - {y_at('_b', 'xl')} AS d0,
+         {y_at('_a', 'xr')} - {y_at('_b', 'xr')} AS d1
+  FROM (SELECT *, named_struct('x1', ax1, 'y1', ay1, 'x2', ax2, 'y2', ay2) AS _a,
+                  named_struct('x1', bx1, 'y1', by1, 'x2', bx2, 'y2', by2) AS _b
+        FROM ep WHERE xr > xl)
+)
+SELECT {lk}, {rk},
+       sum(-0.5 * ss * CASE WHEN d0 * d1 >= 0 THEN w * (abs(d0) + abs(d1)) / 2
+                            ELSE w * (d0 * d0 + d1 * d1) / (2 * (abs(d0) + abs(d1))) END) AS overlap_area
+FROM ed GROUP BY {lk}, {rk}"""
+    )
+    return left.sparkSession.sql(sql, left=left, right=right)
 
 
 def overlap_fractions(

@@ -60,10 +60,18 @@ def industry_lookup(codes: DataFrame) -> DataFrame:
     return out.filter(F.col("naics_code").isNotNull() & F.col("naics_title").isNotNull())
 
 
+def bounded_lookup(lookup: DataFrame) -> DataFrame:
+    """The code lookup, hinted for broadcast once its size is proven small."""
+    out, _ = broadcast_if_bounded(lookup, LOOKUP_MAX_ROWS)
+    return out
+
+
 def add_titles(df: DataFrame, lookup: DataFrame, code_col: str, title_col: str) -> DataFrame:
-    """Left-join the title of ``code_col`` by exact equality; NULL when absent."""
+    """Left-join the title of ``code_col`` by exact equality; NULL when absent.
+
+    Pass a lookup from ``bounded_lookup`` to have it broadcast.
+    """
     side = lookup.select(F.col("naics_code").alias("_code"), F.col("naics_title").alias(title_col))
-    side, _ = broadcast_if_bounded(side, LOOKUP_MAX_ROWS)
     out = df.join(side, df[code_col] == side["_code"], "left")
     return out.drop("_code")
 
@@ -124,6 +132,7 @@ def certified_sites(firms: DataFrame, lookup: DataFrame, winners: DataFrame) ->
         F.lit("mwdbe").alias("source"),
         make_point("long", "lat").alias("geometry"),
     )
+    lookup = bounded_lookup(lookup)
     sites = add_titles(sites, lookup, "naics4", "naics4_title")
     sites = add_titles(sites, lookup, "naics6", "naics6_title")
     sites = dedupe_keep_first(sites, ["name", "street_address"], ["row_id"])
@@ -208,6 +217,7 @@ def establishment_sites(establishments: DataFrame, lookup: DataFrame) -> DataFra
     e = e.withColumn("naics4", code_prefix(F.col("primary_naics_code"), 4)).withColumn(
         "naics6", code_prefix(F.col("primary_naics_code"), 6)
     )
+    lookup = bounded_lookup(lookup)
     e = add_titles(e, lookup, "naics4", "naics4_title")
     e = add_titles(e, lookup, "naics6", "naics6_title")
     return e.select(

@@ -29,8 +29,11 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
