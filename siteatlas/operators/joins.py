@@ -44,3 +44,81 @@ def salt_column(buckets: int) -> Column:
 def replicate(df: DataFrame, buckets: int, name: str = "_salt") -> DataFrame:
     """One copy of every row per salt value, for the small side of a salted join."""
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+
+
+# A key with more rows than this on the large side counts as hot: more than a
+# comfortable amount of work for one task of a shuffle join.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Hot keys are at most (rows / hot threshold), so their list is small; it is
+# still counted before it is broadcast.
+DEFAULT_MAX_HOT_KEYS = 100_000
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
+    cond = None
+    for lk, rk in pairs:
+        c = left[lk].eqNullSafe(right[rk])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def skew_split_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str | list[str],
+    right_key: str | list[str],
+    how: str = "inner",
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    salt_buckets: int = 64,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Null-safe equi-join that splits the hot keys of ``left`` over many tasks.
+
+    Keys holding more than ``hot_key_rows`` rows of ``left`` are found with a
+    partial aggregate over the key columns alone. Rows of the other keys take
+    an ordinary shuffle join. Rows of hot keys get a salt in
+    ``0..salt_buckets-1`` and meet ``salt_buckets`` copies of only the
+    matching ``right`` rows, so a key holding a third of all rows is spread
+    over ``salt_buckets`` tasks and nothing else is copied. ``how`` is
+    ``"inner"`` or ``"left"``; ``condition``, if given, is ANDed to the key
+    equality and must name columns unambiguously. Output: the columns of
+    ``left`` then those of ``right``; the rows are those of the plain join.
+
+    With no hot key, or more than ``max_hot_keys`` (so many that no key
+    stands out), the plain join is returned and adaptive execution's skew
+    handling is left to split partitions.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type: {how}")
+    lkeys = [left_key] if isinstance(left_key, str) else list(left_key)
+    rkeys = [right_key] if isinstance(right_key, str) else list(right_key)
+    if len(lkeys) != len(rkeys):
+        raise ValueError("left and right key lists differ in length")
+    pairs = list(zip(lkeys, rkeys))
+
+    def on(a: DataFrame, b: DataFrame, more: Column | None = None) -> Column:
+        c = _null_safe_on(a, b, pairs)
+        c = c if more is None else c & more
+        return c if condition is None else c & condition
+
+    hot_names = [f"_hot{i}" for i in range(len(lkeys))]
+    counts = left.groupBy(*[F.col(k).alias(h) for k, h in zip(lkeys, hot_names)]).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > hot_key_rows).select(*hot_names)
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return left.join(right, on(left, right), how)
+    hot = F.broadcast(hot)
+
+    def split(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        is_hot = _null_safe_on(df, hot, list(zip(keys, hot_names)))
+        return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
+
+    cold_left, hot_left = split(left, lkeys)
+    cold_right, hot_right = split(right, rkeys)
+    cold = cold_left.join(cold_right, on(cold_left, cold_right), how)
+    salted_left = hot_left.withColumn("_lsalt", salt_column(salt_buckets))
+    copied_right = replicate(hot_right, salt_buckets, "_rsalt")
+    same_salt = salted_left["_lsalt"] == copied_right["_rsalt"]
+    split_rows = salted_left.join(copied_right, on(salted_left, copied_right, same_salt), how)
+    return cold.unionByName(split_rows.drop("_lsalt", "_rsalt"))

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import ring_signed_area_sql
-from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, replicate, salt_column
+from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, broadcast_if_bounded, skew_split_join
 
 # Grid cell side in degrees for the point-in-polygon index: 1/128 degree, about
 # 0.9 km north-south, which keeps a few edges per cell for city-sized areas.
@@ -178,6 +178,7 @@ def point_in_polygon_join(
     geom: str = "geometry",
     cell_size: float = DEFAULT_CELL_SIZE,
     max_broadcast_cells: int = DEFAULT_BROADCAST_ROWS,
+    hot_cell_points: int = DEFAULT_HOT_KEY_ROWS,
     salt_buckets: int = 32,
 ) -> DataFrame:
     """Left spatial join: every point row with each polygon that contains it.
@@ -187,9 +188,10 @@ def point_in_polygon_join(
     match nothing. Output columns are the points' columns, then ``keys``.
 
     The cell index is broadcast when it has at most ``max_broadcast_cells``
-    rows (checked, not estimated). Beyond that it is joined by a shuffle on
-    the cell, with points salted over ``salt_buckets`` buckets so that a hot
-    cell (one busy address) is split across tasks.
+    rows (checked, not estimated), so the points are never shuffled. Beyond
+    that both sides shuffle on the cell; a cell holding more than
+    ``hot_cell_points`` points (one busy address) has its points salted over
+    ``salt_buckets`` tasks, each meeting a copy of that cell's index rows only.
     """
     clash = set(keys) & set(points.columns)
     if clash:
@@ -206,13 +208,15 @@ def point_in_polygon_join(
         _cell(px, cell_size).alias("_pc"),
     )
     cells = polygon_cell_index(polygons, keys, geom, cell_size)
-    cells, small = broadcast_if_bounded(cells, max_broadcast_cells)
-    cond = (F.col("_pr") == F.col("_cell_r")) & (F.col("_pc") == F.col("_cell_c"))
-    if not small and salt_buckets > 1:
-        pts = pts.withColumn("_psalt", salt_column(salt_buckets))
-        cells = replicate(cells, salt_buckets, "_csalt")
-        cond = cond & (F.col("_psalt") == F.col("_csalt"))
-    joined = pts.join(cells, cond & F.expr(POINT_IN_CELL_SQL), "left")
+    bcells, small = broadcast_if_bounded(cells, max_broadcast_cells)
+    if small:
+        cond = (F.col("_pr") == F.col("_cell_r")) & (F.col("_pc") == F.col("_cell_c"))
+        joined = pts.join(bcells, cond & F.expr(POINT_IN_CELL_SQL), "left")
+    else:
+        joined = skew_split_join(
+            pts, cells, ["_pr", "_pc"], ["_cell_r", "_cell_c"], "left",
+            hot_key_rows=hot_cell_points, salt_buckets=salt_buckets, condition=F.expr(POINT_IN_CELL_SQL),
+        )
     return joined.select(*out_cols, *keys)
 
 

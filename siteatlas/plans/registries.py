@@ -25,7 +25,7 @@ from siteatlas.functions.text import (
     whole_number,
 )
 from siteatlas.operators.geocode import geocode
-from siteatlas.operators.joins import broadcast_if_bounded
+from siteatlas.operators.joins import DEFAULT_HOT_KEY_ROWS, broadcast_if_bounded, skew_split_join
 from siteatlas.operators.tables import dedupe_keep_first, sequential_id
 
 # Ethnicity values of the certified-firm directory that mark a Black-owned
@@ -291,16 +291,26 @@ def license_backfill(licenses: DataFrame, winners: DataFrame, city: str = LICENS
     return located(backfill_detail(licenses, winners, city)).drop("_outcome")
 
 
-def match_accounts(licenses: DataFrame, matches: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def match_accounts(
+    licenses: DataFrame,
+    matches: DataFrame,
+    max_broadcast_rows: int = 2_000_000,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
     """Inner join of license rows with the owner-match list on ``account_number``.
 
     An account listed k times gives each of its rows k rows. The match list is
-    broadcast when it is proven small; otherwise the shuffle join relies on
-    adaptive execution to split the large chain's account.
+    broadcast when it is proven small, so the licenses are never shuffled.
+    Otherwise both sides shuffle on the account, and accounts holding more
+    than ``hot_key_rows`` license rows (one large chain) are salted across
+    many tasks, each meeting a copy of only that account's match rows.
     """
     m = matches.select(F.col("account_number").alias("_acct"), "match_label", "match_score")
-    m, _ = broadcast_if_bounded(m, max_broadcast_rows)
-    out = licenses.join(m, licenses["account_number"].eqNullSafe(m["_acct"]), "inner")
+    mb, small = broadcast_if_bounded(m, max_broadcast_rows)
+    if small:
+        out = licenses.join(mb, licenses["account_number"].eqNullSafe(mb["_acct"]), "inner")
+    else:
+        out = skew_split_join(licenses, m, "account_number", "_acct", "inner", hot_key_rows=hot_key_rows)
     return out.drop("_acct")
 
 

@@ -60,10 +60,15 @@ def test_shuffle_path_matches_broadcast_path(spark):
     areas = layer(spark, "name", [("a", [[box(0, 0, 2, 2)], [box(3, 3, 4, 4)]]), ("b", [FRAME])])
     pts = points(spark, [(rnd.uniform(-1, 5), rnd.uniform(-1, 5)) for _ in range(300)] + [(2.0, 2.0)] * 20)
     small = S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.7)
-    big = S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.7, max_broadcast_cells=0, salt_buckets=5)
-    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, big.collect()), key=repr)
-    plan = big._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    want = sorted(map(tuple, small.collect()), key=repr)
+    for hot in (1_000_000, 10):
+        big = S.point_in_polygon_join(
+            pts, "px", "py", areas, ["name"], cell_size=0.7, max_broadcast_cells=0, hot_cell_points=hot, salt_buckets=5
+        )
+        assert sorted(map(tuple, big.collect()), key=repr) == want
+        plan = big._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+        assert ("_lsalt" in plan) == (hot == 10)  # only the hot cell of the repeated point is salted
 
 
 OVERLAPS = [
