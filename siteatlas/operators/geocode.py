@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, broadcast_if_bounded, skew_split_join
+
 # Provider order of the cascade: the first provider that knows an address wins.
 DEFAULT_PROVIDERS = ("census", "osm")
 ADDRESS_PARTS = ("street", "city", "state", "postalcode")
@@ -75,11 +77,6 @@ def best_answers(answers: DataFrame, providers: tuple[str, ...] = DEFAULT_PROVID
     )
 
 
-def _match(left: DataFrame, winners: DataFrame, prefix: str) -> Column:
-    conds = [left[f"{prefix}{p}"].eqNullSafe(winners[p]) for p in ADDRESS_PARTS]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def geocode(
     df: DataFrame,
     street: str,
@@ -91,23 +88,41 @@ def geocode(
     long: str = "long",
     method: str = "geo_method",
     when: Column | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_address_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``lat``, ``long`` and ``geo_method`` from the winning answer of each address.
 
     Every input row is kept once (the winners are unique per address). NULL
     address parts match NULL parts; a NULL street never matches. Rows no
     answer matches get NULLs, as do rows for which ``when`` is false.
+
+    The winners are broadcast when counted to at most ``max_broadcast_rows``,
+    so the rows are not shuffled. Otherwise both sides shuffle on the
+    address, and an address shared by more than ``hot_address_rows`` rows is
+    salted over many tasks.
     """
     cols = df.columns
     keyed = df.select("*", *address_key(F.col(street), F.col(city), F.col(state), F.col(postalcode)))
+    # Winner columns get private names so that none clashes with the input's.
     w = winners.select(
-        *ADDRESS_PARTS, F.col("lat").alias(lat), F.col("long").alias(long), F.col("geo_method").alias(method)
+        *[F.col(p).alias(f"_w{p}") for p in ADDRESS_PARTS],
+        F.col("lat").alias("_wlat"), F.col("long").alias("_wlong"), F.col("geo_method").alias("_wmethod"),
     )
-    cond = _match(keyed, w, "_g") & keyed["_gstreet"].isNotNull()
+    lkeys = [f"_g{p}" for p in ADDRESS_PARTS]
+    rkeys = [f"_w{p}" for p in ADDRESS_PARTS]
+    extra = F.col("_gstreet").isNotNull()
     if when is not None:
-        cond = cond & when
-    out = keyed.join(w, cond, "left")
-    return out.select(*[keyed[c] for c in cols], w[lat], w[long], w[method])
+        extra = extra & when
+    wb, small = broadcast_if_bounded(w, max_broadcast_rows)
+    if small:
+        on = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(lkeys, rkeys)])
+        out = keyed.join(wb, on & extra, "left")
+    else:
+        out = skew_split_join(keyed, w, lkeys, rkeys, "left", hot_key_rows=hot_address_rows, condition=extra)
+    return out.select(
+        *cols, F.col("_wlat").alias(lat), F.col("_wlong").alias(long), F.col("_wmethod").alias(method)
+    )
 
 
 def distinct_addresses(df: DataFrame, street: str, city: str, state: str, postalcode: str) -> DataFrame:

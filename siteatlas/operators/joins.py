@@ -85,7 +85,8 @@ def skew_split_join(
     equality and must name columns unambiguously. Output: the columns of
     ``left`` then those of ``right``; the rows are those of the plain join.
 
-    With no hot key, or more than ``max_hot_keys`` (so many that no key
+    A streaming ``left`` takes the plain join. With no hot key, or more than
+    ``max_hot_keys`` (so many that no key
     stands out), the plain join is returned and adaptive execution's skew
     handling is left to split partitions.
     """
@@ -102,6 +103,10 @@ def skew_split_join(
         c = c if more is None else c & more
         return c if condition is None else c & condition
 
+    if left.isStreaming:
+        # A stream cannot be counted ahead of time; each micro-batch joins the
+        # static side directly.
+        return left.join(right, on(left, right), how)
     hot_names = [f"_hot{i}" for i in range(len(lkeys))]
     counts = left.groupBy(*[F.col(k).alias(h) for k, h in zip(lkeys, hot_names)]).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > hot_key_rows).select(*hot_names)

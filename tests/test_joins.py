@@ -83,3 +83,18 @@ def test_owner_match_join_on_the_odd_tables(spark, data_root):
     plain = match_accounts(lic, matches)
     cols = ("id", "account_number", "match_label", "match_score")
     assert _rows(split, *cols) == _rows(plain, *cols)
+
+
+def test_geocode_shuffle_path_matches_broadcast_path(spark, data_root):
+    from siteatlas.operators.geocode import best_answers, geocode
+
+    d = os.path.join(data_root, "odd")
+    lic = spark.read.parquet(os.path.join(d, "business_licenses.parquet"))
+    winners = best_answers(spark.read.parquet(os.path.join(d, "address_points.parquet")))
+    args = (lic.select("id", "address", "city", "state", "zip_code", "latitude"), "address", "city", "state", "zip_code", winners)
+    when = F.col("latitude").isNull()
+    small = geocode(*args, when=when)
+    split = geocode(*args, when=when, max_broadcast_rows=0, hot_address_rows=1)
+    cols = ("id", "city", "lat", "long", "geo_method")
+    assert _rows(split, *cols) == _rows(small, *cols)
+    assert split.count() == lic.count()
