@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.numeric import finite_or_null, ratio, sum_or_zero
+from siteatlas.operators.joins import broadcast_if_bounded
+
+# Groups whose min and max may be broadcast back to the rows (one row each).
+MAX_BROADCAST_GROUPS = 1_000_000
 
 # Ways to roll the Black median household income up from tracts to areas.
 INTENDED = "intended"  # sum(Hb * Ib') / sum(Hb)
@@ -61,13 +65,14 @@ def min_max_scaled(df: DataFrame, value: str, by: list[str], out: str = "scaled"
     scaled = (value - min) / (max - min) over the group's non-NULL finite
     values; 0.5 when min = max; NULL when the value is NULL. NaN and the
     infinities count as NULL. The per-group extremes are a partial aggregate
-    with one row per group, so joining them back is a broadcast of a table
-    bounded by the number of groups.
+    with one row per group; they are broadcast back once counted to at most
+    ``MAX_BROADCAST_GROUPS`` rows, else joined by a shuffle.
     """
     v = finite_or_null(F.col(value))
     clean = df.withColumn(value, v)
     ext = clean.groupBy(*by).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
-    joined = clean.join(F.broadcast(ext), by, "left")
+    ext, _ = broadcast_if_bounded(ext, MAX_BROADCAST_GROUPS)
+    joined = clean.join(ext, by, "left")
     rng = F.col("_max") - F.col("_min")
     scaled = F.when(F.col(value).isNull(), F.lit(None).cast("double")).when(rng == 0, F.lit(0.5)).otherwise(
         (F.col(value) - F.col("_min")) / rng

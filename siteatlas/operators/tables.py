@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteatlas.operators.joins import skew_split_join
 from siteatlas.session import scratch_table
 
 
@@ -77,7 +78,9 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_col: str = "dupes") ->
     """Every row whose key occurs at least twice, with the key's row count.
 
     An audit: nothing is removed. Counting is a partial aggregate, so a hot key
-    is reduced before the shuffle; only the duplicated keys are joined back.
+    is reduced before the shuffle; only the duplicated keys are joined back,
+    and the rows of a key holding a large share of the table are salted over
+    many tasks for that join.
     """
     renamed = {k: f"_dk{i}" for i, k in enumerate(keys)}
     counts = (
@@ -86,8 +89,7 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_col: str = "dupes") ->
         .filter(F.col(count_col) >= 2)
         .withColumnsRenamed(renamed)
     )
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()])
-    joined = df.join(counts, cond, "inner")
+    joined = skew_split_join(df, counts, list(renamed), list(renamed.values()), "inner")
     return joined.select(*df.columns, count_col)
 
 
