@@ -155,18 +155,25 @@ FROM strips LATERAL VIEW explode(sequence(_c0, _c1)) _sc AS _cell_c"""
 # of its parts. The crossing side test compares cross-product signs instead of
 # dividing, so it is exact whenever the products are.
 _CROSS = "((e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1))"
+# The range checks come first: they fail for almost every edge and stop the
+# evaluation before the cross product is computed.
 _ON_EDGE = (
-    f"exists(_cell_edges, e -> {_CROSS} = 0D"
+    "exists(_cell_edges, e -> _py >= least(e.y1, e.y2) AND _py <= greatest(e.y1, e.y2)"
     " AND _px >= least(e.x1, e.x2) AND _px <= greatest(e.x1, e.x2)"
-    " AND _py >= least(e.y1, e.y2) AND _py <= greatest(e.y1, e.y2))"
+    f" AND {_CROSS} = 0D)"
 )
 _CROSSES = f"(((e.y1 > _py) <> (e.y2 > _py)) AND (({_CROSS} > 0D) = (e.y2 > e.y1)))"
-_ODD_PARTS = (
+# Parts numbered below 64 keep their parities as bits of one long (XOR per
+# crossing), which allocates nothing; a cell with higher part numbers keeps the
+# set of odd parts as an array instead.
+_ODD_PARTS_MASK = f"aggregate(_cell_edges, 0L, (acc, e) -> CASE WHEN {_CROSSES} THEN acc ^ shiftleft(1L, e.part) ELSE acc END) <> 0L"
+_ODD_PARTS_SET = (
     "size(aggregate(_cell_edges, cast(array() AS array<int>), (acc, e) -> "
     f"CASE WHEN {_CROSSES} THEN CASE WHEN array_contains(acc, e.part) "
     "THEN array_remove(acc, e.part) ELSE array_append(acc, e.part) END ELSE acc END)) > 0"
 )
-POINT_IN_CELL_SQL = f"({_ON_EDGE}) OR ({_ODD_PARTS})"
+_ODD_PARTS = f"CASE WHEN exists(_cell_edges, e -> e.part >= 64) THEN {_ODD_PARTS_SET} ELSE {_ODD_PARTS_MASK} END"
+POINT_IN_CELL_SQL = f"({_ODD_PARTS}) OR ({_ON_EDGE})"
 
 
 def point_in_polygon_join(

@@ -126,3 +126,21 @@ def test_polygon_area_ignores_orientation(spark):
     df = layer(spark, "k", [("cw", [[list(reversed(box(0, 0, 2, 3)))]]), ("frame", [FRAME])])
     got = {r.k: r.area for r in S.polygon_areas(df, ["k"]).collect()}
     assert got == {"cw": 6.0, "frame": 15.0}
+
+
+def test_many_part_multipolygon_counts_parity_per_part(spark):
+    # 70 unit squares side by side in one feature, plus two overlapping parts
+    # (numbers 0 and 69 both cover x in 0..1), so crossings must be kept per part.
+    parts = [[box(2 * i, 0, 2 * i + 1, 1)] for i in range(69)] + [[box(0, 0, 1, 1)]]
+    areas = layer(spark, "name", [("many", parts)])
+    probe = [(0.5, 0.5), (2 * 66 + 0.5, 0.5), (1.5, 0.5), (2 * 68 + 1.0, 0.5), (200.0, 0.5)]
+    pts = points(spark, probe)
+    got = {(r.px, r.py): r.name for r in S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=50.0).collect()}
+    assert got == {(0.5, 0.5): "many", (132.5, 0.5): "many", (1.5, 0.5): None, (137.0, 0.5): "many", (200.0, 0.5): None}
+
+
+def test_overlapping_parts_below_64_are_still_inside(spark):
+    areas = layer(spark, "name", [("two", [[box(0, 0, 2, 2)], [box(1, 1, 3, 3)]])])
+    pts = points(spark, [(1.5, 1.5), (0.5, 0.5), (2.5, 2.5), (2.5, 0.5)])
+    got = {(r.px, r.py): r.name for r in S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.25).collect()}
+    assert got == {(1.5, 1.5): "two", (0.5, 0.5): "two", (2.5, 2.5): "two", (2.5, 0.5): None}
