@@ -76,19 +76,20 @@ def skew_split_join(
     """Null-safe equi-join that splits the hot keys of ``left`` over many tasks.
 
     Keys holding more than ``hot_key_rows`` rows of ``left`` are found with a
-    partial aggregate over the key columns alone. Rows of the other keys take
-    an ordinary shuffle join. Rows of hot keys get a salt in
+    partial aggregate over the key columns alone, and flagged on both sides
+    by a broadcast lookup of that short list. Rows of hot keys get a salt in
     ``0..salt_buckets-1`` and meet ``salt_buckets`` copies of only the
-    matching ``right`` rows, so a key holding a third of all rows is spread
-    over ``salt_buckets`` tasks and nothing else is copied. ``how`` is
-    ``"inner"`` or ``"left"``; ``condition``, if given, is ANDed to the key
-    equality and must name columns unambiguously. Output: the columns of
-    ``left`` then those of ``right``; the rows are those of the plain join.
+    matching ``right`` rows; all other rows keep salt 0 and are not copied.
+    One shuffle join on key and salt then spreads a key holding a third of
+    all rows over ``salt_buckets`` tasks. ``how`` is ``"inner"`` or
+    ``"left"``; ``condition``, if given, is ANDed to the key equality and must
+    name columns unambiguously. Output: the columns of ``left`` then those of
+    ``right``; the rows are those of the plain join.
 
     A streaming ``left`` takes the plain join. With no hot key, or more than
-    ``max_hot_keys`` (so many that no key
-    stands out), the plain join is returned and adaptive execution's skew
-    handling is left to split partitions.
+    ``max_hot_keys`` (so many that no key stands out), the plain join is
+    returned and adaptive execution's skew handling is left to split
+    partitions.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
@@ -113,17 +114,20 @@ def skew_split_join(
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return left.join(right, on(left, right), how)
-    hot = F.broadcast(hot)
-
-    def split(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        is_hot = _null_safe_on(df, hot, list(zip(keys, hot_names)))
-        return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
-
-    cold_left, hot_left = split(left, lkeys)
-    cold_right, hot_right = split(right, rkeys)
-    cold = cold_left.join(cold_right, on(cold_left, cold_right), how)
-    salted_left = hot_left.withColumn("_lsalt", salt_column(salt_buckets))
-    copied_right = replicate(hot_right, salt_buckets, "_rsalt")
+    hot = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
+
+    def flagged(df: DataFrame, keys: list[str]) -> DataFrame:
+        j = df.join(hot, _null_safe_on(df, hot, list(zip(keys, hot_names))), "left")
+        return j.drop(*hot_names).withColumn("_is_hot", F.coalesce(F.col("_is_hot"), F.lit(False)))
+
+    # One pass per side: hot rows of ``left`` spread over the salts, the
+    # others keep salt 0; ``right`` rows of hot keys are copied once per salt,
+    # the others stay single. One shuffle join on key and salt does the rest.
+    salted_left = flagged(left, lkeys).withColumn(
+        "_lsalt", F.when(F.col("_is_hot"), salt_column(salt_buckets)).otherwise(F.lit(0))
+    ).drop("_is_hot")
+    last_salt = F.when(F.col("_is_hot"), F.lit(salt_buckets - 1)).otherwise(F.lit(0))
+    copied_right = flagged(right, rkeys).withColumn("_rsalt", F.explode(F.sequence(F.lit(0), last_salt))).drop("_is_hot")
     same_salt = salted_left["_lsalt"] == copied_right["_rsalt"]
-    split_rows = salted_left.join(copied_right, on(salted_left, copied_right, same_salt), how)
-    return cold.unionByName(split_rows.drop("_lsalt", "_rsalt"))
+    out = salted_left.join(copied_right, on(salted_left, copied_right, same_salt), how)
+    return out.drop("_lsalt", "_rsalt")
