@@ -17,6 +17,32 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Session settings the jobs are designed for:
+# * adaptive execution re-plans joins and partition counts from real sizes and
+#   splits skewed shuffle partitions;
+# * salts for hot keys and global numbering depend on the order rows reach a
+#   task; the order-independent shuffle checksum notices when a retried map
+#   task (after a lost executor) produced a different row set, and the full
+#   retry then reruns every consumer task instead of mixing old and new output.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
+
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add ``RECOMMENDED_CONF`` to a session builder.
+
+    Call it before your own ``.config(...)`` calls: a later setting of the
+    same key replaces the recommended one.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master or ""

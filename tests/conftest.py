@@ -22,8 +22,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoint")
+    from siteatlas.session import with_recommended_conf
+
     session = (
-        SparkSession.builder.master("local[4]")
+        with_recommended_conf(SparkSession.builder.master("local[4]"))
         .appName("siteatlas-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
