@@ -124,36 +124,48 @@ def polygon_cell_index(
 ) -> DataFrame:
     """Grid cells of every polygon with the edges a point in the cell must test.
 
-    Columns: the keys, ``_cell_r``, ``_cell_c`` and ``_cell_edges`` (array of
-    ``struct<part, x1, y1, x2, y2, cmax>``). A cell keeps the edges of its strip
-    that reach its column or lie to its right; cells left of every edge of the
-    strip are omitted, since nothing there can be inside.
+    Columns: the keys, ``_cell_r``, ``_cell_c``, ``_cell_left`` and
+    ``_cell_edges`` (array of ``struct<part, x1, y1, x2, y2, cmin, cmax>``).
+    A point's ray runs from the point to the nearer end of its strip:
+    rightward in the right half of the strip's column span, leftward
+    (``_cell_left``) in the left half. A cell keeps the edges of its strip
+    that reach its column or lie on the ray's side, so a cell tests about half
+    of the strip's edges at most. Cells beyond every edge of the strip are
+    omitted, since nothing there can be inside.
     """
     k = ", ".join(_q(c) for c in keys)
     sql = "WITH " + _edges_sql("{layer}", keys, geom, "a") + f""",
 cell_edges AS (
   SELECT {k},
          {_idx('least(y1, y2)', cell_size)} AS _r0, {_idx('greatest(y1, y2)', cell_size)} AS _r1,
-         {_idx('least(x1, x2)', cell_size)} AS _cmin,
          named_struct('part', part, 'x1', x1, 'y1', y1, 'x2', x2, 'y2', y2,
+                      'cmin', {_idx('least(x1, x2)', cell_size)},
                       'cmax', {_idx('greatest(x1, x2)', cell_size)}) AS _edge
   FROM a_edges
 ),
 strips AS (
-  SELECT {k}, _cell_r, collect_list(_edge) AS _strip_edges, min(_cmin) AS _c0, max(_edge.cmax) AS _c1
+  SELECT {k}, _cell_r, collect_list(_edge) AS _strip_edges, min(_edge.cmin) AS _c0, max(_edge.cmax) AS _c1
   FROM cell_edges LATERAL VIEW explode(sequence(_r0, _r1)) _sr AS _cell_r
   GROUP BY {k}, _cell_r
+),
+cells AS (
+  SELECT {k}, _cell_r, _cell_c, _strip_edges, (_c1 - _cell_c) > (_cell_c - _c0) AS _cell_left
+  FROM strips LATERAL VIEW explode(sequence(_c0, _c1)) _sc AS _cell_c
 )
-SELECT {k}, _cell_r, _cell_c, filter(_strip_edges, ed -> ed.cmax >= _cell_c) AS _cell_edges
-FROM strips LATERAL VIEW explode(sequence(_c0, _c1)) _sc AS _cell_c"""
+SELECT {k}, _cell_r, _cell_c, _cell_left,
+       CASE WHEN _cell_left THEN filter(_strip_edges, ed -> ed.cmin <= _cell_c)
+            ELSE filter(_strip_edges, ed -> ed.cmax >= _cell_c) END AS _cell_edges
+FROM cells"""
     return layer.sparkSession.sql(sql, layer=layer)
 
 
 # Exact point-in-polygon test of (_px, _py) against the edges in _cell_edges.
-# A point on an edge or vertex is inside. Otherwise a ray cast to +x is used,
-# with crossing parity kept per polygon part so that a multipolygon counts all
-# of its parts. The crossing side test compares cross-product signs instead of
-# dividing, so it is exact whenever the products are.
+# A point on an edge or vertex is inside. Otherwise a ray is cast to +x, or to
+# -x when _cell_left, with crossing parity kept per polygon part so that a
+# multipolygon counts all of its parts. The crossing side test compares
+# cross-product signs instead of dividing, so it is exact whenever the
+# products are; a zero product means the point is on the edge, which the
+# on-edge test decides.
 _CROSS = "((e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1))"
 # The range checks come first: they fail for almost every edge and stop the
 # evaluation before the cross product is computed.
@@ -162,7 +174,7 @@ _ON_EDGE = (
     " AND _px >= least(e.x1, e.x2) AND _px <= greatest(e.x1, e.x2)"
     f" AND {_CROSS} = 0D)"
 )
-_CROSSES = f"(((e.y1 > _py) <> (e.y2 > _py)) AND (({_CROSS} > 0D) = (e.y2 > e.y1)))"
+_CROSSES = f"(((e.y1 > _py) <> (e.y2 > _py)) AND ((({_CROSS} > 0D) = (e.y2 > e.y1)) <> _cell_left))"
 # Parts numbered below 64 keep their parities as bits of one long (XOR per
 # crossing), which allocates nothing; a cell with higher part numbers keeps the
 # set of odd parts as an array instead.
