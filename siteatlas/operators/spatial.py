@@ -27,6 +27,8 @@ All arithmetic is planar on longitude/latitude.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,6 +241,41 @@ def point_in_polygon_join(
     return joined.select(*out_cols, *keys)
 
 
+# A slab is about this many typical edge widths wide.
+EDGES_PER_SLAB = 4
+# Slabs are never narrower than the cell side divided by this.
+MAX_SLABS_PER_CELL = 1024
+
+
+def slab_width_for(
+    left: DataFrame,
+    left_keys: list[str],
+    right: DataFrame,
+    right_keys: list[str],
+    geom: str = "geometry",
+    cell_size: float = DEFAULT_OVERLAP_CELL_SIZE,
+) -> float:
+    """Slab width for overlap areas: a few median edge widths, as a power of two.
+
+    The median x-extent of the non-vertical edges of both layers comes from
+    one approximate-percentile aggregate (a single number reaches the driver).
+    The width is ``EDGES_PER_SLAB`` times that, rounded down to a power of two
+    so slab borders are exact, and kept between ``cell_size /
+    MAX_SLABS_PER_CELL`` and ``cell_size``. Any width gives the same areas;
+    it only sets how many edge pairs a slab forms.
+    """
+    def widths(layer: DataFrame, keys: list[str]) -> DataFrame:
+        e = polygon_edges(layer.select(*keys, geom), keys, geom)
+        return e.filter(F.col("x1") != F.col("x2")).select(F.abs(F.col("x2") - F.col("x1")).alias("_w"))
+
+    both = widths(left, left_keys).unionByName(widths(right, right_keys))
+    median = both.agg(F.percentile_approx("_w", 0.5, 1000).alias("m")).first()["m"]
+    if median is None or not median > 0:
+        return cell_size
+    raw = min(cell_size, max(cell_size / MAX_SLABS_PER_CELL, EDGES_PER_SLAB * median))
+    return 2.0 ** math.floor(math.log2(raw))
+
+
 def polygon_overlaps(
     left: DataFrame,
     left_keys: list[str],
@@ -246,21 +283,25 @@ def polygon_overlaps(
     right_keys: list[str],
     geom: str = "geometry",
     cell_size: float = DEFAULT_OVERLAP_CELL_SIZE,
+    slab_width: float | None = None,
 ) -> DataFrame:
     """Planar intersection area of every pair of features whose boxes overlap.
 
     Returns ``left_keys + right_keys + [overlap_area]``. Pairs that only touch
     come out with an area of (numerically) zero; callers decide the tolerance.
 
-    Candidate pairs come from box cells joined on the cell, each pair kept only
-    in the cell holding the lower-left corner of the two boxes' intersection.
-    Edges are cut at x-slab borders (slab width ``cell_size``) and paired by an
+    Candidate pairs come from box cells (side ``cell_size``) joined on the
+    cell, each pair kept only in the cell holding the lower-left corner of the
+    two boxes' intersection. Edges are cut at x-slab borders and paired by an
     equi-join on the pair and the slab, so no polygon pair compares every edge
-    with every other.
+    with every other. The slab width follows the edges' own lengths (see
+    ``slab_width_for``) unless given, so a slab meets only a few edges of each
+    boundary pass however detailed the boundaries are.
     """
     if set(left_keys) & set(right_keys):
         raise ValueError("left and right keys must have different names")
     s = cell_size
+    w = slab_width if slab_width is not None else slab_width_for(left, left_keys, right, right_keys, geom, cell_size)
     lk = ", ".join(_q(c) for c in left_keys)
     rk = ", ".join(_q(c) for c in right_keys)
 
@@ -278,9 +319,9 @@ def polygon_overlaps(
 {name}_slab AS (
   SELECT * FROM (
     SELECT {k}, orient * signum(x2 - x1) AS sgn, x1, y1, x2, y2, _slab,
-           greatest(_lo, _slab * {_num(s)}) AS xa, least(_hi, (_slab + 1) * {_num(s)}) AS xb
+           greatest(_lo, _slab * {_num(w)}) AS xa, least(_hi, (_slab + 1) * {_num(w)}) AS xb
     FROM (SELECT *, least(x1, x2) AS _lo, greatest(x1, x2) AS _hi FROM {name}_edges WHERE x1 <> x2 AND orient <> 0)
-    LATERAL VIEW explode(sequence({_idx('_lo', s)}, {_idx('_hi', s)})) _sl AS _slab
+    LATERAL VIEW explode(sequence({_idx('_lo', w)}, {_idx('_hi', w)})) _sl AS _slab
   ) WHERE xb > xa
 )"""
 
