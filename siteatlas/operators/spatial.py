@@ -7,10 +7,11 @@ that Spark can use an ordinary equi-join, then finish with an exact test:
 ``point_in_polygon_join``
     Each polygon is cut into horizontal strips (one per grid row). A strip keeps
     the polygon's edges that cross it; each grid cell of the strip keeps only
-    the strip's edges that reach the cell or lie to its right. A ray cast from a
-    point to the right can only cross those edges, so the exact
-    crossing-parity test needs just the cell's short edge list. A point lies in
-    exactly one cell, so the left join needs no de-duplication.
+    the strip's edges that reach the cell or lie on the side of the strip's
+    nearer end. A ray cast from a point toward that end can only cross those
+    edges, so the exact crossing-parity test needs just the cell's short edge
+    list. A point lies in exactly one cell, so the left join needs no
+    de-duplication.
 
 ``polygon_overlaps`` / ``largest_overlap_join``
     The area of the intersection of two polygon sets is an integral over x of
@@ -18,9 +19,9 @@ that Spark can use an ordinary equi-join, then finish with an exact test:
     it is ``-1/2 * sum(s_e * s_f * integral |y_e(x) - y_f(x)| dx)`` over pairs of
     edges (one from each polygon) whose x-ranges overlap, where ``s`` is +1 for
     an edge that is a lower boundary and -1 for an upper one. Edges are cut at
-    x-slab borders so the pairs are found by an equi-join on the slab, and the
-    sum is an ordinary aggregate. Holes, multipolygons and either ring
-    direction are handled by the sign.
+    x-slab borders (slabs a few median edge widths wide) so the pairs are
+    found by an equi-join on the slab, and the sum is an ordinary aggregate.
+    Holes, multipolygons and either ring direction are handled by the sign.
 
 All arithmetic is planar on longitude/latitude.
 """
