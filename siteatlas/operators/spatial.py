@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import ring_signed_area_sql
-from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, broadcast_if_bounded, skew_split_join
+from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, skew_split_join
 
 # Grid cell side in degrees for the point-in-polygon index: 1/128 degree, about
 # 0.9 km north-south, which keeps a few edges per cell for city-sized areas.
@@ -162,6 +162,25 @@ FROM cells"""
     return layer.sparkSession.sql(sql, layer=layer)
 
 
+def bbox_cell_count(layer: DataFrame, geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE) -> int:
+    """Grid cells covered by the bounding boxes of all features: at least the rows of their cell index.
+
+    One pass over the features and a global sum (no shuffle of the layer), so
+    it proves the index small, or not, without building it.
+    """
+    verts = f"flatten(flatten({_q(geom)}))"
+    box = (
+        f"array_min(transform({verts}, v -> v.x)) AS minx, array_max(transform({verts}, v -> v.x)) AS maxx, "
+        f"array_min(transform({verts}, v -> v.y)) AS miny, array_max(transform({verts}, v -> v.y)) AS maxy"
+    )
+    cells = (
+        f"({_idx('maxy', cell_size)} - {_idx('miny', cell_size)} + 1) * "
+        f"({_idx('maxx', cell_size)} - {_idx('minx', cell_size)} + 1)"
+    )
+    sql = f"SELECT coalesce(sum({cells}), 0) AS n FROM (SELECT {box} FROM {{layer}}) WHERE minx IS NOT NULL AND miny IS NOT NULL"
+    return int(layer.sparkSession.sql(sql, layer=layer).first()["n"])
+
+
 # Exact point-in-polygon test of (_px, _py) against the edges in _cell_edges.
 # A point on an edge or vertex is inside. Otherwise a ray is cast to +x, or to
 # -x when _cell_left, with crossing parity kept per polygon part so that a
@@ -209,8 +228,9 @@ def point_in_polygon_join(
     border shared by k polygons gives k rows. Points with a NULL coordinate
     match nothing. Output columns are the points' columns, then ``keys``.
 
-    The cell index is broadcast when it has at most ``max_broadcast_cells``
-    rows (checked, not estimated), so the points are never shuffled. Beyond
+    The cell index is broadcast when the features' bounding boxes cover at
+    most ``max_broadcast_cells`` cells (``bbox_cell_count``, a proven upper
+    bound on its rows), so the points are never shuffled. Beyond
     that both sides shuffle on the cell; a cell holding more than
     ``hot_cell_points`` points (one busy address) has its points salted over
     ``salt_buckets`` tasks, each meeting a copy of that cell's index rows only.
@@ -230,10 +250,9 @@ def point_in_polygon_join(
         _cell(px, cell_size).alias("_pc"),
     )
     cells = polygon_cell_index(polygons, keys, geom, cell_size)
-    bcells, small = broadcast_if_bounded(cells, max_broadcast_cells)
-    if small:
+    if bbox_cell_count(polygons, geom, cell_size) <= max_broadcast_cells:
         cond = (F.col("_pr") == F.col("_cell_r")) & (F.col("_pc") == F.col("_cell_c"))
-        joined = pts.join(bcells, cond & F.expr(POINT_IN_CELL_SQL), "left")
+        joined = pts.join(F.broadcast(cells), cond & F.expr(POINT_IN_CELL_SQL), "left")
     else:
         joined = skew_split_join(
             pts, cells, ["_pr", "_pc"], ["_cell_r", "_cell_c"], "left",

@@ -144,3 +144,19 @@ def test_overlapping_parts_below_64_are_still_inside(spark):
     pts = points(spark, [(1.5, 1.5), (0.5, 0.5), (2.5, 2.5), (2.5, 0.5)])
     got = {(r.px, r.py): r.name for r in S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.25).collect()}
     assert got == {(1.5, 1.5): "two", (0.5, 0.5): "two", (2.5, 2.5): "two", (2.5, 0.5): None}
+
+
+@pytest.mark.parametrize("cell", [0.3, 1.0, 10.0])
+def test_bbox_cell_count_bounds_the_cell_index(spark, cell):
+    areas = layer(spark, "name", [
+        ("frame", [FRAME]),
+        ("two", [[box(0, 0, 2, 2)], [box(5, 5, 7.5, 6)]]),
+        ("none", None),
+    ])
+    bound = S.bbox_cell_count(areas, cell_size=cell)
+    rows = S.polygon_cell_index(areas, ["name"], cell_size=cell).count()
+    assert rows <= bound
+    assert bound == sum(
+        (int(y1 // cell) - int(y0 // cell) + 1) * (int(x1 // cell) - int(x0 // cell) + 1)
+        for x0, y0, x1, y1 in [(0, 0, 4, 4), (0, 0, 7.5, 6)]
+    )
