@@ -127,16 +127,23 @@ def polygon_cell_index(
 ) -> DataFrame:
     """Grid cells of every polygon with the edges a point in the cell must test.
 
-    Columns: the keys, ``_cell_r``, ``_cell_c``, ``_cell_left`` and
-    ``_cell_edges`` (array of ``struct<part, x1, y1, x2, y2, cmin, cmax>``).
-    A point's ray runs from the point to the nearer end of its strip:
-    rightward in the right half of the strip's column span, leftward
-    (``_cell_left``) in the left half. A cell keeps the edges of its strip
-    that reach its column or lie on the ray's side, so a cell tests about half
-    of the strip's edges at most. Cells beyond every edge of the strip are
-    omitted, since nothing there can be inside.
+    Columns: the keys, ``_cell_r``, ``_cell_c``, ``_cell_left``,
+    ``_cell_inside`` and ``_cell_edges`` (array of ``struct<part, x1, y1, x2,
+    y2, cmin, cmax>``).
+
+    A cell that no edge of its strip reaches holds no boundary point, so it
+    lies wholly inside or wholly outside: its center is tested once here, an
+    outside cell is left out and an inside cell is kept with ``_cell_inside``
+    and no edges. In any other cell a point's ray runs to the nearer end of
+    the strip: rightward in the right half of the strip's column span,
+    leftward (``_cell_left``) in the left half, and the cell keeps the strip's
+    edges that reach its column or lie on the ray's side. Cells beyond every
+    edge of the strip are omitted, since nothing there can be inside.
     """
     k = ", ".join(_q(c) for c in keys)
+    center_x = f"((_cell_c + 0.5D) * {_num(cell_size)})"
+    center_y = f"((_cell_r + 0.5D) * {_num(cell_size)})"
+    center_inside = _odd_parts_sql("_strip_edges", center_x, center_y, "false")
     sql = "WITH " + _edges_sql("{layer}", keys, geom, "a") + f""",
 cell_edges AS (
   SELECT {k},
@@ -152,13 +159,16 @@ strips AS (
   GROUP BY {k}, _cell_r
 ),
 cells AS (
-  SELECT {k}, _cell_r, _cell_c, _strip_edges, (_c1 - _cell_c) > (_cell_c - _c0) AS _cell_left
+  SELECT {k}, _cell_r, _cell_c, _strip_edges, (_c1 - _cell_c) > (_cell_c - _c0) AS _cell_left,
+         exists(_strip_edges, ed -> ed.cmin <= _cell_c AND ed.cmax >= _cell_c) AS _cell_hit
   FROM strips LATERAL VIEW explode(sequence(_c0, _c1)) _sc AS _cell_c
 )
-SELECT {k}, _cell_r, _cell_c, _cell_left,
-       CASE WHEN _cell_left THEN filter(_strip_edges, ed -> ed.cmin <= _cell_c)
+SELECT {k}, _cell_r, _cell_c, _cell_left, NOT _cell_hit AS _cell_inside,
+       CASE WHEN NOT _cell_hit THEN filter(_strip_edges, ed -> false)
+            WHEN _cell_left THEN filter(_strip_edges, ed -> ed.cmin <= _cell_c)
             ELSE filter(_strip_edges, ed -> ed.cmax >= _cell_c) END AS _cell_edges
-FROM cells"""
+FROM cells
+WHERE _cell_hit OR ({center_inside})"""
     return layer.sparkSession.sql(sql, layer=layer)
 
 
@@ -182,32 +192,44 @@ def bbox_cell_count(layer: DataFrame, geom: str = "geometry", cell_size: float =
 
 
 # Exact point-in-polygon test of (_px, _py) against the edges in _cell_edges.
-# A point on an edge or vertex is inside. Otherwise a ray is cast to +x, or to
-# -x when _cell_left, with crossing parity kept per polygon part so that a
-# multipolygon counts all of its parts. The crossing side test compares
-# cross-product signs instead of dividing, so it is exact whenever the
-# products are; a zero product means the point is on the edge, which the
-# on-edge test decides.
-_CROSS = "((e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1))"
+# A point in a cell marked _cell_inside is inside; a point on an edge or vertex
+# is inside. Otherwise a ray is cast to +x, or to -x when _cell_left, with
+# crossing parity kept per polygon part so that a multipolygon counts all of
+# its parts. The crossing side test compares cross-product signs instead of
+# dividing, so it is exact whenever the products are; a zero product means the
+# point is on the edge, which the on-edge test decides.
+def _cross_sql(px: str, py: str) -> str:
+    return f"((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1))"
+
+
+def _odd_parts_sql(edges: str, px: str, py: str, leftward: str) -> str:
+    """True when a ray from (px, py) crosses the edges of some part an odd number of times.
+
+    Parts numbered below 64 keep their parities as bits of one long (XOR per
+    crossing), which allocates nothing; edges with higher part numbers keep
+    the set of odd parts as an array instead.
+    """
+    crosses = (
+        f"((((e.y1 > {py}) <> (e.y2 > {py})) AND ((({_cross_sql(px, py)} > 0D) = (e.y2 > e.y1)) <> {leftward})))"
+    )
+    mask = f"aggregate({edges}, 0L, (acc, e) -> CASE WHEN {crosses} THEN acc ^ shiftleft(1L, e.part) ELSE acc END) <> 0L"
+    parts = (
+        f"size(aggregate({edges}, cast(array() AS array<int>), (acc, e) -> "
+        f"CASE WHEN {crosses} THEN CASE WHEN array_contains(acc, e.part) "
+        "THEN array_remove(acc, e.part) ELSE array_append(acc, e.part) END ELSE acc END)) > 0"
+    )
+    return f"(CASE WHEN exists({edges}, e -> e.part >= 64) THEN {parts} ELSE {mask} END)"
+
+
 # The range checks come first: they fail for almost every edge and stop the
 # evaluation before the cross product is computed.
 _ON_EDGE = (
     "exists(_cell_edges, e -> _py >= least(e.y1, e.y2) AND _py <= greatest(e.y1, e.y2)"
     " AND _px >= least(e.x1, e.x2) AND _px <= greatest(e.x1, e.x2)"
-    f" AND {_CROSS} = 0D)"
-)
-_CROSSES = f"(((e.y1 > _py) <> (e.y2 > _py)) AND ((({_CROSS} > 0D) = (e.y2 > e.y1)) <> _cell_left))"
-# Parts numbered below 64 keep their parities as bits of one long (XOR per
-# crossing), which allocates nothing; a cell with higher part numbers keeps the
-# set of odd parts as an array instead.
-_ODD_PARTS_MASK = f"aggregate(_cell_edges, 0L, (acc, e) -> CASE WHEN {_CROSSES} THEN acc ^ shiftleft(1L, e.part) ELSE acc END) <> 0L"
-_ODD_PARTS_SET = (
-    "size(aggregate(_cell_edges, cast(array() AS array<int>), (acc, e) -> "
-    f"CASE WHEN {_CROSSES} THEN CASE WHEN array_contains(acc, e.part) "
-    "THEN array_remove(acc, e.part) ELSE array_append(acc, e.part) END ELSE acc END)) > 0"
+    f" AND {_cross_sql('_px', '_py')} = 0D)"
 )
-_ODD_PARTS = f"CASE WHEN exists(_cell_edges, e -> e.part >= 64) THEN {_ODD_PARTS_SET} ELSE {_ODD_PARTS_MASK} END"
-POINT_IN_CELL_SQL = f"({_ODD_PARTS}) OR ({_ON_EDGE})"
+_ODD_PARTS = _odd_parts_sql("_cell_edges", "_px", "_py", "_cell_left")
+POINT_IN_CELL_SQL = f"_cell_inside OR {_ODD_PARTS} OR ({_ON_EDGE})"
 
 
 def point_in_polygon_join(

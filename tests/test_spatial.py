@@ -160,3 +160,20 @@ def test_bbox_cell_count_bounds_the_cell_index(spark, cell):
         (int(y1 // cell) - int(y0 // cell) + 1) * (int(x1 // cell) - int(x0 // cell) + 1)
         for x0, y0, x1, y1 in [(0, 0, 4, 4), (0, 0, 7.5, 6)]
     )
+
+
+def test_cells_no_edge_reaches_carry_no_edges(spark):
+    areas = layer(spark, "name", [("big", [[box(0, 0, 10, 10)]]), ("frame", [FRAME])])
+    index = S.polygon_cell_index(areas, ["name"], cell_size=1.0).collect()
+    big = [r for r in index if r.name == "big"]
+    clear = [r for r in big if r._cell_inside]
+    assert len(big) == 121 and len(clear) == 81  # an 11 x 11 grid; its inner 9 x 9 cells meet no edge
+    assert all(r._cell_edges == [] for r in clear)
+    hole = [r for r in index if r.name == "frame" and (r._cell_r, r._cell_c) == (1, 1)]
+    assert hole and not hole[0]._cell_inside  # the hole's edges reach this cell
+    pts = points(spark, [(5.5, 5.5), (0.0, 3.0), (10.0, 10.0), (10.5, 5.0), (1.5, 1.5), (3.5, 3.5)])
+    got = sorted((r.px, r.py, r.name or "") for r in S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=1.0).collect())
+    assert got == [
+        (0.0, 3.0, "big"), (0.0, 3.0, "frame"), (1.5, 1.5, "big"), (3.5, 3.5, "big"), (3.5, 3.5, "frame"),
+        (5.5, 5.5, "big"), (10.0, 10.0, "big"), (10.5, 5.0, ""),
+    ]
