@@ -33,4 +33,4 @@ def license_feed_counts_by_area(spark: SparkSession, data_dir: str, out_dir: str
     folder = out_dir or work_dir(spark, "license_feed_counts_by_area", data_dir)
     q = LF.count_feed(_stream(spark, data_dir), common.winners(inp), inp.owner_matches, inp.community_areas, folder)
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "table"))
+    return LF.latest_counts(spark, folder)

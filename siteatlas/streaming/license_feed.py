@@ -85,17 +85,38 @@ def tag_feed(stream: DataFrame, winners: DataFrame, matches: DataFrame, areas: D
 
 
 def count_feed(stream: DataFrame, winners: DataFrame, matches: DataFrame, areas: DataFrame, out_dir: str):
-    """Start the counting stream; the current counts are kept in ``out_dir/table``."""
+    """Start the counting stream; every micro-batch stores the complete counts under ``out_dir/table``.
+
+    The per-area counts are streaming state kept in ``out_dir/checkpoint``,
+    so they survive restarts. Each micro-batch writes the whole current table
+    (one row per area) into its own ``batch_id`` partition; a replayed batch
+    replaces only its own partition, and earlier batches stay readable while
+    a new one is written. ``latest_counts`` reads the newest batch.
+    """
     counts = feed_sites(stream, winners, matches, areas).groupBy("community").agg(F.count(F.lit(1)).alias("n"))
     table = os.path.join(out_dir, "table")
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table)
+        )
 
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .foreachBatch(replace)
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts of the newest stored micro-batch of ``count_feed``: community, n."""
+    stored = spark.read.parquet(os.path.join(out_dir, "table"))
+    newest = stored.agg(F.max("batch_id").alias("batch_id"))
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
+    return stored.join(F.broadcast(newest), "batch_id", "left_semi").select("community", "n")

@@ -16,9 +16,10 @@ def test_feed_matches_batch_and_resumes_without_repeats(spark, data_root, tmp_pa
     inbox.mkdir()
     lic = spark.read.parquet(os.path.join(d, "business_licenses.parquet"))
     # Two batches of files arrive; the second after a restart.
-    lic.write.parquet(str(tmp_path / "all"))
+    lic.repartition(4).write.parquet(str(tmp_path / "all"))  # several files, so restarts resume mid-stream
     files = sorted(f for f in os.listdir(tmp_path / "all") if f.endswith(".parquet"))
-    half = max(1, len(files) // 2)
+    assert len(files) >= 2
+    half = len(files) // 2
     inp = common.inputs(spark, d)
     answers = best_answers(inp.address_points)
     out = str(tmp_path / "out")
@@ -31,3 +32,28 @@ def test_feed_matches_batch_and_resumes_without_repeats(spark, data_root, tmp_pa
     want = sites.site_area_tagging(spark, d).filter("source = 'licenses'")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_counting_stream_keeps_counts_across_restarts(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lic = spark.read.parquet(os.path.join(d, "business_licenses.parquet"))
+    lic.repartition(4).write.parquet(str(tmp_path / "all"))  # several files, so restarts resume mid-stream
+    files = sorted(f for f in os.listdir(tmp_path / "all") if f.endswith(".parquet"))
+    assert len(files) >= 2
+    half = len(files) // 2
+    inp = common.inputs(spark, d)
+    answers = best_answers(inp.address_points)
+    out = str(tmp_path / "counts")
+    for batch in (files[:half], files[half:]):
+        for f in batch:
+            shutil.copy(tmp_path / "all" / f, inbox / f)
+        stream = LF.read_license_stream(spark, str(inbox), lic.schema, max_files=1)
+        LF.count_feed(stream, answers, inp.owner_matches, inp.community_areas, out).awaitTermination()
+    got = {r.community: r.n for r in LF.latest_counts(spark, out).collect()}
+    tagged = sites.site_area_tagging(spark, d).filter("source = 'licenses'")
+    want = {r.community: r["count"] for r in tagged.groupBy("community").count().collect()}
+    assert got == want
+    stored = spark.read.parquet(os.path.join(out, "table"))
+    assert stored.select("batch_id").distinct().count() >= 2  # earlier batches stay readable
