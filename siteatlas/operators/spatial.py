@@ -41,6 +41,8 @@ from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_RO
 DEFAULT_CELL_SIZE = 1.0 / 128.0
 # Cell side for pairing polygons and slab width for overlap areas: 1/64 degree.
 DEFAULT_OVERLAP_CELL_SIZE = 1.0 / 64.0
+# Edge entries (about 60 bytes each) the broadcast cell index may hold.
+DEFAULT_BROADCAST_EDGES = 5_000_000
 # Rounding of the overlap fraction used to rank and to call an overlap zero.
 FRACTION_DIGITS = 9
 
@@ -172,23 +174,36 @@ WHERE _cell_hit OR ({center_inside})"""
     return layer.sparkSession.sql(sql, layer=layer)
 
 
-def bbox_cell_count(layer: DataFrame, geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE) -> int:
-    """Grid cells covered by the bounding boxes of all features: at least the rows of their cell index.
+def bbox_cell_bounds(layer: DataFrame, geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE) -> tuple[int, int]:
+    """Upper bounds on the rows and the edge entries of the layer's cell index.
 
-    One pass over the features and a global sum (no shuffle of the layer), so
-    it proves the index small, or not, without building it.
+    Rows: the grid cells covered by the features' bounding boxes. Edge
+    entries: per feature, those cells times its vertex count (a cell never
+    holds more edges than its feature has). One pass over the features and a
+    global sum (no shuffle of the layer), so the index is proven small, or
+    not, without building it.
     """
     verts = f"flatten(flatten({_q(geom)}))"
     box = (
         f"array_min(transform({verts}, v -> v.x)) AS minx, array_max(transform({verts}, v -> v.x)) AS maxx, "
-        f"array_min(transform({verts}, v -> v.y)) AS miny, array_max(transform({verts}, v -> v.y)) AS maxy"
+        f"array_min(transform({verts}, v -> v.y)) AS miny, array_max(transform({verts}, v -> v.y)) AS maxy, "
+        f"size({verts}) AS nv"
     )
     cells = (
         f"({_idx('maxy', cell_size)} - {_idx('miny', cell_size)} + 1) * "
         f"({_idx('maxx', cell_size)} - {_idx('minx', cell_size)} + 1)"
     )
-    sql = f"SELECT coalesce(sum({cells}), 0) AS n FROM (SELECT {box} FROM {{layer}}) WHERE minx IS NOT NULL AND miny IS NOT NULL"
-    return int(layer.sparkSession.sql(sql, layer=layer).first()["n"])
+    sql = (
+        f"SELECT coalesce(sum({cells}), 0) AS n, coalesce(sum({cells} * nv), 0) AS e "
+        f"FROM (SELECT {box} FROM {{layer}}) WHERE minx IS NOT NULL AND miny IS NOT NULL"
+    )
+    row = layer.sparkSession.sql(sql, layer=layer).first()
+    return int(row["n"]), int(row["e"])
+
+
+def bbox_cell_count(layer: DataFrame, geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE) -> int:
+    """Grid cells covered by the bounding boxes of all features: at least the rows of their cell index."""
+    return bbox_cell_bounds(layer, geom, cell_size)[0]
 
 
 # Exact point-in-polygon test of (_px, _py) against the edges in _cell_edges.
@@ -241,6 +256,7 @@ def point_in_polygon_join(
     geom: str = "geometry",
     cell_size: float = DEFAULT_CELL_SIZE,
     max_broadcast_cells: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_edges: int = DEFAULT_BROADCAST_EDGES,
     hot_cell_points: int = DEFAULT_HOT_KEY_ROWS,
     salt_buckets: int = 32,
 ) -> DataFrame:
@@ -250,9 +266,9 @@ def point_in_polygon_join(
     border shared by k polygons gives k rows. Points with a NULL coordinate
     match nothing. Output columns are the points' columns, then ``keys``.
 
-    The cell index is broadcast when the features' bounding boxes cover at
-    most ``max_broadcast_cells`` cells (``bbox_cell_count``, a proven upper
-    bound on its rows), so the points are never shuffled. Beyond
+    The cell index is broadcast when ``bbox_cell_bounds`` proves it has at
+    most ``max_broadcast_cells`` rows and ``max_broadcast_edges`` edge
+    entries, so the points are never shuffled. Beyond
     that both sides shuffle on the cell; a cell holding more than
     ``hot_cell_points`` points (one busy address) has its points salted over
     ``salt_buckets`` tasks, each meeting a copy of that cell's index rows only.
@@ -272,7 +288,8 @@ def point_in_polygon_join(
         _cell(px, cell_size).alias("_pc"),
     )
     cells = polygon_cell_index(polygons, keys, geom, cell_size)
-    if bbox_cell_count(polygons, geom, cell_size) <= max_broadcast_cells:
+    n_cells, n_edges = bbox_cell_bounds(polygons, geom, cell_size)
+    if n_cells <= max_broadcast_cells and n_edges <= max_broadcast_edges:
         cond = (F.col("_pr") == F.col("_cell_r")) & (F.col("_pc") == F.col("_cell_c"))
         joined = pts.join(F.broadcast(cells), cond & F.expr(POINT_IN_CELL_SQL), "left")
     else:

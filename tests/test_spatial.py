@@ -177,3 +177,14 @@ def test_cells_no_edge_reaches_carry_no_edges(spark):
         (0.0, 3.0, "big"), (0.0, 3.0, "frame"), (1.5, 1.5, "big"), (3.5, 3.5, "big"), (3.5, 3.5, "frame"),
         (5.5, 5.5, "big"), (10.0, 10.0, "big"), (10.5, 5.0, ""),
     ]
+
+
+def test_cell_index_edge_bound_and_large_index_path(spark):
+    areas = layer(spark, "name", [("frame", [FRAME]), ("two", [[box(0, 0, 2, 2)], [box(5, 5, 7.5, 6)]])])
+    cells, edges = S.bbox_cell_bounds(areas, cell_size=0.5)
+    index = S.polygon_cell_index(areas, ["name"], cell_size=0.5).collect()
+    assert len(index) <= cells and sum(len(r._cell_edges) for r in index) <= edges
+    pts = points(spark, [(1.5, 1.5), (0.5, 0.5), (6.0, 5.5), (9.0, 9.0)])
+    small = S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.5)
+    large = S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.5, max_broadcast_edges=1)
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large.collect()), key=repr)
