@@ -98,3 +98,10 @@ def test_geocode_shuffle_path_matches_broadcast_path(spark, data_root):
     cols = ("id", "city", "lat", "long", "geo_method")
     assert _rows(split, *cols) == _rows(small, *cols)
     assert split.count() == lic.count()
+
+
+def test_sessions_carry_the_settings_salted_joins_rely_on(spark):
+    from siteatlas.session import RECOMMENDED_CONF
+
+    for key, value in RECOMMENDED_CONF.items():
+        assert spark.conf.get(key) == value, key
