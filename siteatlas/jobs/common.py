@@ -37,10 +37,14 @@ def lookup(inp: Inputs) -> DataFrame:
 def registries(inp: Inputs, answers: DataFrame | None = None) -> Registries:
     """The four cleaned site tables (certified and field-survey numbering runs here)."""
     w = answers if answers is not None else winners(inp)
+    # Winners picked from the stored answers are never more than those answers.
+    bound = None if answers is not None else inp.address_points
     lk = lookup(inp)
     return Registries(
-        certified=R.certified_sites(inp.certified_firms, lk, w),
-        licenses=R.license_sites(R.license_backfill(inp.business_licenses, w), inp.owner_matches),
+        certified=R.certified_sites(inp.certified_firms, lk, w, bound),
+        licenses=R.license_sites(
+            R.license_backfill(inp.business_licenses, w, winners_bound=bound), inp.owner_matches
+        ),
         establishments=R.establishment_sites(inp.establishments, lk),
         field_survey=R.field_survey_sites(inp.field_survey),
     )

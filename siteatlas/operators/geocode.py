@@ -90,6 +90,7 @@ def geocode(
     when: Column | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_address_rows: int = DEFAULT_HOT_KEY_ROWS,
+    winners_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``lat``, ``long`` and ``geo_method`` from the winning answer of each address.
 
@@ -98,7 +99,9 @@ def geocode(
     answer matches get NULLs, as do rows for which ``when`` is false.
 
     The winners are broadcast when counted to at most ``max_broadcast_rows``,
-    so the rows are not shuffled. Otherwise both sides shuffle on the
+    so the rows are not shuffled; pass the raw answer table they were picked
+    from as ``winners_bound`` to count that cheap scan instead of the
+    winners' aggregate. Otherwise both sides shuffle on the
     address, and an address shared by more than ``hot_address_rows`` rows is
     salted over many tasks.
     """
@@ -114,7 +117,7 @@ def geocode(
     extra = F.col("_gstreet").isNotNull()
     if when is not None:
         extra = extra & when
-    wb, small = broadcast_if_bounded(w, max_broadcast_rows)
+    wb, small = broadcast_if_bounded(w, max_broadcast_rows, bound_by=winners_bound)
     if small:
         on = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(lkeys, rkeys)])
         out = keyed.join(wb, on & extra, "left")

@@ -102,12 +102,14 @@ def black_owned_firms(firms: DataFrame) -> DataFrame:
     return firms.filter(is_one_of(F.col("ethnicity"), list(BLACK_OWNED_ETHNICITIES)))
 
 
-def geocode_firms(firms: DataFrame, winners: DataFrame) -> DataFrame:
+def geocode_firms(firms: DataFrame, winners: DataFrame, winners_bound: DataFrame | None = None) -> DataFrame:
     """Add ``lat``, ``long`` and ``geo_method`` to firms by their physical address."""
-    return geocode(firms, "physical_address", "city", "state", "zip", winners)
+    return geocode(firms, "physical_address", "city", "state", "zip", winners, winners_bound=winners_bound)
 
 
-def certified_sites(firms: DataFrame, lookup: DataFrame, winners: DataFrame) -> DataFrame:
+def certified_sites(
+    firms: DataFrame, lookup: DataFrame, winners: DataFrame, winners_bound: DataFrame | None = None
+) -> DataFrame:
     """Located, de-duplicated, numbered Black-owned firms with industry titles.
 
     Steps: ethnicity filter, code fields, geocoding, drop unlocated, titles,
@@ -115,7 +117,7 @@ def certified_sites(firms: DataFrame, lookup: DataFrame, winners: DataFrame) ->
     phone, email, name, street_address (NULL last, ties by row_id).
     """
     f = certified_codes(black_owned_firms(firms))
-    f = geocode_firms(f, winners).filter(F.col("lat").isNotNull() & F.col("long").isNotNull())
+    f = geocode_firms(f, winners, winners_bound).filter(F.col("lat").isNotNull() & F.col("long").isNotNull())
     sites = f.select(
         "row_id",
         F.col("company_name").alias("name"),
@@ -249,7 +251,9 @@ def in_city_licenses(licenses: DataFrame, city: str = LICENSE_CITY) -> DataFrame
     return licenses.filter(F.col("city") == city)
 
 
-def backfill_detail(licenses: DataFrame, winners: DataFrame, city: str = LICENSE_CITY) -> DataFrame:
+def backfill_detail(
+    licenses: DataFrame, winners: DataFrame, city: str = LICENSE_CITY, winners_bound: DataFrame | None = None
+) -> DataFrame:
     """In-city licenses with coordinates filled in, plus how each row got them.
 
     Only rows with a NULL latitude are geocoded (by address, city, state and
@@ -269,7 +273,10 @@ def backfill_detail(licenses: DataFrame, winners: DataFrame, city: str = LICENSE
         F.when(F.col("longitude").isNotNull(), F.lit("had_point")).otherwise(F.lit("longitude_only_missing")),
     )
     missing = rows.filter(F.col("latitude").isNull())
-    geo = geocode(missing, "address", "city", "state", "zip_code", winners, "_glat", "_glong", "_gmethod")
+    geo = geocode(
+        missing, "address", "city", "state", "zip_code", winners, "_glat", "_glong", "_gmethod",
+        winners_bound=winners_bound,
+    )
     geo = geo.withColumn("latitude", F.coalesce(F.col("latitude"), F.col("_glat"))).withColumn(
         "longitude", F.coalesce(F.col("longitude"), F.col("_glong"))
     )
@@ -286,9 +293,11 @@ def located(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> Dat
     return df.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
 
 
-def license_backfill(licenses: DataFrame, winners: DataFrame, city: str = LICENSE_CITY) -> DataFrame:
+def license_backfill(
+    licenses: DataFrame, winners: DataFrame, city: str = LICENSE_CITY, winners_bound: DataFrame | None = None
+) -> DataFrame:
     """In-city licenses with both coordinates, after filling from stored answers."""
-    return located(backfill_detail(licenses, winners, city)).drop("_outcome")
+    return located(backfill_detail(licenses, winners, city, winners_bound)).drop("_outcome")
 
 
 def match_accounts(

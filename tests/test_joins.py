@@ -90,13 +90,15 @@ def test_geocode_shuffle_path_matches_broadcast_path(spark, data_root):
 
     d = os.path.join(data_root, "odd")
     lic = spark.read.parquet(os.path.join(d, "business_licenses.parquet"))
-    winners = best_answers(spark.read.parquet(os.path.join(d, "address_points.parquet")))
+    answers = spark.read.parquet(os.path.join(d, "address_points.parquet"))
+    winners = best_answers(answers)
     args = (lic.select("id", "address", "city", "state", "zip_code", "latitude"), "address", "city", "state", "zip_code", winners)
     when = F.col("latitude").isNull()
     small = geocode(*args, when=when)
     split = geocode(*args, when=when, max_broadcast_rows=0, hot_address_rows=1)
+    bounded = geocode(*args, when=when, winners_bound=answers)
     cols = ("id", "city", "lat", "long", "geo_method")
-    assert _rows(split, *cols) == _rows(small, *cols)
+    assert _rows(split, *cols) == _rows(small, *cols) == _rows(bounded, *cols)
     assert split.count() == lic.count()
 
 
