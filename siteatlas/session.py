@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -102,3 +102,17 @@ def scratch_table(spark: SparkSession, purpose: str) -> str:
     """
     base = shared_dir(spark)
     return os.path.join(base, "siteatlas", "scratch", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Cuts the lineage: later steps, and tasks rerun after a lost executor, read
+    the same stored rows. The table is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_table(spark, purpose)
+    df.write.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
