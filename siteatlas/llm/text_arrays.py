@@ -88,9 +88,11 @@ def blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[Block]:
 
 @dataclass
 class Words:
-    """Hashes of the words of a block, in order, and where each text's words begin."""
+    """The words of a block in order: hashes, first and last byte, and where each text's words begin."""
 
     hashes: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
     offsets: np.ndarray
 
 
@@ -102,7 +104,8 @@ def words(block: Block) -> Words:
     before, after = np.r_[False, solid[:-1]], np.r_[solid[1:], False]
     start = np.flatnonzero(solid & (~before | edge[:-1]))
     end = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    return Words(substring_hashes(block.prefix_hashes(True), start, end), np.searchsorted(start, block.offsets))
+    hashes = substring_hashes(block.prefix_hashes(True), start, end)
+    return Words(hashes, start, end, np.searchsorted(start, block.offsets))
 
 
 def shingles(own: np.ndarray, size: int = 5) -> np.ndarray:
