@@ -20,7 +20,7 @@ from siteatlas.llm.attention_gru import AttentionGru, Vocabulary
 from siteatlas.llm.text_arrays import Block, blocks, substring_hashes, words
 from siteatlas.sources.tables import read_table
 
-WINDOW, STEP = 32, 16
+WINDOW, STEP = 32, 24
 SLOTS = 1 << 17  # for hashed n-grams, and as many for words
 
 
@@ -72,8 +72,8 @@ class ToxicityModel:
         found = windows(block)
         worst = np.full(len(block.offsets) - 1, -np.inf)
         inputs = self.network.vectors(found.vocabulary)
-        for at in range(0, len(found.text), 8192):
-            np.maximum.at(worst, found.text[at:at + 8192], self.network.logits(inputs, found.tokens[at:at + 8192]))
+        for at in range(0, len(found.text), 16384):
+            np.maximum.at(worst, found.text[at:at + 16384], self.network.logits(inputs, found.tokens[at:at + 16384]))
         return worst
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -115,7 +115,7 @@ def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
 
     def network_look(part: Windows) -> np.ndarray:
         inputs = model.network.vectors(part.vocabulary)
-        return np.concatenate([model.network.logits(inputs, part.tokens[a:a + 8192]) for a in range(0, len(part.text), 8192)])
+        return np.concatenate([model.network.logits(inputs, part.tokens[a:a + 16384]) for a in range(0, len(part.text), 16384)])
 
     rng = np.random.default_rng(1)
     for look, epochs in ((first_look, 4), (network_look, 4)):
