@@ -15,18 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rows never grows and the number of rounds follows the logarithm of the
     longest path. Returns ``node`` and ``component`` for nodes with a link.
     """
-    larger = lambda df: df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    downward = lambda df: df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
     mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    edges = stored_once(larger(links), "links")
-    before = mark(edges)
+    edges, before = stored_once(downward(links).distinct(), "links"), None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = larger(both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .union(nearest.where("m < a")))
+        large = downward(both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                         .union(nearest.where("m < a")))
         nearest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = larger(large.join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(nearest))
-        edges = stored_once(small, "links")
+        small = downward(large.join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(nearest))
+        edges = stored_once(small.distinct(), "links")
         after = mark(edges)
         if after == before:
             break

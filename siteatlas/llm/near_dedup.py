@@ -10,6 +10,7 @@ drops hopeless pairs, and the rest are confirmed on the full sets.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,6 +101,48 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return joined.select("a", "b", *[s + c for s in "ab" for c in ("_n", "_registers", PACKED)]).mapInArrow(check, "a long, b long")
 
 
+def _entries(sets: DataFrame, bands: int = REGISTERS // BAND) -> DataFrame:
+    """One row for each node and band; ``bucket`` names the band and its registers."""
+    bucket = lambda i: F.xxhash64(i, F.col("_registers").substr(i * 2 * BAND + 1, F.lit(2 * BAND)))
+    slots = F.sequence(F.lit(0), F.lit(bands - 1))
+    return sets.withColumn("bucket", F.explode(F.transform(slots, bucket))).drop("_registers", "_set", "_n")
+
+
+def _with_company(sets: DataFrame) -> DataFrame:
+    """Add how many nodes a node meets over all bands.
+
+    Copies with changes of their own share most with the text they come from,
+    so the node with the most company is the one that links a group.
+    """
+    entries = _entries(sets.select("node", "_registers"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    company = entries.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
+    return sets.join(company, "node")
+
+
+def _candidates(sets: DataFrame, turn: int, first_bands: int = 3, members: int = 4) -> DataFrame:
+    """Pairs (``a`` > ``b``) of nodes of different groups that share a band of registers."""
+    entries = _entries(sets, REGISTERS // BAND if turn else first_bands)
+    order = F.xxhash64("node", "bucket", F.lit(turn)) if turn > 1 else F.struct(-F.col("company"), "node")
+    if turn:
+        part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(members))
+        entries = entries.groupBy("bucket", "group", part.alias("part")).agg(F.min_by(F.struct("node", "company"), order).alias("pick"))
+        entries = entries.select("bucket", "group", "pick.*")
+    first = entries.groupBy("bucket").agg(
+        F.min_by("node", order).alias("first"), F.min_by("group", order).alias("first_group"),
+        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return entries.join(first, "bucket").where(F.col("group") != F.col("first_group")).select(
+        F.greatest("node", "first").alias("a"), F.least("node", "first").alias("b")).distinct()
+
+
+def _texts_of(pairs: DataFrame, stored: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
+    """The stored texts of all nodes in ``pairs``; their list is broadcast up to a checked length."""
+    wanted = stored_once(pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct(), "wanted")
+    if wanted.count() <= max_broadcast:
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, ROW, "left_semi").select(F.col(ROW).alias("node"), "_n", "_registers", PACKED)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 75) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to.
@@ -110,47 +153,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in that order; among repeated ids one row is kept. All rows stay; input
     columns of the added names are replaced.
 
-    In each round every member of a bucket is paired with the bucket's first
-    member in a fresh pseudo-random order, unless both are grouped already.
-    Rounds end when one finds no new link.
+    The first round looks at a few bands only and joins up large groups. Later
+    rounds look at all bands, where a group sends a few members to each bucket
+    instead of all; one member of the bucket meets those of every other group.
+    Rounds end when one confirms no new link or has no untested pair.
     """
-    spark = docs.sparkSession
     docs = docs.drop("n_shingles", "component_id", "kept")
     stored = store_texts(docs, text_col, "sketches", "_set binary, _n long, _registers binary", _describe(size))
     # One node for each distinct set: exact copies take no part in the search.
     sets = stored_once(stored.where("_n > 0").groupBy("_set", "_n", "_registers").agg(F.min(ROW).alias("node")), "sets")
-    slots = F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))
-    bands = sets.select("node", F.explode(F.transform(slots, lambda i: F.struct(
-        i.alias("slot"), F.col("_registers").substr(i * 2 * BAND + 1, F.lit(2 * BAND)).alias("registers")))).alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = stored_once(bands.join(shared, "band").select(F.xxhash64("band").alias("bucket"), "node"), "buckets")
-    texts = stored_once(
-        stored.join(buckets.select(F.col("node").alias(ROW)).distinct(), ROW)
-        .select(F.col(ROW).alias("node"), "_n", "_registers", PACKED), "candidates")
-
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    turn = 0
-    while True:
-        order = F.col("node") if not turn else F.xxhash64("node", "bucket", F.lit(turn))
-        first = buckets.groupBy("bucket").agg(F.min_by("node", order).alias("first"))
-        pairs = buckets.join(first, "bucket").where("node != first").select(
-            F.greatest("node", "first").alias("a"), F.least("node", "first").alias("b")).distinct()
+    sets = stored_once(_with_company(sets), "sets")
+    groups = sets.select("node", F.col("node").alias("group"))
+    tested = links = None
+    for turn in itertools.count():
+        pairs = _candidates(sets.join(groups, "node") if turn else sets.withColumn("group", F.col("node")), turn)
         if turn:
-            group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias("of_" + side))
-            pairs = pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").where(
-                F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored_once(pairs, "pairs")
-        if pairs.count() <= 200_000 and turn:
-            pairs = F.broadcast(pairs)
-        found = stored_once(confirm(pairs, texts, size, percent), "confirmed")
-        if not found.count():
-            break
-        links = links.union(found)
-        groups = stored_once(connected_components(links), "groups")
-        turn += 1
-
-    members = sets.select("_set", "node").join(groups, "node", "left").select("_set", F.coalesce("component", "node").alias("_group"))
+        found = stored_once(confirm(pairs, _texts_of(pairs, stored), size, percent), "confirmed")
+        if found.isEmpty():
+            if turn:
+                break
+        else:
+            links = links.union(found) if links else found
+            joined = connected_components(links)
+            groups = stored_once(sets.select("node").join(joined, "node", "left").select(
+                "node", F.coalesce("component", "node").alias("group")), "groups")
+        tested = tested.union(pairs) if tested else pairs
+
+    members = sets.join(groups, "node").select("_set", F.col("group").alias("_group"))
     placed = stored.select(F.col(id_col).alias("id"), ROW, "_set", "_n").join(members, "_set", "left").select(
         ROW, "_n", F.struct(F.isnull("id").alias("missing"), "id", F.col(ROW).alias("row")).alias("place"),
         F.coalesce("_group", F.col(ROW)).alias("_group"))

@@ -210,8 +210,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     """
     docs = docs.drop("n_bytes", "removed", "n_removed", "kept_bytes")
     stored = store_texts(docs, text_col, "texts")
-    spans = repeated_spans(stored, length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    joined = stored.join(spans, stored[ROW] == spans["row"], "left").drop("row", ROW)
+    spans = repeated_spans(stored, length).groupBy(F.col("row").alias(ROW)).agg(
+        F.collect_set(F.struct("start", "end")).alias("_spans"))
+    joined = stored.join(spans, ROW, "left")
     names = [c for c in docs.columns if c != text_col]
     added = f"n_bytes long, n_removed long, removed array<{SPAN}>, kept_bytes binary"
     schema = StructType([docs.schema[c] for c in names] + StructType.fromDDL(added).fields)
