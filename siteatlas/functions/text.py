@@ -56,10 +56,12 @@ def pad_left(c: Column, width: int, pad: str = "0") -> Column:
 def whole_number(c: Column) -> Column:
     """The whole-number value of text as an int, else NULL.
 
-    ``"02134"`` is 2134, ``" 60615"`` is 60615; ``"60615-1234"``, ``"IL"`` and
+    ``"02134"`` is 2134, ``" 60615"`` is 60615; ``"60615-1234"``, ``"IL"``, ``"60615D"`` and
     ``"1.5"`` are NULL. Integer columns pass through unchanged.
     """
-    d = strip_blanks(c.cast("string")).try_cast("double")
+    text = strip_blanks(c.cast("string"))
+    # The cast alone would also take suffixes and hexadecimal forms, such as "60615D".
+    d = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
     ok = (~F.isnan(d)) & (d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0))
     return F.when(ok, d.cast("int"))
 

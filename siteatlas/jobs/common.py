@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.operators.geocode import best_answers
@@ -71,22 +71,9 @@ def majority_areas(inp: Inputs) -> DataFrame:
     return C.majority_areas(community_profile(inp))
 
 
-# The year grid is built from the survey years present. There is one value per
-# calendar year a survey ran, so this bound is far above any real count; it is
-# a check, not a cap: more years than this is an error, never a truncation.
-MAX_SURVEY_YEARS = 1000
-
-
-def profile_years(estimates: DataFrame) -> list[int]:
-    """Survey years present for the county: a handful of values, read once to build the year grid."""
-    rows = (
-        estimates.filter((F.col("survey") == C.DEFAULT_SURVEY) & F.col("geoid").startswith(C.DEFAULT_STATE + C.DEFAULT_COUNTY))
-        .select("year")
-        .filter(F.col("year").isNotNull())
-        .distinct()
-        .limit(MAX_SURVEY_YEARS + 1)
-        .collect()
+def profile_years(estimates: DataFrame) -> Column:
+    """Array of the survey years present for the county, found when the query runs."""
+    rows = estimates.filter(
+        (F.col("survey") == C.DEFAULT_SURVEY) & F.col("geoid").startswith(C.DEFAULT_STATE + C.DEFAULT_COUNTY)
     )
-    if len(rows) > MAX_SURVEY_YEARS:
-        raise ValueError(f"more than {MAX_SURVEY_YEARS} survey years; the year grid is not meant for this")
-    return sorted(r["year"] for r in rows)
+    return rows.agg(F.sort_array(F.collect_set("year"))).scalar()

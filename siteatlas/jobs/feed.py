@@ -7,21 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from siteatlas.jobs import common
-from siteatlas.session import work_dir
+from siteatlas.session import input_state, work_dir
+from siteatlas.sources.stages import is_folder
 from siteatlas.sources.tables import table_path
 from siteatlas.streaming import license_feed as LF
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = common.inputs(spark, data_dir)
-    name = os.path.basename(table_path(data_dir, "business_licenses"))
-    return LF.read_license_stream(spark, data_dir, inp.business_licenses.schema, file_pattern=name)
+    """The license table as a stream, whether it is one file or a folder of part files."""
+    schema, path = common.inputs(spark, data_dir).business_licenses.schema, table_path(data_dir, "business_licenses")
+    if is_folder(spark, path):
+        return LF.read_license_stream(spark, path, schema, file_pattern="*.parquet")
+    return LF.read_license_stream(spark, data_dir, schema, file_pattern=os.path.basename(path))
+
+
+def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a stream keeps its state; a replaced license table starts a new one."""
+    return work_dir(spark, job, data_dir, input_state(spark, table_path(data_dir, "business_licenses")))
 
 
 def license_feed_area_tagging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the tagging stream to the end of its input and return the appended table."""
     inp = common.inputs(spark, data_dir)
-    folder = out_dir or work_dir(spark, "license_feed_area_tagging", data_dir)
+    folder = out_dir or _folder(spark, "license_feed_area_tagging", data_dir)
     q = LF.tag_feed(_stream(spark, data_dir), common.winners(inp), inp.owner_matches, inp.community_areas, folder)
     q.awaitTermination()
     return spark.read.parquet(os.path.join(folder, "table"))
@@ -30,7 +38,7 @@ def license_feed_area_tagging(spark: SparkSession, data_dir: str, out_dir: str |
 def license_feed_counts_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the counting stream to the end of its input and return the current counts."""
     inp = common.inputs(spark, data_dir)
-    folder = out_dir or work_dir(spark, "license_feed_counts_by_area", data_dir)
+    folder = out_dir or _folder(spark, "license_feed_counts_by_area", data_dir)
     q = LF.count_feed(_stream(spark, data_dir), common.winners(inp), inp.owner_matches, inp.community_areas, folder)
     q.awaitTermination()
     return LF.latest_counts(spark, folder)

@@ -22,10 +22,10 @@ from siteatlas.plans import census as C
 from siteatlas.plans import registries as R
 from siteatlas.plans import selection as Sel
 from siteatlas.plans import universe as U
-from siteatlas.session import work_dir
+from siteatlas.session import input_state, work_dir
 from siteatlas.sources.csv import csv_sink
 from siteatlas.sources.stages import StageStore
-from siteatlas.sources.tables import Inputs
+from siteatlas.sources.tables import INPUT_TABLES, Inputs, table_path
 
 
 def addresses_to_geocode(inp: Inputs) -> DataFrame:
@@ -56,7 +56,7 @@ def site_selection_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     GeoJSON). Returns the number of selected sites per source.
     """
     root = out_dir or work_dir(spark, "site_selection_run", data_dir)
-    store = StageStore(spark, root)
+    store = StageStore(spark, root, input_state(spark, *[table_path(data_dir, t) for t in INPUT_TABLES]))
     inp = common.inputs(spark, data_dir)
 
     answers = AS.store_as_winners(refresh_address_store(spark, inp, os.path.join(root, "address_store")))

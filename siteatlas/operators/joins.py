@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Row limit under which a derived side table may be broadcast. The check is a
-# ``limit(n + 1).count()``, which stops reading as soon as the bound is passed.
+# plain count: each partition sends one number.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (stops early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_bounded(
@@ -32,13 +32,13 @@ def broadcast_if_bounded(
     return df, False
 
 
-def salt_column(buckets: int) -> Column:
+def salt_column(buckets: int | Column) -> Column:
     """A salt in ``0..buckets-1`` that spreads rows of one key evenly.
 
     Consecutive rows of a partition get consecutive salts, so even a key made
     of identical repeated rows is split across all buckets.
     """
-    return F.pmod(F.monotonically_increasing_id(), F.lit(buckets)).cast("int")
+    return F.pmod(F.monotonically_increasing_id(), buckets if isinstance(buckets, Column) else F.lit(buckets)).cast("int")
 
 
 def replicate(df: DataFrame, buckets: int, name: str = "_salt") -> DataFrame:
@@ -49,8 +49,8 @@ def replicate(df: DataFrame, buckets: int, name: str = "_salt") -> DataFrame:
 # A key with more rows than this on the large side counts as hot: more than a
 # comfortable amount of work for one task of a shuffle join.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-# Hot keys are at most (rows / hot threshold), so their list is small; it is
-# still counted before it is broadcast.
+# Hot keys are at most (rows / hot threshold), so their list is short; it is
+# counted before it is broadcast, and joined by a shuffle beyond this length.
 DEFAULT_MAX_HOT_KEYS = 100_000
 
 
@@ -77,19 +77,17 @@ def skew_split_join(
 
     Keys holding more than ``hot_key_rows`` rows of ``left`` are found with a
     partial aggregate over the key columns alone, and flagged on both sides
-    by a broadcast lookup of that short list. Rows of hot keys get a salt in
-    ``0..salt_buckets-1`` and meet ``salt_buckets`` copies of only the
-    matching ``right`` rows; all other rows keep salt 0 and are not copied.
-    One shuffle join on key and salt then spreads a key holding a third of
-    all rows over ``salt_buckets`` tasks. ``how`` is ``"inner"`` or
+    by a lookup of that short list. A hot key gets one salt for every
+    ``hot_key_rows`` of its rows, and at least ``salt_buckets``; its rows meet
+    as many copies of only the matching ``right`` rows. All other rows keep
+    salt 0 and are not copied. One shuffle join on key and salt then gives
+    no task more than its share of a key, whatever the key's size. ``how`` is ``"inner"`` or
     ``"left"``; ``condition``, if given, is ANDed to the key equality and must
     name columns unambiguously. Output: the columns of ``left`` then those of
     ``right``; the rows are those of the plain join.
 
-    A streaming ``left`` takes the plain join. With no hot key, or more than
-    ``max_hot_keys`` (so many that no key stands out), the plain join is
-    returned and adaptive execution's skew handling is left to split
-    partitions.
+    A streaming ``left`` and one without hot keys take the plain join. The
+    list of hot keys is broadcast up to ``max_hot_keys`` of them.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
@@ -110,24 +108,24 @@ def skew_split_join(
         return left.join(right, on(left, right), how)
     hot_names = [f"_hot{i}" for i in range(len(lkeys))]
     counts = left.groupBy(*[F.col(k).alias(h) for k, h in zip(lkeys, hot_names)]).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_key_rows).select(*hot_names)
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    salts = F.greatest(F.lit(salt_buckets), F.ceil(F.col("_n") / hot_key_rows)).cast("int")
+    hot = counts.filter(F.col("_n") > hot_key_rows).select(*hot_names, salts.alias("_salts"))
+    n_hot = hot.count()
+    if n_hot == 0:
         return left.join(right, on(left, right), how)
-    hot = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
+    if n_hot <= max_hot_keys:
+        hot = F.broadcast(hot)
 
     def flagged(df: DataFrame, keys: list[str]) -> DataFrame:
         j = df.join(hot, _null_safe_on(df, hot, list(zip(keys, hot_names))), "left")
-        return j.drop(*hot_names).withColumn("_is_hot", F.coalesce(F.col("_is_hot"), F.lit(False)))
+        return j.drop(*hot_names).withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
 
     # One pass per side: hot rows of ``left`` spread over the salts, the
     # others keep salt 0; ``right`` rows of hot keys are copied once per salt,
     # the others stay single. One shuffle join on key and salt does the rest.
-    salted_left = flagged(left, lkeys).withColumn(
-        "_lsalt", F.when(F.col("_is_hot"), salt_column(salt_buckets)).otherwise(F.lit(0))
-    ).drop("_is_hot")
-    last_salt = F.when(F.col("_is_hot"), F.lit(salt_buckets - 1)).otherwise(F.lit(0))
-    copied_right = flagged(right, rkeys).withColumn("_rsalt", F.explode(F.sequence(F.lit(0), last_salt))).drop("_is_hot")
+    salted_left = flagged(left, lkeys).withColumn("_lsalt", salt_column(F.col("_salts"))).drop("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copied_right = flagged(right, rkeys).withColumn("_rsalt", every_salt).drop("_salts")
     same_salt = salted_left["_lsalt"] == copied_right["_rsalt"]
     out = salted_left.join(copied_right, on(salted_left, copied_right, same_salt), how)
     return out.drop("_lsalt", "_rsalt")

@@ -45,6 +45,8 @@ DEFAULT_OVERLAP_CELL_SIZE = 1.0 / 64.0
 DEFAULT_BROADCAST_EDGES = 5_000_000
 # Rounding of the overlap fraction used to rank and to call an overlap zero.
 FRACTION_DIGITS = 9
+# Rounding error of a height difference between two edges, as a share of their heights.
+ROUNDING = 4e-16
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -410,7 +412,7 @@ ep AS (
   JOIN r_slab b ON {on('p', 'b', right_keys)} AND a._slab = b._slab
 ),
 ed AS (
-  SELECT {lk}, {rk}, ss, xr - xl AS w,
+  SELECT {lk}, {rk}, ss, xr - xl AS w, abs(ay1) + abs(ay2) + abs(by1) + abs(by2) AS size,
          {y_at('_a', 'xl')} - {y_at('_b', 'xl')} AS d0,
          {y_at('_a', 'xr')} - {y_at('_b', 'xr')} AS d1
   FROM (SELECT *, named_struct('x1', ax1, 'y1', ay1, 'x2', ax2, 'y2', ay2) AS _a,
@@ -419,7 +421,8 @@ ed AS (
 )
 SELECT {lk}, {rk},
        sum(-0.5 * ss * CASE WHEN d0 * d1 >= 0 THEN w * (abs(d0) + abs(d1)) / 2
-                            ELSE w * (d0 * d0 + d1 * d1) / (2 * (abs(d0) + abs(d1))) END) AS overlap_area
+                            ELSE w * (d0 * d0 + d1 * d1) / (2 * (abs(d0) + abs(d1))) END) AS overlap_area,
+       sum(w * size) * {ROUNDING} AS area_error
 FROM ed GROUP BY {lk}, {rk}"""
     )
     return left.sparkSession.sql(sql, left=left, right=right)
@@ -436,8 +439,9 @@ def overlap_fractions(
     """Pairs with positive shared area, with the area and its share of the left feature.
 
     Columns: ``left_keys + right_keys + [overlap_area, left_fraction,
-    rounded_fraction]``. A pair counts as overlapping when the share rounded to
-    nine places is positive; pairs that only touch are absent.
+    rounded_fraction]``. A pair overlaps when its area is larger than the
+    rounding error of its own sum, however small its share is; pairs that only
+    touch are absent.
     """
     ov = polygon_overlaps(left, left_keys, right, right_keys, geom, cell_size)
     areas = polygon_areas(left, left_keys, geom, "_left_area")
@@ -446,7 +450,7 @@ def overlap_fractions(
     out = out.withColumn("left_fraction", frac).withColumn(
         "rounded_fraction", F.round(F.col("left_fraction"), FRACTION_DIGITS)
     )
-    return out.filter(F.col("rounded_fraction") > 0).drop("_left_area")
+    return out.filter(F.col("overlap_area") > F.col("area_error")).drop("_left_area", "area_error")
 
 
 def largest_overlap_join(
@@ -468,7 +472,7 @@ def largest_overlap_join(
     fr = overlap_fractions(left, left_keys, right.select(right_key, geom), [right_key], geom, cell_size)
     w = Window.partitionBy(*left_keys).orderBy(F.col("rounded_fraction").desc(), F.col(right_key).asc())
     best = (
-        fr.withColumn("_rank", F.row_number().over(w))
+        fr.filter(F.col("rounded_fraction") > 0).withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
         .select(*left_keys, right_key, F.col("rounded_fraction").alias(fraction_col))
     )

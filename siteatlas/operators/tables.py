@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteatlas.operators.joins import skew_split_join
-from siteatlas.session import scratch_table
+from siteatlas.session import stored_once
 
 
 def _col(c: Column | str) -> Column:
@@ -61,9 +61,7 @@ def sequential_id(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
-    path = scratch_table(spark, "sequential_id")
-    ranged.write.parquet(path)
-    frozen = spark.read.parquet(path)
+    frozen = stored_once(ranged, "sequential_id")
     counts = frozen.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

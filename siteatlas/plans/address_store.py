@@ -2,8 +2,9 @@
 
 Geocoding is the slow part of building the site table, so answers are kept:
 the store holds one row per normalized address ever asked for, with the
-winning answer or NULLs for a miss. A refresh looks up only the addresses the
-store does not know yet and appends them as a new committed part. Parts are
+winning answer or NULLs for a miss. A refresh looks up only the addresses
+without a stored point, so a miss is filled in once a provider answers it, and
+appends what is new as a committed part. Parts are
 Spark outputs with a ``_SUCCESS`` marker; a part without one is an
 interrupted refresh and is ignored and then overwritten, so a refresh
 restarted after a stop, or rerun on the same input, never repeats a row.
@@ -36,11 +37,14 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     parts = committed_parts(spark, store_dir)
     if not parts:
         return spark.createDataFrame([], _SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), [spark.read.parquet(p) for p in parts]).select(*STORE_COLUMNS)
+    rows = spark.read.schema(_SCHEMA).parquet(*parts)
+    # An address that missed first and was found later is in two parts.
+    answer = F.min_by(F.struct("lat", "long", "geo_method"), F.col("lat").isNull()).alias("answer")
+    return rows.groupBy(*ADDRESS_PARTS).agg(answer).select(*ADDRESS_PARTS, "answer.*")
 
 
 def refresh_store(spark: SparkSession, store_dir: str, addresses: DataFrame, winners: DataFrame) -> DataFrame:
-    """Add answers for the addresses the store lacks, then return the whole store.
+    """Add answers for the addresses without a stored point, then return the whole store.
 
     ``addresses`` are distinct normalized addresses (see
     ``siteatlas.operators.geocode.distinct_addresses``); ``winners`` the
@@ -48,12 +52,17 @@ def refresh_store(spark: SparkSession, store_dir: str, addresses: DataFrame, win
     """
     parts = committed_parts(spark, store_dir)
     stored = read_store(spark, store_dir)
-    known = stored.select(*ADDRESS_PARTS)
-    cond = reduce(lambda a, b: a & b, [addresses[p].eqNullSafe(known[p]) for p in ADDRESS_PARTS])
-    new = addresses.join(known, cond, "left_anti")
-    if new.limit(1).count() > 0:
-        target = os.path.join(store_dir, f"part-{len(parts):06d}")
-        lookup_addresses(new, winners).select(*STORE_COLUMNS).write.mode("overwrite").parquet(target)
+
+    def without(rows: DataFrame, known: DataFrame) -> DataFrame:
+        same = reduce(lambda a, b: a & b, [rows[p].eqNullSafe(known[p]) for p in ADDRESS_PARTS])
+        return rows.join(known, same, "left_anti")
+
+    found = stored.filter(F.col("lat").isNotNull()).select(*ADDRESS_PARTS)
+    answers = lookup_addresses(without(addresses, found), winners).select(*STORE_COLUMNS)
+    misses = without(answers.filter(F.col("lat").isNull()), stored.select(*ADDRESS_PARTS))
+    new = answers.filter(F.col("lat").isNotNull()).unionByName(misses)
+    if not new.isEmpty():
+        new.write.mode("overwrite").parquet(os.path.join(store_dir, f"part-{len(parts):06d}"))
     return read_store(spark, store_dir)
 
 

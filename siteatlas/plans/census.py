@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import vertices_in_range
@@ -72,13 +72,13 @@ def tract_profile(
     areas: DataFrame,
     year: int | None = DEFAULT_YEAR,
     assignment: DataFrame | None = None,
-    years: list[int] | None = None,
+    years: Column | None = None,
 ) -> DataFrame:
     """Tract estimates with each tract's area and Black population share.
 
     Estimates are those of the county (state 17, county 031); tracts with no
     area are dropped. With ``year=None`` every assigned tract appears once per
-    year in ``years`` (the assignment is the same every year), with a ``year``
+    year in the array ``years`` (the assignment is the same every year), with a ``year``
     column and NULL estimates where that year has none.
     """
     a = assignment if assignment is not None else tract_assignment(tracts, areas)
@@ -87,7 +87,7 @@ def tract_profile(
     )
     wide = tract_estimates_wide(estimates, year, DEFAULT_SURVEY, DEFAULT_STATE, DEFAULT_COUNTY)
     if year is None:
-        a = a.withColumn("year", F.explode(F.array(*[F.lit(int(y)) for y in (years or [])])))
+        a = a.withColumn("_years", years).withColumn("year", F.explode("_years")).drop("_years")
         p = a.join(wide, ["geoid", "year"], "left")
     else:
         p = a.join(wide, "geoid", "left")
@@ -109,10 +109,10 @@ def community_profile(profile: DataFrame, areas: DataFrame, formula: str = INTEN
     return out.select(*PROFILE_COLUMNS, "geometry")
 
 
-def community_profile_by_year(profile_by_year: DataFrame, areas: DataFrame, years: list[int]) -> DataFrame:
+def community_profile_by_year(profile_by_year: DataFrame, areas: DataFrame, years: Column) -> DataFrame:
     """The roll-up for every year; each area appears once per year, NULL where no data."""
     stats = weighted_rollup(profile_by_year, ["year", "community"])
-    grid = areas.select("community", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"))
+    grid = areas.select("community", years.alias("_years")).select("community", F.explode("_years").alias("year"))
     out = grid.join(stats, ["year", "community"], "left")
     return out.select("year", *PROFILE_COLUMNS)
 

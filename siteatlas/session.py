@@ -84,6 +84,20 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A fingerprint of the files under ``paths``: names, sizes and times of change."""
+    jvm, found = spark.sparkContext._jvm, []
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(root):
+            files = fs.listFiles(root, True)
+            while files.hasNext():
+                f = files.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return fingerprint(*sorted(found))
+
+
 def work_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     """A folder for one job's stored stages, keyed by its inputs.
 

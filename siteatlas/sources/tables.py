@@ -11,6 +11,7 @@ REGISTRY_TABLES = ("certified_firms", "field_survey", "establishments", "busines
 LOOKUP_TABLES = ("industry_codes", "owner_matches", "address_points")
 GEOGRAPHY_TABLES = ("community_areas", "census_tracts")
 CENSUS_TABLES = ("acs_estimates", "census_variables")
+INPUT_TABLES = REGISTRY_TABLES + LOOKUP_TABLES + GEOGRAPHY_TABLES + CENSUS_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:

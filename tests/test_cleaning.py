@@ -105,3 +105,9 @@ def test_certified_dedupe_and_null_phone_numbered_last(spark):
     lookup = spark.createDataFrame([("x", "y")], "naics_code string, naics_title string")
     got = sorted((r.mwdbe_id, r.name, r.phone) for r in R.certified_sites(firms, lookup, best_answers(answers)).collect())
     assert got == [(1, "Gamma", "111"), (2, "Acme", "999"), (3, "Beta", None)]
+
+
+def test_only_plain_numbers_are_whole_numbers(spark):
+    texts = ["02134", " 60615", "60615D", "60615f", "0x10p0", "1.5", "IL", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(whole_number(df.t)).collect()] == [2134, 60615, None, None, None, None, None, None]

@@ -107,3 +107,11 @@ def test_sessions_carry_the_settings_salted_joins_rely_on(spark):
 
     for key, value in RECOMMENDED_CONF.items():
         assert spark.conf.get(key) == value, key
+
+
+def test_hot_keys_are_split_however_many_there_are(spark):
+    left = spark.range(3000).selectExpr("id % 30 AS k", "id AS v")
+    right = spark.range(30).selectExpr("id AS rk", "id * 2 AS w")
+    got = skew_split_join(left, right, "k", "rk", "inner", hot_key_rows=20, salt_buckets=2, max_hot_keys=5)
+    assert got.exceptAll(left.join(right, left.k == right.rk)).isEmpty() and got.count() == 3000
+    assert "_lsalt" in got._jdf.queryExecution().analyzed().toString()

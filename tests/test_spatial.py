@@ -188,3 +188,13 @@ def test_cell_index_edge_bound_and_large_index_path(spark):
     small = S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.5)
     large = S.point_in_polygon_join(pts, "px", "py", areas, ["name"], cell_size=0.5, max_broadcast_edges=1)
     assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large.collect()), key=repr)
+
+
+def test_a_tiny_overlap_counts_and_a_touch_does_not(spark):
+    large = layer(spark, "big", [("land", [[box(-90, 40, -86, 44)]])])
+    small = layer(spark, "place", [
+        ("inside", [[box(-88, 42, -87.99995, 42.00005)]]), ("touching", [[box(-86, 41, -85.9, 41.1)]]),
+        ("corner", [[box(-86, 44, -85, 45)]])])
+    rows = S.overlap_fractions(large, ["big"], small, ["place"]).collect()
+    assert [r.place for r in rows] == ["inside"]
+    assert rows[0].overlap_area == pytest.approx(2.5e-9, rel=1e-4)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+from siteatlas.jobs.run import site_selection_run
+from siteatlas.jobs.sites import sites_by_source
 from siteatlas.operators.geocode import best_answers, distinct_addresses
 from siteatlas.plans.address_store import committed_parts, refresh_store
 from siteatlas.sources.stages import StageStore
@@ -43,3 +46,39 @@ def test_address_store_adds_only_new_addresses(spark, tmp_path):
     rows = sorted((r.street, r.geo_method or "") for r in s3.collect())
     assert rows == [("1 MAIN ST", "census"), ("2 OAK", "osm"), ("9 NONE", "")]
     assert s2.count() == 3 and len(committed_parts(spark, folder)) == 2
+
+
+def test_changed_inputs_are_computed_again_and_exports_reused(spark, tmp_path):
+    calls = []
+
+    def write(path):
+        calls.append(path)
+        spark.range(1).write.mode("overwrite").parquet(os.path.join(path, "csv"))
+
+    for state in ("a", "a", "b", "a"):
+        StageStore(spark, str(tmp_path), state).export("sites", write)
+    assert len(calls) == 3
+
+
+def test_an_address_that_missed_is_found_after_a_provider_answers(spark, tmp_path):
+    asked = distinct_addresses(
+        spark.createDataFrame([("1 Main St", "Chicago", "IL", "60615")], "a string, c string, s string, z string"), "a", "c", "s", "z")
+    none = best_answers(spark.createDataFrame([], ANSWERS))
+    later = best_answers(spark.createDataFrame([("osm", "1 MAIN ST", "CHICAGO", "IL", "60615", 41.0, -87.0)], ANSWERS))
+    folder = str(tmp_path / "store")
+    assert [r.lat for r in refresh_store(spark, folder, asked, none).collect()] == [None]
+    assert [r.lat for r in refresh_store(spark, folder, asked, later).collect()] == [41.0]
+
+
+def test_run_follows_replaced_inputs(spark, data_root, tmp_path):
+    data = tmp_path / "data"
+    shutil.copytree(os.path.join(data_root, "odd"), data)
+    os.chmod(data, 0o755)
+    first = {r.source: r.n for r in site_selection_run(spark, str(data), str(tmp_path / "out")).collect()}
+    path = str(data / "field_survey.parquet")
+    fewer = spark.read.parquet(path).limit(5).toPandas()
+    os.chmod(path, 0o644)
+    fewer.to_parquet(path)
+    again = {r.source: r.n for r in site_selection_run(spark, str(data), str(tmp_path / "out")).collect()}
+    assert again == {r.source: r.n for r in sites_by_source(spark, str(data)).collect()}
+    assert first != again

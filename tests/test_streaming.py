@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from siteatlas.jobs import common, sites
+from siteatlas.jobs import common, feed, sites
 from siteatlas.operators.geocode import best_answers
 from siteatlas.streaming import license_feed as LF
 
@@ -57,3 +57,15 @@ def test_counting_stream_keeps_counts_across_restarts(spark, data_root, tmp_path
     assert got == want
     stored = spark.read.parquet(os.path.join(out, "table"))
     assert stored.select("batch_id").distinct().count() >= 2  # earlier batches stay readable
+
+
+def test_a_folder_of_part_files_gives_the_rows_of_a_single_file(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    shutil.copytree(d, tmp_path / "data", ignore=lambda _, names: [n for n in names if n.startswith("business_licenses")])
+    os.chmod(tmp_path / "data", 0o755)
+    licenses = spark.read.parquet(os.path.join(d, "business_licenses.parquet"))
+    licenses.repartition(3).write.parquet(str(tmp_path / "data" / "business_licenses.parquet"))
+    for job in (feed.license_feed_area_tagging, feed.license_feed_counts_by_area):
+        one = job(spark, d, str(tmp_path / job.__name__ / "one"))
+        parts = job(spark, str(tmp_path / "data"), str(tmp_path / job.__name__ / "parts"))
+        assert one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty() and not one.isEmpty()
