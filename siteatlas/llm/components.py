@@ -7,28 +7,37 @@ from pyspark.sql import DataFrame, functions as F
 from siteatlas.session import stored_once
 
 
+def _to_roots(hooks: DataFrame) -> DataFrame:
+    """Let every ``node`` of ``hooks`` point to the end of its chain; each pass doubles the step."""
+    while True:
+        onward = hooks.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        if hooks.join(onward, "component", "left_semi").isEmpty():
+            return hooks
+        hooks = stored_once(hooks.join(onward, "component", "left").select(
+            "node", F.coalesce("next", "component").alias("component")), "hooks")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (``a``, ``b``: long) can reach.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours, then its smaller ones, to the smallest node it sees. The number
-    of rows never grows and the number of rounds follows the logarithm of the
-    longest path. Returns ``node`` and ``component`` for nodes with a link.
+    Every node with a smaller neighbour joins the smallest one; chains are
+    followed to their end, and links between the merged nodes go on to the next
+    pass. Each node joins another once, so the tables only shrink. Returns
+    ``node`` and ``component`` for nodes with a link to another node.
     """
-    downward = lambda df: df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    edges, before = stored_once(downward(links).distinct(), "links"), None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = downward(both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                         .union(nearest.where("m < a")))
-        nearest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = downward(large.join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(nearest))
-        edges = stored_once(small.distinct(), "links")
-        after = mark(edges)
-        if after == before:
-            break
-        before = after
-    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return stars.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    links, found = links.where("a != b"), None
+    while not links.isEmpty():
+        hooks = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("component"))
+        hooks = _to_roots(stored_once(hooks, "hooks"))
+        for end in ("a", "b"):
+            root = hooks.select(F.col("node").alias(end), F.col("component").alias("root"))
+            links = links.join(root, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        links = stored_once(links.where("a != b"), "links")
+        if found:
+            root = hooks.select(F.col("node").alias("component"), F.col("component").alias("root"))
+            hooks = found.join(root, "component", "left").select(
+                "node", F.coalesce("root", "component").alias("component")).union(hooks)
+        found = hooks
+    if found is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return found.union(found.select(F.col("component").alias("node"), "component").distinct())

@@ -71,10 +71,17 @@ def _describe(size: int):
     return columns
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are at least ``percent`` alike."""
-    side = lambda s: texts.select(*[F.col(c).alias(s + c) for c in ("node", "_n", "_registers", PACKED)])
-    joined = pairs.join(side("a"), pairs.a == F.col("anode")).join(side("b"), pairs.b == F.col("bnode"))
+def confirm(pairs: DataFrame, stored: DataFrame, size: int, percent: int, max_broadcast: int = 1_000_000) -> DataFrame:
+    """Links (``a``, ``b``) between the groups of the pairs whose full shingle sets are at least ``percent`` alike.
+
+    Texts meet under the key of their pair, so a document in many pairs loads no
+    single task. The list of pairs is broadcast up to a checked length.
+    """
+    if pairs.count() <= max_broadcast:
+        pairs = F.broadcast(pairs)
+    columns = ("_n", "_registers", PACKED)
+    a, b = (stored.select(F.col(ROW).alias(s), *[F.col(c).alias(s + c) for c in columns]).join(pairs, s) for s in "ab")
+    joined = a.join(b.drop("a_group", "b_group"), ["a", "b"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: dict[str, tuple[int, np.ndarray]] = {}
@@ -95,52 +102,60 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
                         continue
                     common = len(np.intersect1d(set_of("a", row), set_of("b", row), assume_unique=True))
                     if 100 * common >= percent * (n + m - common):
-                        found.append((row["a"], row["b"]))
+                        found.append((row["a_group"], row["b_group"]))
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return joined.select("a", "b", *[s + c for s in "ab" for c in ("_n", "_registers", PACKED)]).mapInArrow(check, "a long, b long")
+    return joined.mapInArrow(check, "a long, b long")
 
 
 def _entries(sets: DataFrame, bands: int = REGISTERS // BAND) -> DataFrame:
     """One row for each node and band; ``bucket`` names the band and its registers."""
     bucket = lambda i: F.xxhash64(i, F.col("_registers").substr(i * 2 * BAND + 1, F.lit(2 * BAND)))
     slots = F.sequence(F.lit(0), F.lit(bands - 1))
-    return sets.withColumn("bucket", F.explode(F.transform(slots, bucket))).drop("_registers", "_set", "_n")
+    return sets.withColumn("bucket", F.explode(F.transform(slots, bucket))).drop("_registers")
 
 
-def _with_company(sets: DataFrame) -> DataFrame:
-    """Add how many nodes a node meets over all bands.
+def _with_rank(sets: DataFrame, bands: int = 16) -> DataFrame:
+    """Add ``rank``, lowest for the node that meets most others over some bands; no two nodes tie.
 
     Copies with changes of their own share most with the text they come from,
-    so the node with the most company is the one that links a group.
+    so the node with the most company is the one that links a group. One number
+    holds both the company, in steps of a thousandth, and a hash that breaks ties.
     """
-    entries = _entries(sets.select("node", "_registers"))
+    entries = _entries(sets.select("node", "_registers"), bands)
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     company = entries.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
-    return sets.join(company, "node")
+    steps = F.round(F.log("company") * 1000).cast("long")
+    rank = F.shiftrightunsigned(F.xxhash64("node"), 16) - F.shiftleft(steps, 48)
+    return sets.join(company.select("node", rank.alias("rank")), "node")
 
 
 def _candidates(sets: DataFrame, turn: int, first_bands: int = 3, members: int = 4) -> DataFrame:
-    """Pairs (``a`` > ``b``) of nodes of different groups that share a band of registers."""
+    """Pairs (``a`` > ``b``) of nodes of different groups that share a band of registers, with their groups.
+
+    The first turn compares all nodes of a bucket with its lowest-ranked one.
+    Later turns take up to ``members`` nodes of each group in a bucket and compare
+    them with as many nodes of the whole bucket, so small buckets are tested in full.
+    """
     entries = _entries(sets, REGISTERS // BAND if turn else first_bands)
-    order = F.xxhash64("node", "bucket", F.lit(turn)) if turn > 1 else F.struct(-F.col("company"), "node")
+    if turn > 1:
+        entries = entries.withColumn("rank", F.xxhash64("node", "bucket", F.lit(turn)))
+    parts = members if turn else 1
+    entries = entries.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(parts)))
     if turn:
-        part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(members))
-        entries = entries.groupBy("bucket", "group", part.alias("part")).agg(F.min_by(F.struct("node", "company"), order).alias("pick"))
-        entries = entries.select("bucket", "group", "pick.*")
-    first = entries.groupBy("bucket").agg(
-        F.min_by("node", order).alias("first"), F.min_by("group", order).alias("first_group"),
-        F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return entries.join(first, "bucket").where(F.col("group") != F.col("first_group")).select(
-        F.greatest("node", "first").alias("a"), F.least("node", "first").alias("b")).distinct()
-
-
-def _texts_of(pairs: DataFrame, stored: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
-    """The stored texts of all nodes in ``pairs``; their list is broadcast up to a checked length."""
-    wanted = stored_once(pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct(), "wanted")
-    if wanted.count() <= max_broadcast:
-        wanted = F.broadcast(wanted)
-    return stored.join(wanted, ROW, "left_semi").select(F.col(ROW).alias("node"), "_n", "_registers", PACKED)
+        entries = entries.groupBy("bucket", "group", "part").agg(
+            F.min_by("node", "rank").alias("node"), F.min("rank").alias("rank"))
+    lowest = lambda column, part: F.min_by(column, F.when(F.col("part") == part, F.col("rank")))
+    centers = entries.groupBy("bucket").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.array(*[F.struct(lowest("node", p).alias("node"), lowest("group", p).alias("group")) for p in range(parts)]).alias("centers"),
+    ).where("low < high")
+    own = F.struct("node", "group")
+    met = entries.join(centers, "bucket").select(own.alias("own"), F.explode("centers").alias("center"))
+    pairs = met.where("own.group != center.group").select(
+        F.greatest("own", "center").alias("a"), F.least("own", "center").alias("b"))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                        F.col("a.group").alias("a_group"), F.col("b.group").alias("b_group")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -155,31 +170,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     The first round looks at a few bands only and joins up large groups. Later
     rounds look at all bands, where a group sends a few members to each bucket
-    instead of all; one member of the bucket meets those of every other group.
-    Rounds end when one confirms no new link or has no untested pair.
+    instead of all. Rounds end when one confirms no new link.
     """
     docs = docs.drop("n_shingles", "component_id", "kept")
     stored = store_texts(docs, text_col, "sketches", "_set binary, _n long, _registers binary", _describe(size))
     # One node for each distinct set: exact copies take no part in the search.
     sets = stored_once(stored.where("_n > 0").groupBy("_set", "_n", "_registers").agg(F.min(ROW).alias("node")), "sets")
-    sets = stored_once(_with_company(sets), "sets")
+    sets = stored_once(_with_rank(sets.drop("_n")), "sets")
     groups = sets.select("node", F.col("node").alias("group"))
-    tested = links = None
+    tested = None
     for turn in itertools.count():
-        pairs = _candidates(sets.join(groups, "node") if turn else sets.withColumn("group", F.col("node")), turn)
+        grouped = sets.drop("_set").join(groups, "node") if turn else sets.drop("_set").withColumn("group", F.col("node"))
+        pairs = _candidates(grouped, turn)
         if turn:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored_once(pairs, "pairs")
-        found = stored_once(confirm(pairs, _texts_of(pairs, stored), size, percent), "confirmed")
-        if found.isEmpty():
-            if turn:
-                break
-        else:
-            links = links.union(found) if links else found
-            joined = connected_components(links)
-            groups = stored_once(sets.select("node").join(joined, "node", "left").select(
-                "node", F.coalesce("component", "node").alias("group")), "groups")
-        tested = tested.union(pairs) if tested else pairs
+        links = stored_once(confirm(pairs, stored, size, percent), "links")
+        if not links.isEmpty():
+            joined = connected_components(links).withColumnRenamed("node", "group")
+            groups = stored_once(groups.join(joined, "group", "left").select(
+                "node", F.coalesce("component", "group").alias("group")), "groups")
+        elif turn:
+            break
+        tested = tested.union(pairs.select("a", "b")) if tested else pairs.select("a", "b")
 
     members = sets.join(groups, "node").select("_set", F.col("group").alias("_group"))
     placed = stored.select(F.col(id_col).alias("id"), ROW, "_set", "_n").join(members, "_set", "left").select(
