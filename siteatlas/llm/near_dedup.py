@@ -71,41 +71,49 @@ def _describe(size: int):
     return columns
 
 
-def confirm(pairs: DataFrame, stored: DataFrame, size: int, percent: int, max_broadcast: int = 1_000_000) -> DataFrame:
-    """Links (``a``, ``b``) between the groups of the pairs whose full shingle sets are at least ``percent`` alike.
+def _both_sides(pairs: DataFrame, stored: DataFrame, *columns: str, max_broadcast: int = 1_000_000) -> DataFrame:
+    """Add ``columns`` of both documents to each pair, with ``a`` and ``b`` before their names.
 
-    Texts meet under the key of their pair, so a document in many pairs loads no
-    single task. The list of pairs is broadcast up to a checked length.
+    Both sides meet under the key of their pair, so a document in many pairs loads
+    no single task. The list of pairs is broadcast up to a checked length.
     """
     if pairs.count() <= max_broadcast:
         pairs = F.broadcast(pairs)
-    columns = ("_n", "_registers", PACKED)
     a, b = (stored.select(F.col(ROW).alias(s), *[F.col(c).alias(s + c) for c in columns]).join(pairs, s) for s in "ab")
-    joined = a.join(b.drop("a_group", "b_group"), ["a", "b"])
+    return a.join(b.drop("a_group", "b_group"), ["a", "b"])
+
+
+def likely(pairs: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
+    """The pairs that sizes and sketches leave a chance, before any text is moved."""
+    names = pairs.columns
+
+    def close(row: dict) -> bool:
+        n, m = row["a_n"], row["b_n"]
+        registers = [np.frombuffer(row[s + "_registers"], np.uint16) for s in "ab"]
+        # Five standard errors below the bar.
+        return 100 * min(n, m) >= percent * max(n, m) and estimate_jaccard(*registers, n, m) >= percent / 100 - 0.2
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: dict[str, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            yield batch.filter(pa.array([close(row) for row in batch.to_pylist()], pa.bool_())).select(names)
+
+    return _both_sides(pairs, stored, "_n", "_registers").mapInArrow(check, pairs.schema)
 
-        def set_of(side: str, row: dict) -> np.ndarray:  # rows come sorted, so one side often repeats
-            if last.get(side, (None,))[0] != row[side]:
-                last[side] = row[side], next(shingle_sets(unpack([row[side + PACKED]]), size))
-            return last[side][1]
 
+def confirm(pairs: DataFrame, stored: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the groups of the pairs whose full shingle sets are at least ``percent`` alike."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for at in range(0, len(batch), 256):
                 for row in batch.slice(at, 256).to_pylist():
-                    n, m = row["a_n"], row["b_n"]
-                    registers = [np.frombuffer(row[s + "_registers"], np.uint16) for s in "ab"]
-                    # Five standard errors below the bar.
-                    if 100 * min(n, m) < percent * max(n, m) or estimate_jaccard(*registers, n, m) < percent / 100 - 0.2:
-                        continue
-                    common = len(np.intersect1d(set_of("a", row), set_of("b", row), assume_unique=True))
-                    if 100 * common >= percent * (n + m - common):
+                    a, b = (next(shingle_sets(unpack([row[s + PACKED]]), size)) for s in "ab")
+                    common = len(np.intersect1d(a, b, assume_unique=True))
+                    if 100 * common >= percent * (len(a) + len(b) - common):
                         found.append((row["a_group"], row["b_group"]))
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return joined.mapInArrow(check, "a long, b long")
+    return _both_sides(pairs, stored, PACKED).mapInArrow(check, "a long, b long")
 
 
 def _entries(sets: DataFrame, bands: int = REGISTERS // BAND) -> DataFrame:
@@ -185,7 +193,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if turn:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored_once(pairs, "pairs")
-        links = stored_once(confirm(pairs, stored, size, percent), "links")
+        hopeful = stored_once(likely(pairs, stored, percent), "likely")
+        links = stored_once(confirm(hopeful, stored, size, percent), "links")
         if not links.isEmpty():
             joined = connected_components(links).withColumnRenamed("node", "group")
             groups = stored_once(groups.join(joined, "group", "left").select(
