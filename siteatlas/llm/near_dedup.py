@@ -2,15 +2,16 @@
 
 A document is the set of its five-word shingles. Its sketch has one register
 per hash function, holding the leading-zero count and the first mantissa bits
-of the smallest hash. Bands of equal registers propose pairs: every member of a
-band's bucket is compared with a few chosen members, never with all others. A
-Jaccard estimate corrected for chance collisions of the compressed registers
-drops hopeless pairs, and the rest are confirmed on the full sets.
+of the smallest hash. Documents with an equal band of registers share a bucket. Most
+groups are joined up by comparing the members of a bucket with a few chosen
+ones; then every pair of a bucket that is still in different groups is compared,
+block by block. A Jaccard estimate corrected for chance collisions of the
+compressed registers drops hopeless pairs, and the rest are confirmed on the
+full sets.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,19 +41,26 @@ def sketch(shingle_set: np.ndarray) -> np.ndarray:
     return (zeros << np.uint16(MANTISSA)) | mantissa
 
 
-def estimate_jaccard(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> float:
-    """Similarity of two sets from their registers.
+def estimate_jaccard(a: np.ndarray, b: np.ndarray, size_a: np.ndarray | int, size_b: int) -> np.ndarray:
+    """Similarity of two sets from their registers; ``a`` may hold a row for each of many sets.
 
     Compressed registers of different minima agree by chance about
     0.72 / 2^MANTISSA * n*m / (n+m)^2 of the time; that share is taken out.
     """
     chance = 0.7213 / (1 << MANTISSA) * size_a * size_b / (size_a + size_b) ** 2
-    return (float(np.mean(a == b)) - chance) / (1 - chance)
+    return (np.mean(a == b, axis=-1) - chance) / (1 - chance)
+
+
+def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray | int, size_b: int, percent: int) -> np.ndarray:
+    """Whether sizes and registers leave two sets a chance to be ``percent`` alike."""
+    sizes = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+    # Five standard errors below the bar.
+    return sizes & (estimate_jaccard(a, b, size_a, size_b) >= percent / 100 - 0.2)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text."""
-    for block in blocks(texts):
+    for block in blocks(texts, 1 << 18):  # small blocks keep the arrays of a task small
         w = words(block)
         for a, b in zip(w.offsets, w.offsets[1:]):
             yield shingles(w.hashes[a:b], size)
@@ -71,14 +79,18 @@ def _describe(size: int):
     return columns
 
 
-def _both_sides(pairs: DataFrame, stored: DataFrame, *columns: str, max_broadcast: int = 1_000_000) -> DataFrame:
+def _small(rows: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
+    """A stored table, marked for broadcast up to a checked length."""
+    return F.broadcast(rows) if rows.count() <= max_broadcast else rows
+
+
+def _both_sides(pairs: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of both documents to each pair, with ``a`` and ``b`` before their names.
 
     Both sides meet under the key of their pair, so a document in many pairs loads
-    no single task. The list of pairs is broadcast up to a checked length.
+    no single task.
     """
-    if pairs.count() <= max_broadcast:
-        pairs = F.broadcast(pairs)
+    pairs = _small(pairs)
     a, b = (stored.select(F.col(ROW).alias(s), *[F.col(c).alias(s + c) for c in columns]).join(pairs, s) for s in "ab")
     return a.join(b.drop("a_group", "b_group"), ["a", "b"])
 
@@ -88,10 +100,8 @@ def likely(pairs: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
     names = pairs.columns
 
     def close(row: dict) -> bool:
-        n, m = row["a_n"], row["b_n"]
         registers = [np.frombuffer(row[s + "_registers"], np.uint16) for s in "ab"]
-        # Five standard errors below the bar.
-        return 100 * min(n, m) >= percent * max(n, m) and estimate_jaccard(*registers, n, m) >= percent / 100 - 0.2
+        return bool(plausible(*registers, row["a_n"], row["b_n"], percent))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,10 +127,10 @@ def confirm(pairs: DataFrame, stored: DataFrame, size: int, percent: int) -> Dat
 
 
 def _entries(sets: DataFrame, bands: int = REGISTERS // BAND) -> DataFrame:
-    """One row for each node and band; ``bucket`` names the band and its registers."""
+    """One row for each node and ``band``; ``bucket`` names the band and its registers."""
     bucket = lambda i: F.xxhash64(i, F.col("_registers").substr(i * 2 * BAND + 1, F.lit(2 * BAND)))
     slots = F.sequence(F.lit(0), F.lit(bands - 1))
-    return sets.withColumn("bucket", F.explode(F.transform(slots, bucket))).drop("_registers")
+    return sets.select("*", F.posexplode(F.transform(slots, bucket)).alias("band", "bucket")).drop("_registers")
 
 
 def _with_rank(sets: DataFrame, bands: int = 16) -> DataFrame:
@@ -142,12 +152,10 @@ def _candidates(sets: DataFrame, turn: int, first_bands: int = 3, members: int =
     """Pairs (``a`` > ``b``) of nodes of different groups that share a band of registers, with their groups.
 
     The first turn compares all nodes of a bucket with its lowest-ranked one.
-    Later turns take up to ``members`` nodes of each group in a bucket and compare
-    them with as many nodes of the whole bucket, so small buckets are tested in full.
+    The second takes up to ``members`` nodes of each group in a bucket and compares
+    them with as many nodes of the whole bucket.
     """
     entries = _entries(sets, REGISTERS // BAND if turn else first_bands)
-    if turn > 1:
-        entries = entries.withColumn("rank", F.xxhash64("node", "bucket", F.lit(turn)))
     parts = members if turn else 1
     entries = entries.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(parts)))
     if turn:
@@ -166,6 +174,75 @@ def _candidates(sets: DataFrame, turn: int, first_bands: int = 3, members: int =
                         F.col("a.group").alias("a_group"), F.col("b.group").alias("b_group")).distinct()
 
 
+def _in_blocks(sets: DataFrame, most_nodes: int, most_shingles: int = 2_000_000) -> DataFrame:
+    """The nodes of every bucket that holds several groups, dealt into blocks that cover all its pairs.
+
+    A bucket is cut into parts by its length and its shingles. Each two parts, and
+    each part with itself, are a block (``low``, ``high``), so no task gets a whole
+    crowded bucket. Registers join last: most buckets hold one group and are gone by then.
+    """
+    entries = _entries(sets)
+    parts = F.ceil(F.greatest(F.count("*") / most_nodes, F.sum("_n") / most_shingles)).cast("int")
+    mixed = entries.groupBy("bucket").agg(
+        F.min("group").alias("first"), F.max("group").alias("last"), parts.alias("parts"),
+    ).where("first < last").select("bucket", "parts")
+    dealt = entries.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = stored_once(dealt.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                                     "band", "part", "node", "group", "_n"), "blocks")
+    return sets.select("node", "_registers").join(_small(dealt), "node")
+
+
+def _open_pairs(block: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a block, each with the later rows of other groups that it may be alike with.
+
+    A pair that shares several bands is open in the first of them only, and a
+    pair within one part only in the block of that part.
+    """
+    group, n, part = (block[c].to_numpy() for c in ("group", "_n", "part"))
+    registers = np.frombuffer(b"".join(block["_registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    earlier = registers[:, :BAND * block["band"][0].as_py()].reshape(len(block), -1, BAND)
+    across = block["low"][0] != block["high"][0]
+    for i in range(len(block) - 1):
+        others = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & ((part[i + 1:] != part[i]) | (not across)))
+        others = others[plausible(registers[others], registers[i], n[others], n[i], percent)]
+        others = others[~(earlier[others] == earlier[i]).all(axis=2).any(axis=1)]
+        if len(others):
+            yield i, others
+
+
+def remaining_links(sets: DataFrame, stored: DataFrame, size: int, percent: int, most_nodes: int = 1024) -> DataFrame:
+    """Links (``a``, ``b``) between groups from all pairs of nodes that share a bucket.
+
+    Pairs are made and compared inside the tasks. Texts move only for nodes that
+    have a plausible partner in their block.
+    """
+    def with_partner(block: pa.Table) -> pa.Table:
+        chosen = np.zeros(len(block), bool)
+        for i, others in _open_pairs(block, percent):
+            chosen[i] = chosen[others] = True
+        return block.filter(pa.array(chosen))
+
+    def compare(block: pa.Table) -> pa.Table:
+        own = list(shingle_sets(unpack(block[PACKED].to_pylist()), size))
+        places = np.unique(np.concatenate(own), return_inverse=True)[1]
+        own = np.split(places, np.cumsum([len(s) for s in own])[:-1])
+        group, n, held, found = block["group"].to_numpy(), block["_n"].to_numpy(), np.zeros(len(places), bool), set()
+        for i, others in _open_pairs(block, percent):
+            held[own[i]] = True
+            common = np.array([np.count_nonzero(held[own[j]]) for j in others])
+            held[own[i]] = False
+            alike = others[100 * common >= percent * (n[i] + n[others] - common)]
+            found.update((int(group[i]), int(g)) for g in group[alike])
+        return pa.table({s: pa.array([p[k] for p in found], pa.int64()) for k, s in enumerate("ab")})
+
+    key = ["bucket", "low", "high"]
+    blocks = _in_blocks(sets, most_nodes)
+    hopeful = stored_once(blocks.groupBy(key).applyInArrow(with_partner, blocks.schema), "hopeful")
+    texts = stored.select(F.col(ROW).alias("node"), PACKED)
+    return texts.join(_small(hopeful), "node").groupBy(key).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 75) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to.
@@ -176,32 +253,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in that order; among repeated ids one row is kept. All rows stay; input
     columns of the added names are replaced.
 
-    The first round looks at a few bands only and joins up large groups. Later
-    rounds look at all bands, where a group sends a few members to each bucket
-    instead of all. Rounds end when one confirms no new link.
+    The first round looks at a few bands only and joins up large groups. The
+    second looks at all bands, where a group sends a few members to each bucket
+    instead of all. What is left apart is then compared in full.
     """
     docs = docs.drop("n_shingles", "component_id", "kept")
     stored = store_texts(docs, text_col, "sketches", "_set binary, _n long, _registers binary", _describe(size))
     # One node for each distinct set: exact copies take no part in the search.
     sets = stored_once(stored.where("_n > 0").groupBy("_set", "_n", "_registers").agg(F.min(ROW).alias("node")), "sets")
-    sets = stored_once(_with_rank(sets.drop("_n")), "sets")
+    sets = stored_once(_with_rank(sets), "sets")
     groups = sets.select("node", F.col("node").alias("group"))
-    tested = None
-    for turn in itertools.count():
-        grouped = sets.drop("_set").join(groups, "node") if turn else sets.drop("_set").withColumn("group", F.col("node"))
-        pairs = _candidates(grouped, turn)
-        if turn:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored_once(pairs, "pairs")
-        hopeful = stored_once(likely(pairs, stored, percent), "likely")
-        links = stored_once(confirm(hopeful, stored, size, percent), "links")
-        if not links.isEmpty():
-            joined = connected_components(links).withColumnRenamed("node", "group")
-            groups = stored_once(groups.join(joined, "group", "left").select(
-                "node", F.coalesce("component", "group").alias("group")), "groups")
-        elif turn:
-            break
-        tested = tested.union(pairs.select("a", "b")) if tested else pairs.select("a", "b")
+    for turn in range(3):
+        grouped = sets.drop("_set").join(groups, "node")
+        if turn < 2:
+            pairs = stored_once(_candidates(grouped, turn), "pairs")
+            links = confirm(stored_once(likely(pairs, stored, percent), "likely"), stored, size, percent)
+        else:
+            links = remaining_links(grouped, stored, size, percent)
+        joined = connected_components(stored_once(links, "links")).withColumnRenamed("node", "group")
+        groups = stored_once(groups.join(joined, "group", "left").select(
+            "node", F.coalesce("component", "group").alias("group")), "groups")
 
     members = sets.join(groups, "node").select("_set", F.col("group").alias("_group"))
     placed = stored.select(F.col(id_col).alias("id"), ROW, "_set", "_n").join(members, "_set", "left").select(

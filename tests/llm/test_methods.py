@@ -38,17 +38,24 @@ def corpus() -> list[str]:
     return [" ".join(t) for t in texts]
 
 
-def test_near_duplicate_groups_match_brute_force(spark, corpus):
+def brute_force_groups(texts: list[str]) -> tuple[list[set], list[int]]:
+    """The shingles of every text and the first text of its group of near-duplicates."""
     sets = []
-    for text in corpus:
+    for text in texts:
         w = text.split()
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))})
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+            common = len(a & sets[j])
+            if 100 * common >= 75 * (len(a) + len(sets[j]) - common) and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
+    return sets, group
+
+
+def test_near_duplicate_groups_match_brute_force(spark, corpus):
+    sets, group = brute_force_groups(corpus)
     docs = spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string")
     found = {r.doc_id: r for r in near_dedup.near_duplicates(docs).collect()}
     assert [found[i].component_id for i in range(len(corpus))] == group
@@ -56,6 +63,15 @@ def test_near_duplicate_groups_match_brute_force(spark, corpus):
     assert [i for i in range(len(corpus)) if found[i].kept] == sorted(set(group))
 
 
+def test_edited_copies_are_grouped_without_their_original(spark):
+    rng = random.Random(8)
+    original = prose(rng, 200)
+    texts = [" ".join(edited(rng, original, rng.randint(4, 6))) for _ in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_force_groups(texts)[1]
+
+
 @pytest.mark.parametrize("large_group", [1000, 0])
 def test_repeated_bytes_match_brute_force(spark, corpus, large_group):
     texts = corpus + ["ab" * 300, "é" * 150]
