@@ -4,7 +4,7 @@ A multinomial logistic regression over sparse word n-grams names the licence
 family of each paragraph or ``unknown``. Its confidence bar is calibrated on
 notice-like paragraphs it has not seen, and every finding is confirmed against
 the family's notice templates. Scanning is a projection of built-in functions
-and Spark ML transformers over the exploded paragraphs, without a shuffle.
+and Spark ML transformers over the exploded paragraphs; only findings are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import AtomicType
 
 from siteatlas.llm.columns import let
 from siteatlas.llm.license_notices import OTHER, TEMPLATES
@@ -73,21 +74,57 @@ def _template_similarity(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
     return rows.groupBy("family").agg(F.collect_list(ngrams(F.col("template"))).alias("_templates"))
 
 
+def _paragraphs(text: Column) -> Column:
+    """Every line with a letter or digit, and each run of several such lines as one paragraph.
+
+    ``first`` is the line that the run begins with, ``no`` the line itself.
+    """
+    def runs(lines: Column) -> Column:
+        spoken = lambda i: F.coalesce(F.get(lines, i).rlike(r"[\p{L}0-9]"), F.lit(False))
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        starts = F.filter(places, lambda i: spoken(i) & ~spoken(i - 1))
+        ends = F.filter(places, lambda i: spoken(i) & ~spoken(i + 1))
+        return F.flatten(F.transform(F.arrays_zip(starts.alias("first"), ends.alias("last")), lambda run: let(
+            F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1), lambda own: parts(run["first"], own))))
+
+    def parts(first: Column, own: Column) -> Column:
+        part = lambda no, wrapped, text: F.struct(
+            first.alias("first"), no.alias("no"), F.lit(wrapped).alias("wrapped"), text.alias("text"))
+        whole = F.array(part(first, True, F.array_join(own, "\n")))
+        return F.concat(F.transform(own, lambda line, i: part(first + i, False, line)),
+                        F.slice(whole, F.lit(1), F.least(F.size(own) - 1, F.lit(1))))
+
+    return let(F.split(text, "\n"), runs)
+
+
+def _version(text: Column, wrapped: Column) -> Column:
+    """The version a notice names; in several lines a year or a clause number may come first."""
+    number = r"([0-9]+(?:\.[0-9]+)*)"
+    find = lambda pattern: F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    named = F.coalesce(find(r"(?i)\bv(?:ersion|\.)?\s*" + number), find(r"(?<![0-9.])([0-9]{1,2}(?:\.[0-9]+)*)(?![0-9])"))
+    return F.when(wrapped, named).otherwise(find(number))
+
+
 def scan(docs: DataFrame, model: LicenseModel, text_col: str = "text", min_similarity: float = 0.6) -> DataFrame:
     """One row for every licence notice found, with the document's other columns.
 
     Adds ``paragraph_no`` (from 0), ``paragraph``, ``family``, ``version`` (NULL
     if none is named), ``confidence`` and ``similarity`` (share of a template's
     n-grams that the paragraph holds, for the closest template). Paragraphs are
-    the lines of the text. Missing or empty texts have none; repeated rows
-    are reported for each row; input columns of the added names are replaced.
+    the lines of the text, and for notices wrapped over several lines the lines
+    between two blank ones together, numbered by the first and reported unless
+    one of them is a notice of the same family by itself. Missing or empty texts
+    have none; repeated rows are reported for each row; input columns of the added
+    names are replaced.
     """
     added = ("paragraph_no", "paragraph", "family", "version", "confidence", "similarity")
     kept = [c for c in docs.columns if c not in added]
-    lines = docs.select(
-        *[F.col(f"`{c}`") for c in kept if c != text_col],
-        F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph_no", "paragraph"),
-    )
+    others = [F.col(f"`{c}`") for c in kept if c != text_col]
+    # Equal rows have equal findings, so their values can stand for the row.
+    values = [F.col(f"`{f.name}`") for f in docs.schema if f.name in kept and isinstance(f.dataType, AtomicType)]
+    lines = docs.select(*others, F.xxhash64(*values).alias("_doc"), F.explode(_paragraphs(F.col(text_col))).alias("_part")).select(
+        *others, "_doc", F.col("_part.first").alias("_first"), F.col("_part.wrapped").alias("_wrapped"),
+        F.col("_part.no").alias("paragraph_no"), F.col("_part.text").alias("paragraph"))
     scored = _scored(lines.withColumn("_grams", ngrams(F.col("paragraph"))), model.pipeline)
     names = F.array(*[F.lit(f) for f in model.families])
     found = (
@@ -96,12 +133,15 @@ def scan(docs: DataFrame, model: LicenseModel, text_col: str = "text", min_simil
         .where((F.col("family") != UNKNOWN) & (F.col("confidence") >= model.threshold))
     )
     held = lambda t: F.size(F.array_intersect(t, F.col("_grams"))) / F.size(t)
+    same = Window.partitionBy("_doc", "_first", "family")
     return (
         found.join(F.broadcast(_template_similarity(docs.sparkSession)), "family")
         .withColumn("similarity", F.array_max(F.transform("_templates", held)))
         .where(F.col("similarity") >= min_similarity)
-        .withColumn("version", F.nullif(F.regexp_extract("paragraph", r"([0-9]+(\.[0-9]+)*)", 1), F.lit("")))
-        .select(*[F.col(f"`{c}`") for c in kept if c != text_col], *added)
+        .withColumn("_by_line", F.max(~F.col("_wrapped")).over(same))
+        .where(~F.col("_wrapped") | ~F.col("_by_line"))
+        .withColumn("version", _version(F.col("paragraph"), F.col("_wrapped")))
+        .select(*others, *added)
     )
 
 

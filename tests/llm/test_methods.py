@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from siteatlas.llm import (
-    decontamination, hidden_markov, language_model, line_quality, main_text, near_dedup, packing, repeats, toxicity, url_filter,
+    decontamination, hidden_markov, language_model, license_scan, line_quality, main_text, near_dedup, packing, repeats, toxicity,
+    url_filter,
 )
 
 
@@ -136,6 +137,31 @@ def test_line_counts(spark):
     assert "PILLS" not in row.clean_text and row.base_failed and not row.kept
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    gpl = """/*
+ * Copyright (C) 2019 Example
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    one_line = "The tool is small.\nReleased under the MIT License.\nIt has no settings."
+    docs = spark.createDataFrame(list(enumerate([gpl, mit, bsd, one_line])), "doc_id long, text string")
+    found = license_scan.scan(docs, license_scan.train(spark)).orderBy("doc_id", "paragraph_no").collect()
+    assert [(r.doc_id, r.paragraph_no, r.family, r.version) for r in found] == [
+        (0, 3, "gpl", "3"), (1, 0, "mit", None), (2, 0, "bsd", None), (3, 1, "mit", None)]
+
+
 def test_article_without_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies</div>
     <nav><ul><li><a href="/">Home</a></li></ul></nav><article><header><h1>Big &amp; small</h1></header>
