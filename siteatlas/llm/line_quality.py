@@ -1,7 +1,7 @@
 """Document quality by cleaning lines first.
 
-Each line is judged on its own: mostly symbols, shouting, one word over and
-over, navigation or site boilerplate. Failing lines are taken out, and a
+Each line is judged: mostly symbols, shouting, one word over and over, many
+words without a sentence end, a menu or site boilerplate. Failing lines are taken out, and a
 document that loses more than ``max_loss`` of its text is rejected. Everything
 is one projection of built-in functions: no shuffle and no Python.
 """
@@ -20,6 +20,9 @@ BOILERPLATE = (
     r"|all rights reserved|privacy policy|terms (of|and) (use|service|conditions)|lorem ipsum"
     r"|subscribe to our newsletter|skip to (main )?content|click here to|share on (facebook|twitter))"
 )
+# The end of a sentence, and a line of up to four words.
+SENTENCE_END = r"[.!?\u2026][\"'\u201d\u2019\u00bb)\]]*(\s|$)|[\u3002\uff01\uff1f]"
+SHORT = r"^\s*\S+(\s+\S+){0,3}\s*$"
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -45,6 +48,27 @@ def line_passes(line: Column, max_symbols: float = 0.1, max_upper: float = 0.5,
     return let(words(line), judged)
 
 
+def flowing_lines(lines: Column, min_words: int = 8) -> Column:
+    """For each line, whether it reads as part of a text by its sentence ends and its neighbours.
+
+    A line of up to four words without a sentence end fails in a run of three or
+    more such lines, as in menus. One of ``min_words`` or more without a sentence
+    end fails too, unless lower case shows that its sentence goes on from the
+    line before or into the next.
+    """
+    def judged(open_lines: Column) -> Column:
+        def flows(is_open: Column, i: Column) -> Column:
+            short = lambda d: F.coalesce(F.get(open_lines, i + d) & F.get(lines, i + d).rlike(SHORT), F.lit(False))
+            menu = short(0) & ((short(-2) & short(-1)) | (short(-1) & short(1)) | (short(1) & short(2)))
+            goes_on = lambda d: F.coalesce(F.get(lines, i + d).rlike(r"^\s*\p{Ll}"), F.lit(False))
+            endless = (F.size(words(F.get(lines, i))) >= min_words) & ~((i > 0) & goes_on(0)) & ~goes_on(1)
+            return ~is_open | ~(menu | endless)
+
+        return F.transform(open_lines, flows)
+
+    return let(F.transform(lines, lambda line: ~line.rlike(SENTENCE_END)), judged)
+
+
 def repeated_words(w: Column, size: int = 5) -> Column:
     """Words lying in a ``size``-word window that occurs twice or more.
 
@@ -82,11 +106,11 @@ def clean_lines(docs: DataFrame, text_col: str = "text", max_loss: float = 0.5)
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     spoken = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    good = let(spoken, lambda lines: F.struct(
+    good = let(spoken, lambda lines: let(flowing_lines(lines), lambda flows: F.struct(
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("dup"),
         F.length(F.array_join(lines, "\n")).alias("before"),
-        F.array_join(F.filter(lines, lambda line: line_passes(line)), "\n").alias("text"),
-    ))
+        F.array_join(F.filter(lines, lambda line, i: F.get(flows, i) & line_passes(line)), "\n").alias("text"),
+    )))
     counts = let(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n"),
         F.length(F.array_join(w, "")).cast("long").alias("chars"),

@@ -137,6 +137,16 @@ def test_line_counts(spark):
     assert "PILLS" not in row.clean_text and row.base_failed and not row.kept
 
 
+def test_menu_lines_are_no_text(spark):
+    menu = "Home\nAbout us\nProducts\nContact\nOpening hours\nPress\nJobs\nSite map\nHelp"
+    tags = "garden tools seeds plants pots soil lamps chairs tables\nRoses tulips lilies daisies ferns mosses herbs shrubs trees"
+    wrapped = "A heading\nThe boat left the harbour early in the morning and\nsailed along the coast until the wind\nturned at noon."
+    rows = spark.createDataFrame([(1, menu), (2, tags), (3, wrapped)], "doc_id long, text string")
+    found = {r.doc_id: r for r in line_quality.clean_lines(rows).collect()}
+    assert [found[i].kept for i in (1, 2, 3)] == [False, False, True]
+    assert [found[i].clean_text for i in (1, 2, 3)] == ["", "", wrapped]
+
+
 def test_notices_wrapped_over_lines_are_found(spark):
     gpl = """/*
  * Copyright (C) 2019 Example
