@@ -37,12 +37,23 @@ CONTAINER_TAGS = BLOCK_TAGS - frozenset("h1 h2 h3 h4 h5 h6 hr li p dd dt option
 # Containers that never hold main text, and those that start a section of their own.
 FURNITURE_TAGS = frozenset("aside dialog footer form head nav".split())
 SECTION_TAGS = frozenset("article body html main".split())
-# Words in a class, id or role that mark site furniture.
+# Words that make up a class, id or role of site furniture.
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie
     cookies disclaimer disqus footer masthead menu menubar modal nav navbar navigation newsletter notice pagination
     popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that may stand beside them: "site-footer" is furniture, "has-sidebar" is not.
+PLACE_NAMES = frozenset(
+    """area bar block bottom box button buttons container content global header inner items left links list main outer page
+    panel post posts primary right secondary section site top wrap wrapper""".split()
+)
+# Furniture that holds articles of its own, such as comments and teasers.
+SIDE_TAGS = frozenset("aside dialog footer".split())
+SIDE_NAMES = frozenset(
+    """ad ads advert advertisement advertising comment comments disqus footer promo promoted related sidebar sponsor
+    sponsored widget""".split()
+)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|iframe|object|svg|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -64,18 +75,23 @@ class Block:
     furniture: bool
 
 
-def _is_furniture(attributes: str) -> bool:
-    return any(
-        name in FURNITURE_NAMES for value in NAMES.findall(attributes) for name in re.split(r"[^a-z]+", value.lower())
-    )
+def _furniture(tag: str, attributes: str) -> int:
+    """0 for an element that may hold main text, 1 for furniture, 2 for furniture that holds articles of its own."""
+    level = 2 if tag in SIDE_TAGS else int(tag in FURNITURE_TAGS)
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = {p for p in re.split(r"[^a-z]+", name) if p}
+            if parts & FURNITURE_NAMES and parts <= FURNITURE_NAMES | PLACE_NAMES:
+                level = max(level, 2 if parts & SIDE_NAMES else 1)
+    return level
 
 
 def blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page, white space collapsed and character references decoded."""
     out: list[Block] = []
     pieces: list[str] = []
-    open_tags = [("", 0, False, False)]  # (tag, section, in article, furniture)
-    linked, in_link, own_furniture, sections, at = 0, False, False, 0, 0
+    open_tags = [("", 0, False, 0)]  # (tag, section, in article, furniture)
+    linked, in_link, own_furniture, sections, at = 0, False, 0, 0, 0
 
     def text_piece(raw: str) -> None:
         nonlocal linked
@@ -90,7 +106,7 @@ def blocks(page: str) -> list[Block]:
             text = " ".join("".join(pieces).split())
             if text:
                 _, section, in_article, furniture = open_tags[-1]
-                out.append(Block(text, linked, section, in_article, furniture or own_furniture))
+                out.append(Block(text, linked, section, in_article, bool(furniture or own_furniture)))
             pieces.clear()
         linked = 0
 
@@ -105,7 +121,7 @@ def blocks(page: str) -> list[Block]:
             pieces.append(" ")
         elif tag in BLOCK_TAGS:
             end_block()
-            own_furniture = False
+            own_furniture = 0
             if m["close"]:
                 depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
                 if depth:
@@ -113,14 +129,11 @@ def blocks(page: str) -> list[Block]:
             elif tag in SECTION_TAGS:
                 sections += 1
                 inside = tag in ("article", "main") or open_tags[-1][2]
-                # Comments are often articles inside a comment list, so furniture stays furniture there.
-                open_tags.append((tag, sections, inside, open_tags[-1][3] and open_tags[-1][0] not in ("head", "nav")))
+                # Comments and teasers are often articles too, so they stay furniture.
+                open_tags.append((tag, sections, inside, 2 if open_tags[-1][3] == 2 else 0))
             else:
                 _, section, in_article, furniture = open_tags[-1]
-                furniture = (
-                    furniture or tag in FURNITURE_TAGS or (tag == "header" and not in_article)
-                    or _is_furniture(m["attributes"])
-                )
+                furniture = max(furniture, int(tag == "header" and not in_article), _furniture(tag, m["attributes"]))
                 if tag in CONTAINER_TAGS:
                     open_tags.append((tag, section, in_article, furniture))
                 else:

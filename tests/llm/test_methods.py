@@ -172,6 +172,14 @@ furnished to do so, subject to the following conditions:"""
         (0, 3, "gpl", "3"), (1, 0, "mit", None), (2, 0, "bsd", None), (3, 1, "mit", None)]
 
 
+def test_article_inside_a_layout_with_a_sidebar():
+    text = "The quick brown fox of the village jumps over the lazy dog and runs to the river."
+    page = f'<div class="layout has-sidebar"><article><p>{text}</article><div class="sidebar"><article><p>{text}</article></div></div>'
+    assert main_text.extract(page) == text
+    assert main_text.extract(f'<form><div class="menu"><main><p>{text}</main></div></form>') == text
+    assert main_text.extract(f'<ol class="comments-list"><li><article><p>{text}</article></ol>') == ""
+
+
 def test_article_without_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies</div>
     <nav><ul><li><a href="/">Home</a></li></ul></nav><article><header><h1>Big &amp; small</h1></header>
