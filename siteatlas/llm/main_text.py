@@ -56,7 +56,11 @@ SIDE_NAMES = frozenset(
 )
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|object|svg|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    # Raw text runs to its end tag or the end of the page.
+    r"|<(?P<raw>script|style|iframe|textarea)(?=[\s/>])(?:[^>]*(?<=[\s\"']/)>|.*?(?:</(?P=raw)\s*>|\Z))"
+    # Other elements without main text are cut out if they close before the next one of their name.
+    r"|<(?P<cut>noscript|template|object|svg|select|button)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+>"
+    r"(?:(?<=/>)|(?:[^<]++|<(?!/?(?P=cut)[\s/>]))*+</(?P=cut)\s*>)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,

@@ -180,6 +180,14 @@ def test_article_inside_a_layout_with_a_sidebar():
     assert main_text.extract(f'<ol class="comments-list"><li><article><p>{text}</article></ol>') == ""
 
 
+@pytest.mark.parametrize("tag", [
+    "<svg-icon></svg-icon>", "<svg/>", '<svg class="a" />', "<svg><text>x</text></svg>", "<button>", "<select>", "<object>",
+    "<button><button>x</button>", '<iframe src="a" />', "<script>x</script>"])
+def test_text_after_embedded_elements_stays(tag):
+    text = "The quick brown fox of the village jumps over the lazy dog and runs to the river."
+    assert main_text.extract(f"<article>{tag}<p>{text}</article>") == text
+
+
 def test_article_without_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies</div>
     <nav><ul><li><a href="/">Home</a></li></ul></nav><article><header><h1>Big &amp; small</h1></header>
