@@ -14,6 +14,7 @@ number of its emptiest others, and no task ever sees more than that.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -29,8 +30,9 @@ from siteatlas.llm.packing import read_tokenizer, token_bytes
 from siteatlas.session import stored_once
 from siteatlas.sources.tables import read_table
 
-# How vocabularies of this kind split a text into words: contractions, letters, single digits, signs.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# What vocabularies of this kind take for a word besides runs of letters: contractions, single digits, runs of signs.
+SIGNS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+SPACE = re.compile(r"[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")  # white space but for the blank
 MARK = regex.compile(r"\p{M}")
 # Pieces packed by one group, groups merged at a time, and the partly filled sequences that a group passes on.
 GROUP_PIECES = 8192
@@ -52,17 +54,17 @@ class WordEncoder:
         self.merger = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit numbers."""
         if any(token in text for token in self.added):  # the vocabulary's own tokens are found before merging
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        if text.isascii():
-            text = text.lower()
-        elif MARK.search(text):  # the order of combining marks depends on the tokenizer's own Unicode version
-            text = self.tokenizer.normalizer.normalize_str(text)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        words = WORD.findall(text)
-        return self.merger.encode_ordinary(" ".join([*words, ""]))
+            if MARK.search(text):  # the order of combining marks depends on the tokenizer's own Unicode version
+                text = self.tokenizer.normalizer.normalize_str(text)
+            else:
+                text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            ids = self.merger.encode_ordinary(SIGNS.sub(r" \g<0> ", SPACE.sub(" ", text)) + " ")
+        return np.array(ids, "<u4").tobytes()
 
 
 def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 0, length: int = 2048, text_col: str = "text") -> DataFrame:
@@ -80,18 +82,17 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 0, length:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder, end = WordEncoder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             row, piece, start, size, ids = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                own = np.array([*encoder.encode(text.as_py() or ""), end_id], "<u4")
-                for at in range(0, len(own), length):
-                    part = own[at:at + length]
+                own = encoder.encode(text.as_py() or "") + end
+                for at in range(0, len(own) // 4, length):
+                    ids.append(own[4 * at:4 * (at + length)])
                     row.append(i)
                     piece.append(at // length)
                     start.append(at)
-                    size.append(len(part))
-                    ids.append(part.tobytes())
+                    size.append(len(ids[-1]) // 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                  pa.array(size, pa.int64()), pa.array(ids, pa.binary())], names=["doc", *added.names])

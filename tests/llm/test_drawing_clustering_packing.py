@@ -119,7 +119,7 @@ def test_word_ids_equal_the_tokenizer(vocabulary):
     encoder, tokenizer, rng = best_fit.WordEncoder(vocabulary), Tokenizer.from_str(vocabulary), random.Random(9)
     letters = "abcdeST '’.,!?09\n\t  éÉßΣσİıñ東京한국जिन्दगी᷺̣́Å½Ⅷ🙂"
     for text in [t for t in TEXTS if t] + ["".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(5000)]:
-        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("group_pieces", [8192, 9])
