@@ -6,18 +6,22 @@ write their files (into the shared checkpoint folder unless a folder is given).
 
 Where a report's result can be stated in plain SQL, the SQL sits beside its
 code as ``sql/{name}.sql`` (DuckDB dialect, tables as views under their
-names) and the tests compare the two.
+names) and the tests compare the two. A statement may read another report's
+result as ``<<name>>``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str | None:
     """The SQL statement of report ``name``, or None when it has none."""
     f = resources.files(__package__).joinpath("sql", f"{name}.sql")
-    return f.read_text() if f.is_file() else None
+    if not f.is_file():
+        return None
+    return re.sub(r"<<(\w+)>>", lambda m: f"({reference_sql(m[1])})", f.read_text().rstrip().rstrip(";"))
 
 
 def reference_sql_names() -> list[str]:

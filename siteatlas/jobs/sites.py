@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.jobs import common
 from siteatlas.plans import audits as A
+from siteatlas.plans import corridors
 from siteatlas.plans import registries as R
 from siteatlas.plans import selection as Sel
 from siteatlas.plans import universe as U
@@ -143,3 +144,8 @@ def site_density_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = common.inputs(spark, data_dir)
     return Sel.site_density(common.community_profile(inp), common.tagged_universe(inp))
 
+
+def business_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets on which the selected sites stand: sites per majority-Black area and nearest street."""
+    inp = common.inputs(spark, data_dir)
+    return corridors.sites_by_street(_selected(inp), inp.street_segments)

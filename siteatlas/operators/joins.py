@@ -108,7 +108,7 @@ def skew_split_join(
         return left.join(right, on(left, right), how)
     hot_names = [f"_hot{i}" for i in range(len(lkeys))]
     counts = left.groupBy(*[F.col(k).alias(h) for k, h in zip(lkeys, hot_names)]).agg(F.count(F.lit(1)).alias("_n"))
-    salts = F.greatest(F.lit(salt_buckets), F.ceil(F.col("_n") / hot_key_rows)).cast("int")
+    salts = F.greatest(F.lit(salt_buckets), F.ceil(F.col("_n") / max(hot_key_rows, 1))).cast("int")
     hot = counts.filter(F.col("_n") > hot_key_rows).select(*hot_names, salts.alias("_salts"))
     n_hot = hot.count()
     if n_hot == 0:
