@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from siteatlas.jobs import common
-from siteatlas.session import input_state, work_dir
-from siteatlas.sources.stages import is_folder
+from siteatlas.session import input_files, work_dir
+from siteatlas.sources.stages import is_folder, list_children, mark
 from siteatlas.sources.tables import table_path
 from siteatlas.streaming import license_feed as LF
 
@@ -22,8 +22,17 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Where a stream keeps its state; a replaced license table starts a new one."""
-    return work_dir(spark, job, data_dir, input_state(spark, table_path(data_dir, "business_licenses")))
+    """Where a stream keeps its state: as before while files are only added, anew once a known one is replaced or gone."""
+    files = input_files(spark, table_path(data_dir, "business_licenses"))
+    root = work_dir(spark, job, data_dir)
+    runs = [name for name in list_children(spark, root) if name.startswith("run-")]
+    latest = os.path.join(root, runs[-1]) if runs else None
+    if latest is None or not set(list_children(spark, os.path.join(latest, "files"))) <= files:
+        latest = os.path.join(root, f"run-{len(runs):06d}")
+    # Noted before the stream reads them, so that a stopped run knows them too.
+    for name in files:
+        mark(spark, os.path.join(latest, "files", name))
+    return latest
 
 
 def license_feed_area_tagging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -38,7 +38,9 @@ def addresses_to_geocode(inp: Inputs) -> DataFrame:
 
 
 def refresh_address_store(spark: SparkSession, inp: Inputs, store_dir: str) -> DataFrame:
-    return AS.refresh_store(spark, store_dir, addresses_to_geocode(inp), best_answers(inp.address_points))
+    """Bring the store up to date and return the answers of the addresses that the inputs hold now."""
+    addresses = addresses_to_geocode(inp)
+    return AS.answers_for(AS.refresh_store(spark, store_dir, addresses, best_answers(inp.address_points)), addresses)
 
 
 def geocode_store_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

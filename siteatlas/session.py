@@ -84,9 +84,9 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def input_state(spark: SparkSession, *paths: str) -> str:
-    """A fingerprint of the files under ``paths``: names, sizes and times of change."""
-    jvm, found = spark.sparkContext._jvm, []
+def input_files(spark: SparkSession, *paths: str) -> set[str]:
+    """A fingerprint of each file under ``paths``: its name, size and time of change."""
+    jvm, found = spark.sparkContext._jvm, set()
     for path in paths:
         root = jvm.org.apache.hadoop.fs.Path(path)
         fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -94,8 +94,13 @@ def input_state(spark: SparkSession, *paths: str) -> str:
             files = fs.listFiles(root, True)
             while files.hasNext():
                 f = files.next()
-                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return fingerprint(*sorted(found))
+                found.add(fingerprint(f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """One fingerprint of all files under ``paths``."""
+    return fingerprint(*sorted(input_files(spark, *paths)))
 
 
 def work_dir(spark: SparkSession, job: str, *inputs: object) -> str:

@@ -45,6 +45,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make sure that the empty file ``path`` exists."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        fs.create(hpath, True).close()
+
+
 class StageStore:
     """Parquet outputs of one job run, one folder per named stage.
 

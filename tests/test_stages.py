@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from siteatlas.jobs.run import site_selection_run
 from siteatlas.jobs.sites import sites_by_source
 from siteatlas.operators.geocode import best_answers, distinct_addresses
-from siteatlas.plans.address_store import committed_parts, refresh_store
+from siteatlas.plans.address_store import answers_for, committed_parts, refresh_store
 from siteatlas.sources.stages import StageStore
 
 ANSWERS = "provider string, street string, city string, state string, postalcode string, lat double, long double"
@@ -70,6 +72,20 @@ def test_an_address_that_missed_is_found_after_a_provider_answers(spark, tmp_pat
     assert [r.lat for r in refresh_store(spark, folder, asked, later).collect()] == [41.0]
 
 
+def test_stored_points_follow_the_providers(spark, tmp_path):
+    asked = distinct_addresses(
+        spark.createDataFrame([("1 Main St", "Chicago", "IL", "60615")], "a string, c string, s string, z string"), "a", "c", "s", "z")
+    osm = ("osm", "1 MAIN ST", "CHICAGO", "IL", "60615", 41.0, -87.0)
+    census = ("census", "1 MAIN ST", "CHICAGO", "IL", "60615", 42.0, -88.0)
+    folder, found = str(tmp_path / "store"), []
+    for answers in ([osm], [osm, census], [osm, census], [osm], []):
+        store = refresh_store(spark, folder, asked, best_answers(spark.createDataFrame(answers, ANSWERS)))
+        found += [(r.lat, r.geo_method) for r in store.collect()]
+    assert found == [(41.0, "osm"), (42.0, "census"), (42.0, "census"), (41.0, "osm"), (None, None)]
+    assert len(committed_parts(spark, folder)) == 4
+    assert answers_for(store, asked.filter("street = 'x'")).isEmpty() and answers_for(store, asked).count() == 1
+
+
 def test_run_follows_replaced_inputs(spark, data_root, tmp_path):
     data = tmp_path / "data"
     shutil.copytree(os.path.join(data_root, "odd"), data)
@@ -79,6 +95,11 @@ def test_run_follows_replaced_inputs(spark, data_root, tmp_path):
     fewer = spark.read.parquet(path).limit(5).toPandas()
     os.chmod(path, 0o644)
     fewer.to_parquet(path)
+    # The only provider left moves every address to one spot.
+    path = str(data / "address_points.parquet")
+    moved = spark.read.parquet(path).filter("provider = 'osm' and lat is not null").withColumns({"lat": F.lit(41.8), "long": F.lit(-87.7)}).toPandas()
+    os.chmod(path, 0o644)
+    moved.to_parquet(path)
     again = {r.source: r.n for r in site_selection_run(spark, str(data), str(tmp_path / "out")).collect()}
     assert again == {r.source: r.n for r in sites_by_source(spark, str(data)).collect()}
     assert first != again

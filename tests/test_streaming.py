@@ -69,3 +69,30 @@ def test_a_folder_of_part_files_gives_the_rows_of_a_single_file(spark, data_root
         one = job(spark, d, str(tmp_path / job.__name__ / "one"))
         parts = job(spark, str(tmp_path / "data"), str(tmp_path / job.__name__ / "parts"))
         assert one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty() and not one.isEmpty()
+
+
+def test_added_files_continue_a_feed_and_replaced_ones_start_it_anew(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "odd")
+    data = tmp_path / "data"
+    shutil.copytree(d, data, ignore=lambda _, names: [n for n in names if n.startswith("business_licenses")])
+    os.chmod(data, 0o755)
+    spark.read.parquet(os.path.join(d, "business_licenses.parquet")).repartition(3).write.parquet(str(tmp_path / "all"))
+    files = sorted(f for f in os.listdir(tmp_path / "all") if f.endswith(".parquet"))
+    table = data / "business_licenses.parquet"
+    table.mkdir()
+
+    def run() -> tuple[int, str]:
+        feed.license_feed_counts_by_area(spark, str(data)).collect()
+        folder = feed._folder(spark, "license_feed_counts_by_area", str(data))
+        return len(os.listdir(os.path.join(folder, "checkpoint", "commits"))), folder
+
+    shutil.copy(tmp_path / "all" / files[0], table / files[0])
+    first = run()
+    shutil.copy(tmp_path / "all" / files[1], table / files[1])
+    second = run()
+    assert second[1] == first[1] and second[0] > first[0]
+    got = {r.community: r.n for r in feed.license_feed_counts_by_area(spark, str(data)).collect()}
+    want = sites.site_area_tagging(spark, str(data)).filter("source = 'licenses'").groupBy("community").count()
+    assert got == {r.community: r["count"] for r in want.collect()}
+    shutil.copy(tmp_path / "all" / files[2], table / files[1])
+    assert run()[1] != first[1]
