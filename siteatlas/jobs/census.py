@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siteatlas.jobs import common
 from siteatlas.operators import rollup
 from siteatlas.plans import census as C
+from siteatlas.session import stored_once
 from siteatlas.sources import census as S
 
 
@@ -114,3 +115,12 @@ def majority_area_map(spark: SparkSession, data_dir: str) -> DataFrame:
     majority = common.majority_areas(common.inputs(spark, data_dir))
     rows = C.choropleth(majority, ["community"], {"black_population_share": F.col("black_population_share")})
     return rows.select("community", "value", "scaled", "geometry")
+
+
+def majority_area_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Community areas whose majority holds, or is missed, beyond the survey's margin of error."""
+    inp = common.inputs(spark, data_dir)
+    # The spatial join runs once for the profile and the margins.
+    assignment = stored_once(C.tract_assignment(inp.census_tracts, inp.community_areas), "tract_areas")
+    tracts = C.tract_profile(inp.census_tracts, inp.acs_estimates, inp.community_areas, assignment=assignment)
+    return C.share_certainty(C.community_profile(tracts, inp.community_areas), assignment, inp.acs_estimates)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.jobs import common
 from siteatlas.plans import audits as A
+from siteatlas.plans import census as C
 from siteatlas.plans import corridors
 from siteatlas.plans import registries as R
 from siteatlas.plans import selection as Sel
@@ -149,3 +150,23 @@ def business_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets on which the selected sites stand: sites per majority-Black area and nearest street."""
     inp = common.inputs(spark, data_dir)
     return corridors.sites_by_street(_selected(inp), inp.street_segments)
+
+
+def site_selection_by_survey(
+    spark: SparkSession,
+    data_dir: str,
+    year: int | None = None,
+    survey: str | None = None,
+    state: str | None = None,
+    county: str | None = None,
+) -> DataFrame:
+    """Selected sites per source for each survey year, survey, state and county, or for the given ones.
+
+    Sites are placed and tracts assigned once for all of them; what differs is
+    only which areas have a Black majority.
+    """
+    inp = common.inputs(spark, data_dir)
+    per_area = Sel.count_by(common.tagged_universe(inp), ["community", "source"])
+    majority = C.majority_areas_by_survey(
+        inp.acs_estimates, C.tract_assignment(inp.census_tracts, inp.community_areas), year, survey, state, county)
+    return majority.join(per_area, "community").groupBy(*C.SURVEY_KEYS, "source").agg(F.sum("n").alias("n"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import vertices_in_range
-from siteatlas.functions.numeric import natural_log, ratio
+from siteatlas.functions.numeric import natural_log, ratio, sum_or_zero
 from siteatlas.functions.text import pad_left
 from siteatlas.operators.rollup import INTENDED, metric_rows, min_max_scaled, weighted_rollup
 from siteatlas.operators.spatial import largest_overlap_join, overlap_fractions
@@ -30,6 +30,7 @@ PROFILE_COLUMNS = (
     "black_median_household_income",
     "black_population_share",
 )
+SURVEY_KEYS = ("year", "survey", "state", "county")
 # Share of Black residents from which an area is selected (inclusive).
 MAJORITY_THRESHOLD = 0.5
 
@@ -158,3 +159,50 @@ def coordinate_range_check(areas: DataFrame, tracts: DataFrame) -> DataFrame:
         vertices_in_range("geometry").alias("in_range"),
     )
     return a.unionByName(t)
+
+
+def share_certainty(profile: DataFrame, assignment: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Whether each area's Black population share is above or below one half beyond the survey's margin of error.
+
+    Margins of tracts add up as the root of their summed squares, missing ones
+    counting as 0. That of the share p = B / P is ``sqrt(mB^2 - p^2 mP^2) / P``, or with a plus
+    where the difference is negative. Areas without a share are left out.
+    """
+    rows = census_extract(estimates, variables=["B02001_001", "B02009_001"])
+    margins = pivot_wide(rows, ["geoid"], "variable", "moe", {"B02001_001": "population_moe", "B02009_001": "black_moe"})
+    tracts = assignment.filter(F.col("community").isNotNull()).select(padded_geoid().alias("geoid"), "community")
+    squares = tracts.join(margins, "geoid").groupBy("community").agg(
+        *[sum_or_zero(F.col(c) * F.col(c)).alias(c) for c in ("population_moe", "black_moe")])
+    p, total = F.col("black_population_share"), F.col("total_population")
+    black, scaled = (F.coalesce(c, F.lit(0.0)) for c in (F.col("black_moe"), p * p * F.col("population_moe")))
+    margin = ratio(F.sqrt(F.when(black >= scaled, black - scaled).otherwise(black + scaled)), total)
+    out = profile.filter(p.isNotNull()).join(squares, "community", "left").withColumn("share_moe", margin)
+    return out.select(
+        "community", "black_population_share", "share_moe", (p >= MAJORITY_THRESHOLD).alias("selected"),
+        F.coalesce(F.abs(p - 0.5) > F.col("share_moe"), F.lit(False)).alias("certain"))
+
+
+def majority_areas_by_survey(
+    estimates: DataFrame,
+    assignment: DataFrame,
+    year: int | None = None,
+    survey: str | None = None,
+    state: str | None = None,
+    county: str | None = None,
+) -> DataFrame:
+    """Majority-Black areas for every survey year, survey, state and county, or for the given ones.
+
+    State and county are the first two and the next three characters of the
+    tract's id. Returns ``year``, ``survey``, ``state``, ``county`` and ``community``.
+    """
+    rows = estimates.filter(F.length("geoid") >= 5).withColumns(
+        {"state": F.substring("geoid", 1, 2), "county": F.substring("geoid", 3, 3)})
+    for name, value in (("year", year), ("survey", survey), ("state", state), ("county", county)):
+        if value is not None:
+            rows = rows.filter(F.col(name) == value)
+    counts = pivot_wide(rows, [*SURVEY_KEYS, "geoid"], "variable", "estimate",
+                        {v: c for v, c in PROFILE_VARIABLES.items() if c in ("total_population", "black_population")})
+    tracts = assignment.filter(F.col("community").isNotNull()).select(padded_geoid().alias("geoid"), "community")
+    sums = counts.join(tracts, "geoid").groupBy(*SURVEY_KEYS, "community").agg(
+        ratio(sum_or_zero(F.col("black_population")), sum_or_zero(F.col("total_population"))).alias("share"))
+    return sums.filter(F.col("share") >= MAJORITY_THRESHOLD).select(*SURVEY_KEYS, "community")
