@@ -22,6 +22,8 @@ from siteatlas.sources.tables import read_table
 
 WINDOW, STEP = 32, 24
 SLOTS = 1 << 17  # for hashed n-grams, and as many for words
+# What one process holds at a time: windows in the network, and bytes of text cut into windows.
+WINDOWS_AT_ONCE, BYTES_AT_ONCE = 4096, 1 << 19
 
 
 @dataclass
@@ -72,12 +74,13 @@ class ToxicityModel:
         found = windows(block)
         worst = np.full(len(block.offsets) - 1, -np.inf)
         inputs = self.network.vectors(found.vocabulary)
-        for at in range(0, len(found.text), 16384):
-            np.maximum.at(worst, found.text[at:at + 16384], self.network.logits(inputs, found.tokens[at:at + 16384]))
+        for at in range(0, len(found.text), WINDOWS_AT_ONCE):
+            part = slice(at, at + WINDOWS_AT_ONCE)
+            np.maximum.at(worst, found.text[part], self.network.logits(inputs, found.tokens[part]))
         return worst
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        logits = [self.worst_logits(block) for block in blocks(texts)]
+        logits = [self.worst_logits(block) for block in blocks(texts, BYTES_AT_ONCE)]
         return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate([*logits, np.empty(0)]) + self.shift, -500, 500)))
 
 
@@ -115,7 +118,8 @@ def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
 
     def network_look(part: Windows) -> np.ndarray:
         inputs = model.network.vectors(part.vocabulary)
-        return np.concatenate([model.network.logits(inputs, part.tokens[a:a + 16384]) for a in range(0, len(part.text), 16384)])
+        return np.concatenate([
+            model.network.logits(inputs, part.tokens[a:a + WINDOWS_AT_ONCE]) for a in range(0, len(part.text), WINDOWS_AT_ONCE)])
 
     rng = np.random.default_rng(1)
     for look, epochs in ((first_look, 4), (network_look, 4)):
