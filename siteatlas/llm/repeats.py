@@ -111,11 +111,15 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated spans of the segments that occur once, from the suffix arrays of their groups."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(group: list[dict]) -> Iterator[tuple[int, int, int]]:
+            # Nested repeats cover the same bytes many times over; only the bytes they cover together go on.
+            covered = [set() for _ in group]
             for size, places in maximal_repeats([g["piece"] for g in group], [g["windows"] for g in group], length):
                 for i, offset in places:
-                    if group[i]["copies"] == 1:
-                        start = group[i]["start"] + offset
-                        yield group[i]["row"], start, start + size
+                    covered[i].add((offset, offset + size))
+            for own, found in zip(group, covered):
+                if own["copies"] == 1:
+                    for start, end in merged([{"start": a, "end": b} for a, b in found]):
+                        yield own["row"], own["start"] + start, own["start"] + end
 
         def batch_of(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -126,11 +130,11 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
             found = []
             for row in batch.to_pylist():
                 if group and group[0]["key"] != row["key"]:
-                    found += set(spans(group))
+                    found += spans(group)
                     group = []
                 group.append(row)
             yield batch_of(found)
-        yield batch_of(list(set(spans(group))) if group else [])
+        yield batch_of(list(spans(group)) if group else [])
 
     sorted_pieces = pieces.repartition("key").sortWithinPartitions("key")
     return sorted_pieces.mapInArrow(compare, "row long, start long, end long")
