@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from siteatlas.llm.text_arrays import release_memory
 from siteatlas.session import stored_once
 from siteatlas.sources.tables import read_table
 
@@ -91,6 +92,8 @@ def tokenise(docs: DataFrame, tokenizer_json: str, end_id: int, text_col: str =
                 + [pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()),
                    pa.array(places, pa.int64()), pa.array(counts, pa.int64())],
                 names=[f.name for f in kept] + ["_ids", "_part", "_place", "doc_tokens"])
+        del encoder
+        release_memory()
 
     return docs.mapInArrow(encode, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from siteatlas.llm.attention_gru import AttentionGru, Vocabulary
-from siteatlas.llm.text_arrays import Block, blocks, substring_hashes, words
+from siteatlas.llm.text_arrays import Block, blocks, release_memory, substring_hashes, words
 from siteatlas.sources.tables import read_table
 
 WINDOW, STEP = 32, 24
@@ -173,6 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         for batch in batches:
             scores = shared.value.scores(batch.column(batch.schema.get_field_index(text_col)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=schema.names)
+        release_memory()
 
     return docs.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
