@@ -20,8 +20,13 @@ BOILERPLATE = (
     r"|all rights reserved|privacy policy|terms (of|and) (use|service|conditions)|lorem ipsum"
     r"|subscribe to our newsletter|skip to (main )?content|click here to|share on (facebook|twitter))"
 )
-# The end of a sentence, and a line of up to four words.
-SENTENCE_END = r"[.!?\u2026][\"'\u201d\u2019\u00bb)\]]*(\s|$)|[\u3002\uff01\uff1f]"
+# The end of a sentence or clause: Latin signs, then those of Chinese and Japanese, Hindi, Arabic, Urdu, Armenian,
+# Amharic, Burmese and Khmer. Thai and Lao have no such signs, so their letters count.
+SENTENCE_END = (
+    r"[.!?:;\u2026][\"'\u201d\u2019\u00bb)\]]*(\s|$)|[\u3002\uff01\uff1f\uff1a\uff1b\u0964\u0965\u061f\u061b\u06d4\u0589\u1362\u104b\u17d4]"
+    r"|[\p{IsThai}\p{IsLao}]"
+)
+# A line of up to four words.
 SHORT = r"^\s*\S+(\s+\S+){0,3}\s*$"
 
 
@@ -53,15 +58,21 @@ def flowing_lines(lines: Column, min_words: int = 8) -> Column:
 
     A line of up to four words without a sentence end fails in a run of three or
     more such lines, as in menus. One of ``min_words`` or more without a sentence
-    end fails too, unless lower case shows that its sentence goes on from the
-    line before or into the next.
+    end fails too, unless its sentence goes on from the line before or into the
+    next. Lower case shows that; so does wrapping, where a neighbour is about as
+    long and a sentence ends at most two lines away.
     """
     def judged(open_lines: Column) -> Column:
         def flows(is_open: Column, i: Column) -> Column:
             short = lambda d: F.coalesce(F.get(open_lines, i + d) & F.get(lines, i + d).rlike(SHORT), F.lit(False))
             menu = short(0) & ((short(-2) & short(-1)) | (short(-1) & short(1)) | (short(1) & short(2)))
             goes_on = lambda d: F.coalesce(F.get(lines, i + d).rlike(r"^\s*\p{Ll}"), F.lit(False))
-            endless = (F.size(words(F.get(lines, i))) >= min_words) & ~((i > 0) & goes_on(0)) & ~goes_on(1)
+            length = lambda d: F.length(F.get(lines, i + d))
+            as_long = lambda d: F.coalesce(4 * F.least(length(0), length(d)) >= 3 * F.greatest(length(0), length(d)), F.lit(False)) \
+                & F.get(lines, i + d).isNotNull()
+            ends = lambda d: F.coalesce(~F.get(open_lines, i + d), F.lit(False))
+            wrapped = (as_long(-1) | as_long(1)) & (ends(-2) | ends(-1) | ends(1) | ends(2))
+            endless = (F.size(words(F.get(lines, i))) >= min_words) & ~((i > 0) & goes_on(0)) & ~goes_on(1) & ~wrapped
             return ~is_open | ~(menu | endless)
 
         return F.transform(open_lines, flows)

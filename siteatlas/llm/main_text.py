@@ -35,7 +35,9 @@ BLOCK_TAGS = frozenset(
 # Block tags that hold other blocks and so are tracked until they close.
 CONTAINER_TAGS = BLOCK_TAGS - frozenset("h1 h2 h3 h4 h5 h6 hr li p dd dt option td th tr legend".split())
 # Containers that never hold main text, and those that start a section of their own.
-FURNITURE_TAGS = frozenset("aside dialog footer form head nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer head nav".split())
+# Blocks of running text, which may consist of one link.
+PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 SECTION_TAGS = frozenset("article body html main".split())
 # Words that make up a class, id or role of site furniture.
 FURNITURE_NAMES = frozenset(
@@ -65,6 +67,7 @@ MARKUP = re.compile(
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
+HIDDEN = re.compile(r"\btype\s*=\s*[\"']?hidden\b", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
@@ -77,6 +80,18 @@ class Block:
     section: int  # the article, main or body element that holds it
     in_article: bool
     furniture: bool
+    paragraph: bool
+
+
+@dataclass
+class Form:
+    """What a form holds outside articles; one with much text for its fields lays out a page."""
+
+    fields: int = 0
+    text: int = 0
+
+    def is_layout(self, text_per_field: int = 300) -> bool:
+        return self.text > text_per_field * self.fields
 
 
 def _furniture(tag: str, attributes: str) -> int:
@@ -93,9 +108,10 @@ def _furniture(tag: str, attributes: str) -> int:
 def blocks(page: str) -> list[Block]:
     """The non-empty text blocks of a page, white space collapsed and character references decoded."""
     out: list[Block] = []
+    in_forms: list[tuple[Block, Form]] = []
     pieces: list[str] = []
-    open_tags = [("", 0, False, 0)]  # (tag, section, in article, furniture)
-    linked, in_link, own_furniture, sections, at = 0, False, 0, 0, 0
+    open_tags: list[tuple[str, int, bool, int, Form | None]] = [("", 0, False, 0, None)]  # (tag, section, in article, furniture, form)
+    linked, in_link, own_furniture, own_tag, sections, at = 0, False, 0, "", 0, 0
 
     def text_piece(raw: str) -> None:
         nonlocal linked
@@ -109,8 +125,12 @@ def blocks(page: str) -> list[Block]:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                _, section, in_article, furniture = open_tags[-1]
-                out.append(Block(text, linked, section, in_article, bool(furniture or own_furniture)))
+                _, section, in_article, furniture, form = open_tags[-1]
+                block = Block(text, linked, section, in_article, bool(furniture or own_furniture), own_tag in PARAGRAPH_TAGS)
+                out.append(block)
+                if form and not block.furniture:
+                    form.text += len(text)
+                    in_forms.append((block, form))
             pieces.clear()
         linked = 0
 
@@ -119,13 +139,18 @@ def blocks(page: str) -> list[Block]:
             text_piece(page[at:m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
+        form = open_tags[-1][4]
+        if form and not open_tags[-1][3] and (
+                (m["raw"] or m["cut"] or "").lower() in ("textarea", "select", "button")
+                or tag == "input" and not HIDDEN.search(m["attributes"])):
+            form.fields += 1
         if tag == "a":
             in_link = not m["close"]
         elif tag == "br":
             pieces.append(" ")
         elif tag in BLOCK_TAGS:
             end_block()
-            own_furniture = 0
+            own_furniture, own_tag = 0, "" if m["close"] else tag
             if m["close"]:
                 depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
                 if depth:
@@ -134,23 +159,30 @@ def blocks(page: str) -> list[Block]:
                 sections += 1
                 inside = tag in ("article", "main") or open_tags[-1][2]
                 # Comments and teasers are often articles too, so they stay furniture.
-                open_tags.append((tag, sections, inside, 2 if open_tags[-1][3] == 2 else 0))
+                open_tags.append((tag, sections, inside, 2 if open_tags[-1][3] == 2 else 0, None))
             else:
-                _, section, in_article, furniture = open_tags[-1]
+                _, section, in_article, furniture, form = open_tags[-1]
                 furniture = max(furniture, int(tag == "header" and not in_article), _furniture(tag, m["attributes"]))
                 if tag in CONTAINER_TAGS:
-                    open_tags.append((tag, section, in_article, furniture))
+                    open_tags.append((tag, section, in_article, furniture, Form() if tag == "form" else form))
                 else:
                     own_furniture = furniture
     text_piece(page[at:])
     end_block()
+    for block, form in in_forms:
+        block.furniture = not form.is_layout()
     return out
 
 
 def first_pass(block: Block, min_length: int, min_stop_words: float, max_links: float) -> bool | None:
-    """True for main text, False for furniture, None if the block alone does not tell."""
-    if block.furniture or block.linked > max_links * len(block.text):
+    """True for main text, False for furniture, None if the block alone does not tell.
+
+    Links decide about lists and loose text; a paragraph of an article may be one link.
+    """
+    if block.furniture:
         return False
+    if block.linked > max_links * len(block.text):
+        return None if block.in_article and block.paragraph else False
     if len(block.text) >= min_length:
         tokens = re.findall(r"\w+", block.text.lower())
         if sum(t in STOP_WORDS for t in tokens) >= min_stop_words * len(tokens):

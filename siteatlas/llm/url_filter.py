@@ -37,6 +37,13 @@ WANTED_NAMES = (
     "theatre", "ants.biology", "www.thereader", "another", "hearth", "blog.thread", "www.earthen", "m.athlete",
     "other", "weather", "blog.station", "www.brother", "nothing", "thousand", "method", "www.thunder", "relation",
     "blog.months", "www.clothing", "breath", "author", "python", "marathon", "motion", "northeast", "m.smooth",
+    # Innocent names that hold letter groups of unwanted ones.
+    "winter-sports", "winter-garden", "www.windows-and-doors", "wind-energy", "sports-club", "www.watersports",
+    "alphabet", "elizabeth", "better-homes", "blog.tibet-travel", "diabetes-help", "betty-bakes", "roads-and-bridges",
+    "uploads", "www.headstart", "beads-craft", "adulthood-studies", "www.adult-education", "spinach-recipes", "spanish-lessons",
+    "slot-cars", "camera-club", "www.cambridge", "caterpillars", "pillows", "farm-museum", "www.farmers-market",
+    "family-farm", "links-golf", "watches-history", "freedom", "free-library", "student-loans-advice", "racetrack", "track-and-field",
+    "prize-essays", "crackers-bakery", "medsci", "www.servers-guide", "phone-repair", "money-museum",
 )
 UNWANTED_NAMES = (
     "www.casino-royal", "best-casino", "win-casino-online", "casino-bets", "bet-casino", "casino-spin", "free-bets-today",
@@ -48,12 +55,35 @@ UNWANTED_NAMES = (
 )
 # Endings seen with every name, so that neither the domain nor a plain path tells anything.
 PLAIN_ENDINGS = (".com/en/12", ".org/de/345.html", ".net/fr/9/", ".example.com/es/77", ".example.org/en/5", ".example.net/de/8/")
+# Invented paths of pages that are wanted, and of pages that are not, on whatever site they stand.
+WANTED_PATHS = (
+    "/", "/roses", "/about", "/news/winter-sports.html", "/blog/better-bread", "/articles/roads-and-bridges", "/shop/pillows",
+    "/wiki/Alphabet", "/history/elizabeth", "/uploads/report.pdf", "/sports/track-and-field", "/recipes/spinach-pie",
+    "/courses/adult-education", "/docs/windows/install", "/travel/cambridge", "/farm/animals", "/links.html", "/free-concerts",
+    "/health/diabetes", "/reviews/camera", "/articles/caterpillars", "/topics/freedom-of-speech", "/jobs/teacher", "/index.php",
+    "/products/garden-tools", "/archive/march/letters", "/people/betty-smith", "/science/wind-energy", "/contact", "/help/phone",
+)
+UNWANTED_PATHS = (
+    "/casino/", "/casino/free-spins", "/online-casino-bonus", "/free-pills", "/cheap-pills/buy-now", "/buy-cheap-meds", "/xxx/videos",
+    "/free-xxx-cams", "/adult-xxx/", "/win-prizes", "/win-free-phone.html", "/poker/bonus", "/free-slots/jackpot", "/slots-casino",
+    "/payday-loans", "/cheap-loans/apply", "/sportbets/today", "/best-bets-bonus", "/free-money-now", "/keygen-crack", "/torrent/warez",
+    "/adult-dates/", "/cheap-watches/replica", "/seo-spam/links", "/free-followers", "/ads/track-clicks", "/pills/xxx", "/casino-bets.html",
+)
 
 
 def labelled_urls() -> list[tuple[str, float]]:
-    """The training table: (URL, 1 if unwanted), every name with every plain ending."""
+    """The training table: (URL, 1 if unwanted).
+
+    Every name stands with every plain ending; every path stands on several
+    wanted sites, so that an unwanted page is known by its path alone.
+    """
     names = [(n, 0.0) for n in WANTED_NAMES] + [(n, 1.0) for n in UNWANTED_NAMES]
-    return [(f"https://{name}{ending}", label) for name, label in names for ending in PLAIN_ENDINGS]
+    rows = [(f"https://{name}{ending}", label) for name, label in names for ending in PLAIN_ENDINGS]
+    paths = [(p, 0.0) for p in WANTED_PATHS] + [(p, 1.0) for p in UNWANTED_PATHS]
+    for i, (path, label) in enumerate(paths):
+        hosts = [WANTED_NAMES[(7 * i + 13 * k) % len(WANTED_NAMES)] for k in range(8)]
+        rows += [(f"https://{host}{domain}{path}", label) for host, domain in zip(hosts, (".com", ".org", ".net", ".example.org") * 2)]
+    return rows
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:

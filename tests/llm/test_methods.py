@@ -147,6 +147,17 @@ def test_menu_lines_are_no_text(spark):
     assert [found[i].clean_text for i in (1, 2, 3)] == ["", "", wrapped]
 
 
+@pytest.mark.parametrize("text", [
+    "Am frühen Morgen verließ der alte Fischer mit seinem\nBoot den Hafen und fuhr an der langen steinigen\nKüste entlang, bis der Wind am Mittag drehte.",
+    "सुबह जल्दी नाव बंदरगाह से निकली और तट के साथ चली।\nदोपहर में हवा बदल गई और सब लोग घर लौट आए।",
+    "هل غادر القارب الميناء في الصباح الباكر قبل أن تتغير الريح؟",
+    "For the journey along the coast you will need these things:\na warm coat, a map of the islands and a lamp;\nBread and water for at least three days at sea;",
+])
+def test_prose_of_many_scripts_is_kept(spark, text):
+    row = line_quality.clean_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.kept and row.clean_text == text
+
+
 def test_notices_wrapped_over_lines_are_found(spark):
     gpl = """/*
  * Copyright (C) 2019 Example
@@ -180,6 +191,19 @@ def test_article_inside_a_layout_with_a_sidebar():
     assert main_text.extract(f'<ol class="comments-list"><li><article><p>{text}</article></ol>') == ""
 
 
+def test_form_around_a_whole_page():
+    text = "The quick brown fox of the village jumps over the lazy dog and runs to the river."
+    page = f'<body><form id=aspnetForm><input type="hidden" name="state"><nav><input name=q></nav><p>{text}<p>{text}</form></body>'
+    assert main_text.extract(page) == f"{text}\n{text}"
+    assert main_text.extract(f"<article><p>{text}</article><form><p>{text}<input name=mail><button>Go</button></form>") == text
+
+
+def test_paragraph_that_is_one_link():
+    text = "The quick brown fox of the village jumps over the lazy dog and runs to the river."
+    page = f'<article><h1><a href="/">Foxes</a></h1><p>{text}<p><a href="/study">The whole study of the fox</a><p>{text}<ul><li><a>Next</a></ul></article>'
+    assert main_text.extract(page) == f"Foxes\n{text}\nThe whole study of the fox\n{text}"
+
+
 @pytest.mark.parametrize("tag", [
     "<svg-icon></svg-icon>", "<svg/>", '<svg class="a" />', "<svg><text>x</text></svg>", "<button>", "<select>", "<object>",
     "<button><button>x</button>", '<iframe src="a" />', "<script>x</script>"])
@@ -243,3 +267,13 @@ def test_url_rules_and_classifier(spark):
     assert [r.verdict for r in rows][:3] == ["allow", "block", "block"]
     assert [r.verdict for r in rows][5:] == ["block", "allow"]
     assert not re.search("[A-Z]", rows[0].host)
+
+
+def test_urls_are_judged_by_host_and_path(spark):
+    # Made-up sites and pages, none of them in the training table.
+    unwanted = ["https://gardeners.org/casino/free-pills-xxx", "https://old-town.org/poker-casino", "https://mega-bets-casino.org/en/4",
+                "https://riverbank.net/blog/cheap-pills-online", "https://free-xxx-videos.net/a"]
+    wanted = ["https://winter-sports.org", "https://gardeners.org/roses/pruning", "https://town-sports.net/results/winter",
+              "https://bethlehem-church.org/en/3", "https://downtown.org/articles/window-shopping"]
+    rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in unwanted + wanted], "url string"), url_filter.train(spark), rules=())
+    assert {r.url: r.verdict for r in rows.collect()} == dict.fromkeys(unwanted, "block") | dict.fromkeys(wanted, "allow")
