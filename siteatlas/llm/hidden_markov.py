@@ -41,8 +41,8 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over all sequences (the E-step of Baum-Welch)."""
+def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions over all sequences (the E-step of Baum-Welch), and their log likelihood."""
     symbols, begins, active, _ = _by_length(sequences)
     states = len(model.start)
     forward, scales = [], []
@@ -66,7 +66,8 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarr
         weights[at] = forward[t] * back
         ahead = model.emit[symbols[at]] * back / scales[t]
     emissions = np.stack([np.bincount(symbols, weights[:, k], len(model.emit)) for k in range(states)], axis=1)
-    return weights[begins].sum(axis=0), moves * model.move, emissions
+    likelihood = sum(float(np.log(s).sum()) for s in scales)
+    return weights[begins].sum(axis=0), moves * model.move, emissions, likelihood
 
 
 def maximise(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray, prior: float = 1.0) -> Model:
@@ -81,18 +82,11 @@ def maximise(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray, prior
     return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def initial_model(sequences: list[np.ndarray], symbols: int, states: int, rounds: int = 12) -> Model:
-    """Starting values from a few sequences: states begin as the most different sequences, then Baum-Welch runs."""
-    profiles = np.stack([np.bincount(s, minlength=symbols) / len(s) for s in sequences[:500]])
-    overall = np.sqrt(profiles.mean(axis=0))
-    near = np.sqrt(profiles) @ overall
-    seeds = []
-    for _ in range(states):
-        seeds.append(int(near.argmin()) if seeds else int(near.argmax()))
-        near = np.maximum(near if len(seeds) > 1 else 0, np.sqrt(profiles) @ np.sqrt(profiles[seeds[-1]]))
-    emissions = profiles[seeds].T * 100
-    emissions += 20 * profiles.mean(axis=0)[:, None]
-    model = maximise(np.ones(states), np.eye(states) * 50 + 1, emissions)
-    for _ in range(rounds):
-        model = maximise(*expected_counts(model, sequences))
-    return model
+def starting_model(frequencies: np.ndarray, states: int, lean: float = 4.0) -> Model:
+    """Starting values from the symbols' frequencies: each state leans towards its own share of the symbols.
+
+    Symbols are dealt out in turn. If they are numbered by a hash, the shares
+    differ only by chance, and Baum-Welch finds out what sets them apart.
+    """
+    turn = np.arange(len(frequencies))[:, None] % states == np.arange(states)
+    return maximise(np.ones(states), np.eye(states) * 50 + 1, frequencies[:, None] * np.where(turn, lean, 1.0))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from siteatlas.llm.hidden_markov import Model, expected_counts, initial_model, log_likelihoods, maximise
+from siteatlas.llm.hidden_markov import Model, expected_counts, log_likelihoods, maximise, starting_model
 from siteatlas.llm.text_arrays import blocks, words
 from siteatlas.session import stored_once
 from siteatlas.sources.tables import read_table
@@ -52,6 +52,12 @@ class Vocabulary:
     distinct: int
     rare_mass: int  # sum of count + 1 over words without a symbol, and 1 for unseen words
 
+    def frequencies(self) -> np.ndarray:
+        """Occurrences of each symbol in the training texts."""
+        out = np.bincount(self.symbols, self.counts, self.n_symbols)
+        out[RARE] += self.total - out.sum()
+        return out
+
 
 def build_vocabulary(counts: DataFrame, max_words: int, max_symbols: int) -> Vocabulary:
     """Take the most frequent words whole count classes at a time, at most ``max_words`` of them."""
@@ -144,45 +150,52 @@ def _portions(sequences: list[np.ndarray], tokens: int) -> Iterator[list[np.ndar
         yield group
 
 
-def train(encoded: DataFrame, n_symbols: int, states: int = 8, rounds: int = 2, start_texts: int = 1500,
+def train(encoded: DataFrame, frequencies: np.ndarray, states: int = 8, rounds: int = 12, settled: float = 0.005,
           piece: int = 512) -> Model:
-    """Baum-Welch over all rows of ``encoded``.
+    """Baum-Welch over all rows of ``encoded``, from the symbols' ``frequencies`` in them.
 
-    Only the starting values come from a sample, of ``start_texts`` texts; each of
-    the ``rounds`` that follow adds up expected counts over every text. Long
-    texts are learned from in pieces of ``piece`` symbols.
+    Each round adds up expected counts over every text. Training ends when a round
+    gains less than ``settled`` a token in log likelihood over the one before,
+    or after ``rounds``. Long texts are learned from in pieces of ``piece`` symbols.
     """
-    spark = encoded.sparkSession
+    spark, n_symbols = encoded.sparkSession, len(frequencies)
     cut = lambda sequences: [s[a:a + piece] for s in sequences for a in range(0, len(s), piece)]
-    sample = encoded.select("_symbols").limit(start_texts).toArrow().column(0)
-    model = initial_model(cut(_sequences(sample)) or [np.zeros(1, np.uint16)], n_symbols, states)
-    ddl = ", ".join(["place long"] + [f"s{k} double" for k in range(states)])
     names = [f"s{k}" for k in range(states)]
+    ddl = ", ".join(["place long"] + [f"{c} double" for c in names])
+    rows = 2 + states + n_symbols
+    model, before = starting_model(frequencies, states), -np.inf
 
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            # One row for the starts, one for each state's moves, one for each symbol.
-            counts = np.zeros((1 + states + n_symbols, states))
+            # One row for the likelihood, one for the starts, one for each state's moves, one for each symbol.
+            counts = np.zeros((rows, states))
             for batch in batches:
                 for at in range(0, len(batch), 2000):
                     for group in _portions(cut(_sequences(batch.column(0).slice(at, 2000))), 500_000):
-                        counts += np.vstack(expected_counts(shared.value, group))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts)))] + [pa.array(c) for c in counts.T], names=["place", *names])
+                        *found, likelihood = expected_counts(shared.value, group)
+                        counts[0, 0] += likelihood
+                        counts[1:] += np.vstack(found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(rows))] + [pa.array(c) for c in counts.T], names=["place", *names])
 
         summed = encoded.select("_symbols").mapInArrow(expect, ddl).groupBy("place").agg(*[F.sum(c).alias(c) for c in names])
         table = summed.toArrow()
-        counts = np.zeros((1 + states + n_symbols, states))
-        if len(table):
-            counts[table.column("place").to_numpy()] = np.stack([table.column(c).to_numpy() for c in names], axis=1)
-            model = maximise(counts[0], counts[1:1 + states], counts[1 + states:])
         shared.unpersist()
+        if not len(table):
+            break
+        counts = np.zeros((rows, states))
+        counts[table.column("place").to_numpy()] = np.stack([table.column(c).to_numpy() for c in names], axis=1)
+        model = maximise(counts[1], counts[2:2 + states], counts[2 + states:])
+        likelihood = counts[0, 0] / max(frequencies.sum(), 1)
+        if likelihood - before < settled:
+            break
+        before = likelihood
     return model
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text", max_words: int = 1_000_000,
-                max_symbols: int = 16_000, states: int = 8) -> DataFrame:
+                max_symbols: int = 65_000, states: int = 8) -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``training`` holds.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
@@ -199,7 +212,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", max_w
     counts = stored_once(count_words(docs.where("_training"), text_col), "word-counts")
     vocabulary = build_vocabulary(counts, max_words, max_symbols)
     encoded = stored_once(encode(docs, vocabulary, text_col), "symbols")
-    shared = docs.sparkSession.sparkContext.broadcast(train(encoded.where("_training"), vocabulary.n_symbols, states))
+    shared = docs.sparkSession.sparkContext.broadcast(train(encoded.where("_training"), vocabulary.frequencies(), states))
 
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -231,7 +231,7 @@ def test_forward_recursion_sums_over_all_paths():
         for a in (0, 1) for b in (0, 1) for c in (0, 1))
     assert hidden_markov.log_likelihoods(model, [text[:1], text])[1] == pytest.approx(np.log(total))
     before = sum(hidden_markov.log_likelihoods(model, [text, text[::-1]]))
-    better = hidden_markov.maximise(*hidden_markov.expected_counts(model, [text, text[::-1]]), prior=0)
+    better = hidden_markov.maximise(*hidden_markov.expected_counts(model, [text, text[::-1]])[:3], prior=0)
     assert sum(hidden_markov.log_likelihoods(better, [text, text[::-1]])) >= before - 0.5
 
 
