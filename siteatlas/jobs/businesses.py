@@ -15,6 +15,15 @@ def distinct_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.distinct_businesses(common.universe(common.inputs(spark, data_dir)))
 
 
+def employment_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs and sales that Black-owned and other businesses of each community area account for."""
+    inp = common.inputs(spark, data_dir)
+    registries = common.registries(inp)
+    universe = common.universe(inp, registries)
+    tagged = U.tag_areas(B.sites_with_staff(universe, registries.establishments), inp.community_areas)
+    return B.employment_by_ownership(tagged, B.business_members(universe))
+
+
 def license_operating_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each licensed site was in business, its licenses merged across renewals."""
     return B.operating_periods(common.inputs(spark, data_dir).business_licenses)

@@ -17,6 +17,8 @@ from siteatlas.plans import universe as U
 from siteatlas.session import work_dir
 from siteatlas.sources.csv import csv_sink
 from siteatlas.sources.geojson import geojson_sink
+from siteatlas.sources.raw_files import read_raw_table
+from siteatlas.sources.tables import Inputs
 
 
 def business_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +123,23 @@ def sites_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sel.count_by(_selected(common.inputs(spark, data_dir)), ["source"])
 
 
+def site_selection_from_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """From raw CSV and GeoJSON files to the exported universe and selection; returns the selected sites per source.
+
+    ``universe`` and ``selected_sites`` are written under ``out_dir`` as CSV and
+    GeoJSON, replacing earlier output.
+    """
+    out = out_dir or work_dir(spark, "site_selection_from_files", folder)
+    inp = Inputs(spark, folder, read_raw_table)
+    universe = _stored(spark, common.universe(inp), os.path.join(out, "universe", "table"))
+    write_sites(universe, os.path.join(out, "universe"))
+    tagged = U.tag_areas(universe, inp.community_areas)
+    selected = Sel.selected_sites(tagged, common.majority_areas(inp), inp.community_areas)
+    selected = _stored(spark, selected, os.path.join(out, "selected_sites", "table"))
+    write_sites(selected, os.path.join(out, "selected_sites"))
+    return Sel.count_by(selected, ["source"])
+
+
 def selected_sites_by_area_and_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected site counts per majority-Black area and source."""
     return Sel.count_by(_selected(common.inputs(spark, data_dir)), ["community", "source"])

@@ -25,12 +25,12 @@ def same_business_fields(name: Column, street_address: Column, phone: Column) ->
     ]
 
 
-def distinct_businesses(universe: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """One row per business with its rows, sources and strongest ownership label.
+def business_members(universe: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """The business of every ``universe_id``, with the id's rows (``n``), sources (``from``) and label (``strength``).
 
     Rows are one business when they share ``universe_id`` or agree in two of
     name, street address and phone, also through other rows. ``business_id``
-    is the lowest ``universe_id``; every row of the universe is counted once.
+    is the lowest ``universe_id``.
     """
     rows = stored_once(universe.select(
         "universe_id", "source", "black_owned", *same_business_fields(F.col("name"), F.col("street_address"), F.col("phone"))), "businesses")
@@ -38,14 +38,61 @@ def distinct_businesses(universe: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY
     per_id = rows.groupBy("universe_id").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("source").alias("from"), F.min(strength).alias("strength"))
     groups = agreeing_groups(rows, "universe_id", ["same_name", "same_street", "same_phone"], hot_key_rows=hot_key_rows)
-    joined = per_id.join(groups, "universe_id", "left").groupBy(F.coalesce("group", "universe_id").alias("business_id"))
-    return joined.agg(
+    joined = per_id.join(groups, "universe_id", "left")
+    return joined.select("universe_id", F.coalesce("group", "universe_id").alias("business_id"), "n", "from", "strength")
+
+
+def strongest_label() -> Column:
+    """The strongest ownership label among the members of a group."""
+    return F.element_at(F.array(*map(F.lit, LABELS_BY_STRENGTH)), F.min("strength").cast("int")).alias("black_owned")
+
+
+def distinct_businesses(universe: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """One row per business with its rows, sources and strongest ownership label; see ``business_members``."""
+    return business_members(universe, hot_key_rows).groupBy("business_id").agg(
         F.sum("n").alias("n_rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("from")))).alias("sources"),
-        F.element_at(F.array(*map(F.lit, LABELS_BY_STRENGTH)), F.min("strength").cast("int")).alias("black_owned"),
+        strongest_label(),
     )
 
 
+def sites_with_staff(universe: DataFrame, establishments: DataFrame) -> DataFrame:
+    """The universe's places with ``employees`` and ``sales``, which only establishments have.
+
+    ``establishments`` are the sites that the universe holds as source
+    ``infogroup``; they take those rows' place, so repeated ids keep their own values.
+    """
+    sales = F.col("sales_volume_9_location")
+    finite = F.when(~F.isnan(sales) & (F.abs(sales) != float("inf")), sales)
+    staffed = establishments.select(
+        "universe_id", F.col("geometry.x").alias("lon"), F.col("geometry.y").alias("lat"),
+        F.col("employee_size_5_location").alias("employees"), finite.alias("sales"))
+    others = universe.filter("source != 'infogroup'").select("universe_id", "lon", "lat")
+    return staffed.unionByName(others, allowMissingColumns=True)
+
+
+def employment_by_ownership(tagged: DataFrame, members: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Businesses, employees and sales for every area and ownership label.
+
+    ``tagged`` are the rows of ``sites_with_staff`` with their ``community``. A
+    site counts under the strongest label of its business (``business_members``),
+    and a business in each area where it has a site.
+    """
+    members = stored_once(members.select("universe_id", "business_id", "strength"), "business_members")
+    labels = members.groupBy(F.col("business_id").alias("labelled")).agg(strongest_label())
+    labelled = skew_split_join(
+        members.select("universe_id", "business_id"), labels, ["business_id"], ["labelled"], hot_key_rows=hot_key_rows)
+    # One row for each id and area, so that ids with many rows are no hot keys.
+    per_id = tagged.filter(F.col("community").isNotNull()).groupBy("universe_id", "community").agg(
+        F.sum("employees").alias("employees"), F.sum("sales").alias("sales"))
+    per_business = per_id.join(labelled, "universe_id").groupBy("community", "black_owned", "business_id").agg(
+        F.sum("employees").alias("employees"), F.sum("sales").alias("sales"))
+    return per_business.groupBy("community", "black_owned").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        F.coalesce(F.sum("employees"), F.lit(0)).alias("n_employees"),
+        F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
+
+
 def operating_periods(
     licenses: DataFrame, keys: tuple[str, ...] = LICENSED_SITE, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
 ) -> DataFrame:

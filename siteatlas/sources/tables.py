@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,16 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy access to the input tables of one folder: ``Inputs(spark, d).business_licenses``."""
+    """Lazy access to the input tables of one folder: ``Inputs(spark, d).business_licenses``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``read`` is called once for each table that is used.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame] = read_table
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self._read = read
         self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = self._read(self.spark, self.data_dir, name)
         return self._tables[name]

@@ -56,3 +56,27 @@ def test_periods_and_turnover(spark):
     assert {(r.community, r.year): (r.majority_black, r.n_opened, r.n_closed, r.n_open) for r in rows} == {
         ("EAST", 2015): (False, 1, 0, 1), ("EAST", 2016): (False, 1, 1, 1), ("WEST", 2015): (True, 0, 0, 0), ("WEST", 2016): (True, 1, 0, 1),
         ("EMPTY", 2015): (False, 0, 0, 0), ("EMPTY", 2016): (False, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("hot_key_rows", [1_000_000, 1])
+def test_employment_follows_the_strongest_label(spark, hot_key_rows):
+    universe = spark.createDataFrame([
+        ("c1", "Corner Shop", "1 Main St", "123", "certified", "confirmed"),
+        ("e1", "CORNER SHOP", "1 Main St", None, "infogroup", "unverified"),  # the same business as c1
+        ("e1", "Corner Shop", "1 Main St", None, "infogroup", "unverified"),  # a repeated id with its own values
+        ("e2", "Bakery", "2 Elm St", "456", "infogroup", "unverified"),
+        ("e3", "Far away", "3 Oak St", "789", "infogroup", "unverified"),
+    ], UNIVERSE)
+    nan, inf = float("nan"), float("inf")
+    sites = [("e1", "EAST", 5, 10.0), ("e1", "WEST", 7, 1.5), ("e2", "EAST", None, None), ("c1", "EAST", None, None), ("e3", None, 9, 9.0)]
+    tagged = spark.createDataFrame(sites, "universe_id string, community string, employees long, sales double")
+    got = B.employment_by_ownership(tagged, B.business_members(universe), hot_key_rows).collect()
+    assert sorted(map(tuple, got)) == [
+        ("EAST", "confirmed", 1, 5, 10.0), ("EAST", "unverified", 1, 0, 0.0), ("WEST", "confirmed", 1, 7, 1.5)]
+
+    establishments = spark.createDataFrame(
+        [("e1", (1.0, 2.0), 5, nan), ("e1", (1.0, 2.0), 6, inf), ("e2", (1.0, 2.0), None, 3.0)],
+        "universe_id string, geometry struct<x double, y double>, employee_size_5_location long, sales_volume_9_location double")
+    placed = B.sites_with_staff(universe.selectExpr("*", "0D AS lon", "0D AS lat"), establishments)
+    assert sorted(map(tuple, placed.collect()), key=str) == [
+        ("c1", 0.0, 0.0, None, None), ("e1", 1.0, 2.0, 5, None), ("e1", 1.0, 2.0, 6, None), ("e2", 1.0, 2.0, None, 3.0)]
