@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from siteatlas.llm.components import connected_components
 from siteatlas.llm.stored_texts import PACKED, ROW, store_texts, unpack, with_texts
-from siteatlas.llm.text_arrays import blocks, mix, shingles, words
+from siteatlas.llm.text_arrays import blocks, mix, release_memory, shingles, words
 from siteatlas.session import stored_once
 from siteatlas.sources.tables import read_table
 
@@ -122,6 +122,7 @@ def confirm(pairs: DataFrame, stored: DataFrame, size: int, percent: int) -> Dat
                     if 100 * common >= percent * (len(a) + len(b) - common):
                         found.append((row["a_group"], row["b_group"]))
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+        release_memory()
 
     return _both_sides(pairs, stored, PACKED).mapInArrow(check, "a long, b long")
 

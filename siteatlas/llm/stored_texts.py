@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from siteatlas.llm.text_arrays import release_memory
 from siteatlas.session import stored_once
 
 ROW, PACKED = "_row", "_packed"
@@ -28,13 +29,14 @@ def store_texts(docs: DataFrame, text_col: str, purpose: str, extra: str = "",
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, row = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
             texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.large_binary()).fill_null(b"")
             packed = pa.array([packer.compress(t.as_buffer()) for t in texts], pa.binary())
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
             columns += [pa.array(range(row, row + len(texts)), pa.int64()), packed]
             row += len(texts)
             yield pa.RecordBatch.from_arrays(columns + (describe(texts) if describe else []), names=schema.names)
+        release_memory()
 
     return stored_once(docs.mapInArrow(pack, schema), purpose)
 
