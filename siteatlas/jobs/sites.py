@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.jobs import common
+from siteatlas.plans import access
 from siteatlas.plans import audits as A
 from siteatlas.plans import census as C
 from siteatlas.plans import corridors
@@ -171,6 +172,14 @@ def business_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.sites_by_street(_selected(inp), inp.street_segments)
 
 
+def service_access_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the residents of each area live from the nearest grocery, pharmacy and every other kind of place."""
+    inp = common.inputs(spark, data_dir)
+    places = R.located(R.open_places(inp.field_survey), "lat", "lng")
+    places = places.select("placesubtype", F.col("lng").alias("lon"), "lat")
+    return access.access_by_area(common.tract_profile(inp), places)
+
+
 def site_selection_by_survey(
     spark: SparkSession,
     data_dir: str,

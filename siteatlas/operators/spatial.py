@@ -5,13 +5,13 @@ plans a nested-loop join. Both joins here turn the geometry into grid cells so
 that Spark can use an ordinary equi-join, then finish with an exact test:
 
 ``point_in_polygon_join``
-    Each polygon is cut into horizontal strips (one per grid row). A strip keeps
-    the polygon's edges that cross it; each grid cell of the strip keeps only
-    the strip's edges that reach the cell or lie on the side of the strip's
-    nearer end. A ray cast from a point toward that end can only cross those
-    edges, so the exact crossing-parity test needs just the cell's short edge
-    list. A point lies in exactly one cell, so the left join needs no
-    de-duplication.
+    Each polygon is laid on a grid. A cell on its border keeps the edges that
+    run through the cell, and whether the cell's center is inside. The straight
+    way from a point to that center crosses only those edges, so counting the
+    crossings tells exactly whether the point is inside too. Cells that no edge
+    reaches need no edges; between the borders of a large polygon, they are
+    joined up into ever wider ones. A point lies in exactly one cell, so the
+    left join needs no de-duplication.
 
 ``polygon_overlaps`` / ``largest_overlap_join``
     The area of the intersection of two polygon sets is an integral over x of
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import ring_signed_area_sql
 from siteatlas.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, skew_split_join
+from siteatlas.session import stored_once
 
 # Grid cell side in degrees for the point-in-polygon index: 1/128 degree, about
 # 0.9 km north-south, which keeps a few edges per cell for city-sized areas.
@@ -43,6 +44,10 @@ DEFAULT_CELL_SIZE = 1.0 / 128.0
 DEFAULT_OVERLAP_CELL_SIZE = 1.0 / 64.0
 # Edge entries (about 60 bytes each) the broadcast cell index may hold.
 DEFAULT_BROADCAST_EDGES = 5_000_000
+# Widths of cells inside large polygons: 1, 8, 64, 512 and 4096 columns.
+WIDE_LEVELS = 5
+# Keeps the cells that only rounding errors put beside an edge.
+SLACK = 1e-9
 # Rounding of the overlap fraction used to rank and to call an overlap zero.
 FRACTION_DIGITS = 9
 # Rounding error of a height difference between two edges, as a share of their heights.
@@ -126,56 +131,105 @@ def polygon_edges(layer: DataFrame, keys: list[str], geom: str = "geometry") ->
     return layer.sparkSession.sql(sql, layer=layer)
 
 
+def polygon_centers(layer: DataFrame, keys: list[str], geom: str = "geometry") -> DataFrame:
+    """Planar centroid of every feature, holes left out: keys, ``lon``, ``lat``.
+
+    A feature without area has the mean of its edges' ends.
+    """
+    corner = F.col(geom)[0][0][0]
+    edges = polygon_edges(layer.select(*keys, geom, corner["x"].alias("_ox"), corner["y"].alias("_oy")), [*keys, "_ox", "_oy"], geom)
+    # Relative to a corner of the feature, so that large coordinates cost no digits.
+    x1, x2, y1, y2 = F.col("x1") - F.col("_ox"), F.col("x2") - F.col("_ox"), F.col("y1") - F.col("_oy"), F.col("y2") - F.col("_oy")
+    area = F.col("orient") * (x1 * y2 - x2 * y1)
+
+    def center(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum((a + b) * area), 3 * F.sum(area)), F.avg((a + b) / 2))
+
+    found = edges.groupBy(*keys, "_ox", "_oy").agg(center(x1, x2).alias("_dx"), center(y1, y2).alias("_dy"))
+    return found.select(*keys, (F.col("_ox") + F.col("_dx")).alias("lon"), (F.col("_oy") + F.col("_dy")).alias("lat"))
+
+
 def polygon_cell_index(
-    layer: DataFrame, keys: list[str], geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE
+    layer: DataFrame, keys: list[str], geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE, levels: int = 1
 ) -> DataFrame:
-    """Grid cells of every polygon with the edges a point in the cell must test.
-
-    Columns: the keys, ``_cell_r``, ``_cell_c``, ``_cell_left``,
-    ``_cell_inside`` and ``_cell_edges`` (array of ``struct<part, x1, y1, x2,
-    y2, cmin, cmax>``).
-
-    A cell that no edge of its strip reaches holds no boundary point, so it
-    lies wholly inside or wholly outside: its center is tested once here, an
-    outside cell is left out and an inside cell is kept with ``_cell_inside``
-    and no edges. In any other cell a point's ray runs to the nearer end of
-    the strip: rightward in the right half of the strip's column span,
-    leftward (``_cell_left``) in the left half, and the cell keeps the strip's
-    edges that reach its column or lie on the ray's side. Cells beyond every
-    edge of the strip are omitted, since nothing there can be inside.
+    """Grid cells of every polygon with what a point in the cell must be tested against.
+
+    Columns: the keys, ``_cell_level``, ``_cell_r``, ``_cell_c``,
+    ``_cell_inside``, ``_from_x``, ``_from_y``, ``_from_parts`` and
+    ``_cell_edges`` (array of ``struct<part, x1, y1, x2, y2, cmin, cmax>``).
+
+    A cell that no edge reaches lies wholly inside (``_cell_inside``, no edges)
+    or wholly outside (left out). Any other cell has a start point whose place
+    is known: ``_from_parts`` are the polygon parts around it. It is the cell's
+    center or, should an edge run through that, a point left of the polygon,
+    with all edges on the way there.
+
+    Cells of level k are one row high and ``8^k`` columns wide. With one level
+    the index grows with the polygons' areas, with more only with their borders.
     """
     k = ", ".join(_q(c) for c in keys)
-    center_x = f"((_cell_c + 0.5D) * {_num(cell_size)})"
-    center_y = f"((_cell_r + 0.5D) * {_num(cell_size)})"
-    center_inside = _odd_parts_sql("_strip_edges", center_x, center_y, "false")
+    size = _num(cell_size)
+    at = "(e.x1 + ({y} - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1))"
+    ends = [at.format(y=y) for y in (f"greatest(least(e.y1, e.y2), _cell_r * {size})",
+                                     f"least(greatest(e.y1, e.y2), (_cell_r + 1) * {size})")]
+    # The part of an edge within a strip, a little longer for rounding but no longer than the edge.
+    left = f"if(e.y1 = e.y2, least(e.x1, e.x2), greatest(least(e.x1, e.x2), least({', '.join(ends)}) - {_num(SLACK)}))"
+    right = f"if(e.y1 = e.y2, greatest(e.x1, e.x2), least(greatest(e.x1, e.x2), greatest({', '.join(ends)}) + {_num(SLACK)}))"
+    center_x, center_y = f"((c + 0.5D) * {size})", f"((_cell_r + 0.5D) * {size})"
+    around_center = _odd_parts_sql("_mid_edges", _ray_crosses_sql(center_x, center_y), _NO_PARTS)
+    on_edge = _on_edge_sql("b.edges", center_x.replace("c +", "b.c +"), center_y)
+    wide = ", ".join(_wide_cells_sql(level, level == levels - 1) for level in range(levels))
     sql = "WITH " + _edges_sql("{layer}", keys, geom, "a") + f""",
 cell_edges AS (
-  SELECT {k},
-         {_idx('least(y1, y2)', cell_size)} AS _r0, {_idx('greatest(y1, y2)', cell_size)} AS _r1,
-         named_struct('part', part, 'x1', x1, 'y1', y1, 'x2', x2, 'y2', y2,
-                      'cmin', {_idx('least(x1, x2)', cell_size)},
-                      'cmax', {_idx('greatest(x1, x2)', cell_size)}) AS _edge
-  FROM a_edges
+  SELECT {k}, _cell_r, named_struct('part', e.part, 'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2,
+                                    'cmin', {_idx(left, cell_size)}, 'cmax', {_idx(right, cell_size)}) AS _edge
+  FROM a_edges e
+  LATERAL VIEW explode(sequence({_idx('least(e.y1, e.y2)', cell_size)}, {_idx('greatest(e.y1, e.y2)', cell_size)})) _sr AS _cell_r
 ),
 strips AS (
-  SELECT {k}, _cell_r, collect_list(_edge) AS _strip_edges, min(_edge.cmin) AS _c0, max(_edge.cmax) AS _c1
-  FROM cell_edges LATERAL VIEW explode(sequence(_r0, _r1)) _sr AS _cell_r
-  GROUP BY {k}, _cell_r
+  SELECT {k}, _cell_r, collect_list(_edge) AS _strip_edges FROM cell_edges GROUP BY {k}, _cell_r
+),
+columns AS (  -- inline() has both lists made once for a strip, not again for each of its cells
+  SELECT * FROM strips LATERAL VIEW inline(array(named_struct(
+    '_mid_edges', filter(_strip_edges, e -> (e.y1 > {center_y}) <> (e.y2 > {center_y})),
+    '_hit', array_sort(array_distinct(flatten(transform(_strip_edges, e -> sequence(e.cmin, e.cmax)))))))) _cc
 ),
 cells AS (
-  SELECT {k}, _cell_r, _cell_c, _strip_edges, (_c1 - _cell_c) > (_cell_c - _c0) AS _cell_left,
-         exists(_strip_edges, ed -> ed.cmin <= _cell_c AND ed.cmax >= _cell_c) AS _cell_hit
-  FROM strips LATERAL VIEW explode(sequence(_c0, _c1)) _sc AS _cell_c
+  SELECT {k}, _cell_r, explode(concat(
+    transform(
+      transform(_hit, c -> named_struct('c', c, 'edges', filter(_strip_edges, e -> e.cmin <= c AND e.cmax >= c))),
+      b -> if({on_edge},
+        named_struct('level', 0, 'c', b.c, 'inside', false, 'x', (_hit[0] - 1) * {size}, 'parts', {_NO_PARTS},
+                     'edges', filter(_strip_edges, e -> e.cmin <= b.c)),
+        named_struct('level', 0, 'c', b.c, 'inside', false, 'x', {center_x.replace('c +', 'b.c +')},
+                     'parts', {around_center.replace('(c +', '(b.c +')}, 'edges', b.edges))),
+    flatten(transform(
+      filter(
+        transform(_hit, (h, i) -> named_struct('a', h + 1, 'b', coalesce(get(_hit, i + 1), h) - 1)),
+        g -> g.b >= g.a AND size({around_center.replace('(c +', '(g.a +')}) > 0),
+      g -> concat({wide}))))) AS cell
+  FROM columns
 )
-SELECT {k}, _cell_r, _cell_c, _cell_left, NOT _cell_hit AS _cell_inside,
-       CASE WHEN NOT _cell_hit THEN filter(_strip_edges, ed -> false)
-            WHEN _cell_left THEN filter(_strip_edges, ed -> ed.cmin <= _cell_c)
-            ELSE filter(_strip_edges, ed -> ed.cmax >= _cell_c) END AS _cell_edges
-FROM cells
-WHERE _cell_hit OR ({center_inside})"""
+SELECT {k}, cell.level AS _cell_level, _cell_r, cell.c AS _cell_c, cell.inside AS _cell_inside,
+       cell.x AS _from_x, {center_y} AS _from_y, cell.parts AS _from_parts, cell.edges AS _cell_edges
+FROM cells"""
     return layer.sparkSession.sql(sql, layer=layer)
 
 
+def _wide_cells_sql(level: int, widest: bool) -> str:
+    """Cells of one level that lie in the columns ``g.a`` to ``g.b`` and in no wider cell there."""
+    def ends(n: int) -> tuple[str, str]:
+        side = 8**n
+        return f"CAST(ceil(g.a / {side}D) AS BIGINT)", f"(CAST(floor((g.b + 1) / {side}D) AS BIGINT) - 1)"
+
+    (first, last), (next_first, next_last) = ends(level), ends(level + 1)
+    cells = f"if({last} >= {first}, sequence({first}, greatest({first}, {last})), CAST(array() AS array<bigint>))"
+    if not widest:
+        cells = f"filter({cells}, c -> NOT (floor(c / 8D) BETWEEN {next_first} AND {next_last}))"
+    return (f"transform({cells}, c -> named_struct('level', {level}, 'c', c, 'inside', true, 'x', 0D, 'parts', {_NO_PARTS}, "
+            "'edges', filter(_strip_edges, e -> false)))")
+
+
 def bbox_cell_bounds(layer: DataFrame, geom: str = "geometry", cell_size: float = DEFAULT_CELL_SIZE) -> tuple[int, int]:
     """Upper bounds on the rows and the edge entries of the layer's cell index.
 
@@ -208,45 +262,70 @@ def bbox_cell_count(layer: DataFrame, geom: str = "geometry", cell_size: float =
     return bbox_cell_bounds(layer, geom, cell_size)[0]
 
 
-# Exact point-in-polygon test of (_px, _py) against the edges in _cell_edges.
-# A point in a cell marked _cell_inside is inside; a point on an edge or vertex
-# is inside. Otherwise a ray is cast to +x, or to -x when _cell_left, with
-# crossing parity kept per polygon part so that a multipolygon counts all of
-# its parts. The crossing side test compares cross-product signs instead of
-# dividing, so it is exact whenever the products are; a zero product means the
-# point is on the edge, which the on-edge test decides.
-def _cross_sql(px: str, py: str) -> str:
+_NO_PARTS = "CAST(array() AS array<int>)"
+
+
+def _side_sql(px: str, py: str) -> str:
+    """On which side of edge ``e`` a point lies: the sign of a cross product, 0 on the edge's line."""
     return f"((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1))"
 
 
-def _odd_parts_sql(edges: str, px: str, py: str, leftward: str) -> str:
-    """True when a ray from (px, py) crosses the edges of some part an odd number of times.
+def _ray_crosses_sql(px: str, py: str) -> str:
+    """Whether edge ``e`` crosses the ray that runs from a point to the right."""
+    return f"((e.y1 > {py}) <> (e.y2 > {py}) AND (({_side_sql(px, py)} > 0D) = (e.y2 > e.y1)))"
+
+
+def _way_crosses_sql(px: str, py: str, qx: str, qy: str) -> str:
+    """Whether edge ``e`` crosses the straight way between two points that are not on it.
 
-    Parts numbered below 64 keep their parities as bits of one long (XOR per
-    crossing), which allocates nothing; edges with higher part numbers keep
-    the set of odd parts as an array instead.
+    A vertex on the way counts as lying on one fixed side of it, for both of its
+    edges, so passing through a vertex is one crossing or none or two, as it should be.
     """
-    crosses = (
-        f"((((e.y1 > {py}) <> (e.y2 > {py})) AND ((({_cross_sql(px, py)} > 0D) = (e.y2 > e.y1)) <> {leftward})))"
-    )
-    mask = f"aggregate({edges}, 0L, (acc, e) -> CASE WHEN {crosses} THEN acc ^ shiftleft(1L, e.part) ELSE acc END) <> 0L"
-    parts = (
-        f"size(aggregate({edges}, cast(array() AS array<int>), (acc, e) -> "
-        f"CASE WHEN {crosses} THEN CASE WHEN array_contains(acc, e.part) "
-        "THEN array_remove(acc, e.part) ELSE array_append(acc, e.part) END ELSE acc END)) > 0"
-    )
-    return f"(CASE WHEN exists({edges}, e -> e.part >= 64) THEN {parts} ELSE {mask} END)"
+    def beside(x: str, y: str) -> str:
+        return f"(({qx} - {px}) * ({y} - {py}) - ({qy} - {py}) * ({x} - {px})) > 0D"
 
+    return (f"(({beside('e.x1', 'e.y1')}) <> ({beside('e.x2', 'e.y2')})"
+            f" AND ({_side_sql(px, py)} > 0D) <> ({_side_sql(qx, qy)} > 0D))")
 
-# The range checks come first: they fail for almost every edge and stop the
-# evaluation before the cross product is computed.
-_ON_EDGE = (
-    "exists(_cell_edges, e -> _py >= least(e.y1, e.y2) AND _py <= greatest(e.y1, e.y2)"
-    " AND _px >= least(e.x1, e.x2) AND _px <= greatest(e.x1, e.x2)"
-    f" AND {_cross_sql('_px', '_py')} = 0D)"
-)
-_ODD_PARTS = _odd_parts_sql("_cell_edges", "_px", "_py", "_cell_left")
-POINT_IN_CELL_SQL = f"_cell_inside OR {_ODD_PARTS} OR ({_ON_EDGE})"
+
+def _odd_parts_sql(edges: str, crosses: str, start: str) -> str:
+    """The polygon parts in ``start``, each taken out or put in again at every crossing of its edges."""
+    return (f"aggregate({edges}, {start}, (acc, e) -> CASE WHEN NOT {crosses} THEN acc "
+            "WHEN array_contains(acc, e.part) THEN array_remove(acc, e.part) ELSE array_append(acc, e.part) END)")
+
+
+def _on_edge_sql(edges: str, px: str, py: str) -> str:
+    # The range checks come first: they fail for almost every edge.
+    return (f"exists({edges}, e -> {py} >= least(e.y1, e.y2) AND {py} <= greatest(e.y1, e.y2)"
+            f" AND {px} >= least(e.x1, e.x2) AND {px} <= greatest(e.x1, e.x2) AND {_side_sql(px, py)} = 0D)")
+
+
+def _point_in_cell_sql() -> str:
+    """Exact test of the point (_px, _py) in its cell; a point on an edge or vertex is inside.
+
+    Crossings are counted per polygon part, so that a multipolygon counts all of
+    its parts. Parts numbered below 64 are bits of one long, which allocates
+    nothing; with higher numbers the odd parts are kept as an array.
+    """
+    crosses = _way_crosses_sql("_px", "_py", "_from_x", "_from_y")
+    bits = "aggregate(_from_parts, 0L, (acc, p) -> acc ^ shiftleft(1L, p))"
+    mask = f"aggregate(_cell_edges, {bits}, (acc, e) -> CASE WHEN {crosses} THEN acc ^ shiftleft(1L, e.part) ELSE acc END) <> 0L"
+    many = "exists(_cell_edges, e -> e.part >= 64) OR exists(_from_parts, p -> p >= 64)"
+    parts = f"size({_odd_parts_sql('_cell_edges', crosses, '_from_parts')}) > 0"
+    return f"_cell_inside OR (CASE WHEN {many} THEN {parts} ELSE {mask} END) OR {_on_edge_sql('_cell_edges', '_px', '_py')}"
+
+
+POINT_IN_CELL_SQL = _point_in_cell_sql()
+
+
+def _cells_with_points(pts: DataFrame, polygons: DataFrame, keys: list[str], geom: str, cell_size: float) -> DataFrame:
+    """The polygons' index for only those cells that hold points, found through cells of several widths."""
+    index = polygon_cell_index(polygons, keys, geom, cell_size, WIDE_LEVELS)
+    widths = F.array(*[F.struct(F.lit(n).alias("_level"), F.shiftright("_pc", 3 * n).alias("_wide_c")) for n in range(WIDE_LEVELS)])
+    held = pts.select("_pr", "_pc").dropna().distinct().select("*", F.inline(widths))
+    on = (F.col("_pr") == F.col("_cell_r")) & (F.col("_level") == F.col("_cell_level")) & (F.col("_wide_c") == F.col("_cell_c"))
+    found = held.join(index, on).drop("_cell_r", "_cell_c", "_level", "_wide_c")
+    return stored_once(found.withColumnsRenamed({"_pr": "_cell_r", "_pc": "_cell_c"}), "point_cells")
 
 
 def point_in_polygon_join(
@@ -270,8 +349,10 @@ def point_in_polygon_join(
 
     The cell index is broadcast when ``bbox_cell_bounds`` proves it has at
     most ``max_broadcast_cells`` rows and ``max_broadcast_edges`` edge
-    entries, so the points are never shuffled. Beyond
-    that both sides shuffle on the cell; a cell holding more than
+    entries, so the points are never shuffled. For larger polygons only the
+    cells that hold points are looked up, in an index that grows with the
+    polygons' borders, and counted. If they are too many as well,
+    both sides shuffle on the cell; a cell holding more than
     ``hot_cell_points`` points (one busy address) has its points salted over
     ``salt_buckets`` tasks, each meeting a copy of that cell's index rows only.
     """
@@ -289,8 +370,12 @@ def point_in_polygon_join(
         _cell(py, cell_size).alias("_pr"),
         _cell(px, cell_size).alias("_pc"),
     )
-    cells = polygon_cell_index(polygons, keys, geom, cell_size)
     n_cells, n_edges = bbox_cell_bounds(polygons, geom, cell_size)
+    if (n_cells <= max_broadcast_cells and n_edges <= max_broadcast_edges) or points.isStreaming:
+        cells = polygon_cell_index(polygons, keys, geom, cell_size)
+    else:
+        cells = _cells_with_points(pts, polygons, keys, geom, cell_size)
+        n_cells, n_edges = cells.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("_cell_edges")), F.lit(0))).first()
     if n_cells <= max_broadcast_cells and n_edges <= max_broadcast_edges:
         cond = (F.col("_pr") == F.col("_cell_r")) & (F.col("_pc") == F.col("_cell_c"))
         joined = pts.join(F.broadcast(cells), cond & F.expr(POINT_IN_CELL_SQL), "left")
@@ -353,9 +438,10 @@ def polygon_overlaps(
 
     Candidate pairs come from box cells (side ``cell_size``) joined on the
     cell, each pair kept only in the cell holding the lower-left corner of the
-    two boxes' intersection. Edges are cut at x-slab borders and paired by an
-    equi-join on the pair and the slab, so no polygon pair compares every edge
-    with every other. The slab width follows the edges' own lengths (see
+    two boxes' intersection. Edges are cut at x-slab borders. A pair is spread over
+    the slabs that its boxes share, and meets the edges of each polygon there by
+    an equi-join on polygon and slab. So no pair compares every edge with every
+    other, and a large polygon's edges meet only the small ones in their slab. The slab width follows the edges' own lengths (see
     ``slab_width_for``) unless given, so a slab meets only a few edges of each
     boundary pass however detailed the boundaries are.
     """
@@ -399,17 +485,20 @@ def polygon_overlaps(
         + _edges_sql("{right}", right_keys, geom, "r") + ",\n"
         + bb("l", lk) + ",\n" + bb("r", rk) + f""",
 pairs AS (
-  SELECT {pl}, {pr} FROM l_cells l JOIN r_cells r ON l._gr = r._gr AND l._gc = r._gc
+  SELECT {pl}, {pr}, greatest(l.minx, r.minx) AS _from, least(l.maxx, r.maxx) AS _to FROM l_cells l JOIN r_cells r ON l._gr = r._gr AND l._gc = r._gc
   WHERE l.minx < r.maxx AND r.minx < l.maxx AND l.miny < r.maxy AND r.miny < l.maxy
     AND {_idx('greatest(l.minx, r.minx)', s)} = l._gc AND {_idx('greatest(l.miny, r.miny)', s)} = l._gr
 ),
+shared AS (
+  SELECT * FROM pairs LATERAL VIEW explode(sequence({_idx('_from', w)}, {_idx('_to', w)})) _sh AS _slab
+),
 ep AS (
   SELECT {", ".join(f"p.{_q(c)}" for c in left_keys + right_keys)}, a.sgn * b.sgn AS ss,
          greatest(a.xa, b.xa) AS xl, least(a.xb, b.xb) AS xr,
          a.x1 AS ax1, a.y1 AS ay1, a.x2 AS ax2, a.y2 AS ay2, b.x1 AS bx1, b.y1 AS by1, b.x2 AS bx2, b.y2 AS by2
-  FROM pairs p
-  JOIN l_slab a ON {on('p', 'a', left_keys)}
-  JOIN r_slab b ON {on('p', 'b', right_keys)} AND a._slab = b._slab
+  FROM shared p
+  JOIN l_slab a ON {on('p', 'a', left_keys)} AND p._slab = a._slab
+  JOIN r_slab b ON {on('p', 'b', right_keys)} AND p._slab = b._slab
 ),
 ed AS (
   SELECT {lk}, {rk}, ss, xr - xl AS w, abs(ay1) + abs(ay2) + abs(by1) + abs(by2) AS size,

@@ -198,3 +198,64 @@ def test_a_tiny_overlap_counts_and_a_touch_does_not(spark):
     rows = S.overlap_fractions(large, ["big"], small, ["place"]).collect()
     assert [r.place for r in rows] == ["inside"]
     assert rows[0].overlap_area == pytest.approx(2.5e-9, rel=1e-4)
+
+
+def coast(cx, cy, radius, corners, rnd):
+    """A closed, ragged outline around a center; every vertex lies on a grid of 1/16 degree."""
+    import math
+    out = []
+    for i in range(corners):
+        a, r = 2 * math.pi * i / corners, radius * rnd.uniform(0.85, 1.0)
+        out.append((round((cx + r * math.cos(a)) * 16) / 16, round((cy + r * math.sin(a)) * 16) / 16))
+    return ring(*out)
+
+
+def is_inside(x, y, polygons):
+    """Even-odd rule over the rings of each part; points on an edge are inside."""
+    found = False
+    for part in polygons:
+        odd = False
+        for r in part:
+            for a, b in zip(r, r[1:]):
+                side = (b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"])
+                if side == 0 and min(a["x"], b["x"]) <= x <= max(a["x"], b["x"]) and min(a["y"], b["y"]) <= y <= max(a["y"], b["y"]):
+                    return True
+                if (a["y"] > y) != (b["y"] > y) and (side > 0) == (b["y"] > a["y"]):
+                    odd = not odd
+        found = found or odd
+    return found
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_cells": 20_000}, {"max_broadcast_cells": 0, "hot_cell_points": 3}])
+def test_a_continent_among_small_areas_equals_brute_force(spark, limits):
+    rnd = random.Random(11)
+    shapes = {"continent": [[coast(0, 0, 20, 1500, rnd), coast(3, 2, 4, 60, rnd)], [coast(30, 0, 2, 40, rnd)]]}
+    shapes |= {f"town{i}": [[coast(rnd.uniform(-15, 15), rnd.uniform(-15, 15), 0.6, 12, rnd)]] for i in range(15)}
+    # Random places, places on the vertices' grid, vertices themselves and centers of cells.
+    pts = [(rnd.uniform(-22, 33), rnd.uniform(-22, 22)) for _ in range(400)]
+    pts += [(rnd.randint(-320, 320) / 16, rnd.randint(-320, 320) / 16) for _ in range(300)]
+    pts += [(v["x"], v["y"]) for name in shapes for v in shapes[name][0][0][:20]]
+    pts += [(v["x"] + 1 / 16, v["y"]) for v in shapes["continent"][0][0][::10]]
+    areas = layer(spark, "name", list(shapes.items()))
+    joined = S.point_in_polygon_join(points(spark, pts), "px", "py", areas, ["name"], cell_size=1 / 8, **limits)
+    want = []
+    for x, y in pts:
+        want += [(x, y, name) for name in shapes if is_inside(x, y, shapes[name])] or [(x, y, "")]
+    assert sorted((r.px, r.py, r.name or "") for r in joined.collect()) == sorted(want)
+
+
+def test_only_border_cells_hold_edges_and_wide_cells_fill_the_rest(spark):
+    areas = layer(spark, "name", [("land", [[box(0.5, 0.5, 400.5, 40.5)]])])
+    single = S.polygon_cell_index(areas, ["name"], cell_size=1.0).collect()
+    wide = S.polygon_cell_index(areas, ["name"], cell_size=1.0, levels=S.WIDE_LEVELS).collect()
+    assert len(single) == 401 * 41 and len(wide) < 2500
+    assert all((len(r._cell_edges) > 0) == (not r._cell_inside) for r in wide)
+    covered = [(r._cell_r, c) for r in wide for c in range(r._cell_c * 8**r._cell_level, (r._cell_c + 1) * 8**r._cell_level)]
+    assert sorted(covered) == sorted((r._cell_r, r._cell_c) for r in single)
+
+
+def test_a_large_polygon_meets_only_the_small_ones_of_a_slab(spark):
+    land = layer(spark, "big", [("land", [[box(0, 0, 64, 8)]])])
+    plots = layer(spark, "plot", [(f"{i}-{j}", [[box(i + 0.25, j + 0.25, i + 0.75, j + 0.5)]]) for i in range(64) for j in range(8)])
+    rows = S.polygon_overlaps(land, ["big"], plots, ["plot"], cell_size=1.0, slab_width=1.0).collect()
+    assert len(rows) == 512 and all(r.overlap_area == pytest.approx(0.125) for r in rows)
