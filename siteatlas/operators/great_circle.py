@@ -9,6 +9,8 @@ that begins beyond the far corner of another cannot hold the nearest place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ LEVELS = 5
 AXES = ("x", "y", "z")
 # Keeps cubes that only rounding errors put behind the limit.
 SLACK = 1e-6
+# Each point opens some hundred cubes for every kind, so even a short list of points is spread over many tasks.
+POINTS_PER_TASK = 32
 
 
 def in_space(lon: Column, lat: Column) -> dict[str, Column]:
@@ -56,9 +60,12 @@ def nearest_of_each_kind(
     spots = stored_once(spots.select("*", *[F.floor(F.col(a) / CUBE_SIZE).alias(f"c{a}") for a in AXES]), "places_in_space")
     hint = F.broadcast if has_at_most(spots, max_broadcast_rows) else lambda table: table
 
-    start = points.select(*keys, lon, lat).dropna(subset=[lon, lat]).repartition(*keys)
+    start = stored_once(points.select(*keys, lon, lat).dropna(subset=[lon, lat]), "points_in_space")
+    # A stated number of tasks stays: going by bytes, Spark would join them up into one.
+    start = start.repartition(max(1, math.ceil(start.count() / POINTS_PER_TASK)), *keys)
     found = start.select(
-        *keys, *[v.alias(f"p{a}") for a, v in in_space(F.col(lon), F.col(lat)).items()], *[F.lit(0).cast("long").alias(f"n{a}") for a in AXES])
+        *keys, *[v.alias(f"p{a}") for a, v in in_space(F.col(lon), F.col(lat)).items()], *[F.lit(0).cast("long").alias(f"n{a}") for a in AXES],
+        F.lit(float("inf")).alias("limit"))
     for level in range(LEVELS - 1, -1, -1):
         side = CUBE_SIZE * 8**level
         cubes = hint(spots.select("kind", *[F.shiftright(f"c{a}", 3 * level).alias(f"c{a}") for a in AXES]).distinct())
@@ -70,8 +77,9 @@ def nearest_of_each_kind(
         low = [F.col(f"n{a}") * side - F.col(f"p{a}") for a in AXES]
         near = _length([F.greatest(v, -v - side, F.lit(0.0)) for v in low])
         far = _length([F.greatest(F.abs(v), F.abs(v + side)) for v in low])
-        limit = F.min(far).over(Window.partitionBy(*keys, "kind"))
-        found = found.withColumn("limit", limit + SLACK).filter(near <= F.col("limit")).drop("limit")
+        # What the wider cubes rule out need not be sorted for the new limit.
+        found = found.filter(near <= F.col("limit"))
+        found = found.withColumn("limit", F.min(far).over(Window.partitionBy(*keys, "kind")) + SLACK).filter(near <= F.col("limit"))
 
     found = found.withColumnRenamed("kind", "of_kind")
     met = found.join(hint(spots), [F.col("of_kind") == F.col("kind"), *[F.col(f"n{a}") == F.col(f"c{a}") for a in AXES]])

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import MULTIPOLYGON_DDL
 from siteatlas.operators.great_circle import nearest_of_each_kind
@@ -57,3 +58,11 @@ def test_access_is_weighted_by_residents(spark):
     degree = haversine((0, 0), (1, 0))
     assert got["north"] == (pytest.approx(1.5 * degree), None)
     assert got["south"] == (None, pytest.approx(4 * degree))
+
+
+def test_search_of_few_points_is_spread_over_tasks(spark):
+    points = spark.range(200).selectExpr("id", "-88 + id / 200 AS lon", "41.5D AS lat")
+    places = spark.createDataFrame([("a", -87.5, 41.5), ("b", -87.2, 41.7)], "type string, lon double, lat double")
+    found = nearest_of_each_kind(points, ["id"], places, "type")
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) <= 200
