@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from siteatlas.functions.numeric import ratio
 from siteatlas.functions.text import strip_blanks
 from siteatlas.operators.fuzzy import edits, searched_halves, stored_halves
-from siteatlas.operators.joins import DEFAULT_HOT_KEY_ROWS, skew_split_join
+from siteatlas.operators.joins import DEFAULT_HOT_KEY_ROWS, broadcast_if_bounded, skew_split_join
 from siteatlas.plans.registries import BLACK_OWNED_ETHNICITIES
 from siteatlas.session import stored_once
 
 LABELS = ("strong", "probable", "possible")
 # Score from which an account counts as likely Black-owned.
 LIKELY_SHARE = 0.5
+# Pairs of similar first or last names (about 60 bytes each) that may be broadcast.
+MAX_BROADCAST_SPELLINGS = 1_000_000
 
 
 def plain_name(name: Column) -> Column:
@@ -44,27 +46,47 @@ def is_black(ethnicity: Column) -> Column:
     return F.coalesce(F.upper(strip_blanks(ethnicity)).isin([e.upper() for e in BLACK_OWNED_ETHNICITIES]), F.lit(False))
 
 
+def similar_words(searched: DataFrame, stored: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Pairs of words at most one edit apart: ``word``, ``their_word`` and ``edits`` (0 or 1).
+
+    Both tables have one column, of distinct words.
+    """
+    left = searched.toDF("word").select("word", F.explode(searched_halves(F.col("word"))).alias("key"))
+    right = stored.toDF("their_word").select("their_word", F.explode(stored_halves(F.col("their_word"))).alias("their_key"))
+    pairs = skew_split_join(left, right, "key", "their_key", hot_key_rows=hot_key_rows)
+    pairs = pairs.select("word", "their_word", edits(F.col("word"), F.col("their_word")).alias("edits"))
+    return pairs.filter(F.col("edits").isNotNull()).distinct()
+
+
 def similar_names(searched: DataFrame, stored: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Pairs of full names with at most one difference in each part.
 
     Both tables hold distinct names (``first``, ``last``), so a name borne by
-    many people is compared once. Returns ``first``, ``last``, ``their_first``,
+    many people is compared once. Far fewer first and last names are in use than
+    full names: those are compared, and a full name then only looks up the
+    spellings found for its parts. Returns ``first``, ``last``, ``their_first``,
     ``their_last`` and ``differences`` (0 to 2).
     """
-    def keys(firsts: Column, lasts: Column) -> Column:
-        return F.explode(F.flatten(F.transform(firsts, lambda a: F.transform(lasts, lambda b: F.xxhash64(a, b)))))
+    def spellings(part: str) -> DataFrame:
+        return similar_words(searched.select(part).distinct(), stored.select(part).distinct(), hot_key_rows)
+
+    def look_up(names: DataFrame, part: str, found: DataFrame) -> DataFrame:
+        found, small = broadcast_if_bounded(stored_once(found, "spellings"), MAX_BROADCAST_SPELLINGS)
+        if small:
+            return names.join(found, names[part] == found["word"]).drop("word")
+        return skew_split_join(names, found, part, "word", hot_key_rows=hot_key_rows).drop("word")
 
+    # An initial looks up all first names that begin with it, under a key that is no name.
     initial = F.concat(F.lit("."), F.substring("first", 1, 1))
-    one_letter = F.length("first") == 1
-    left = searched.select("first", "last", keys(
-        F.when(one_letter, F.array(initial)).otherwise(searched_halves(F.col("first"))), searched_halves(F.col("last"))).alias("key"))
-    right = stored.select(F.col("first").alias("their_first"), F.col("last").alias("their_last"), keys(
-        F.array_append(stored_halves(F.col("first")), initial), stored_halves(F.col("last"))).alias("their_key"))
-    pairs = skew_split_join(left, right, "key", "their_key", hot_key_rows=hot_key_rows)
-    same_first, same_last = (edits(F.col(c), F.col(f"their_{c}")) for c in ("first", "last"))
-    abbreviated = F.when(one_letter & F.col("their_first").startswith(F.col("first")), 1)
-    pairs = pairs.withColumn("differences", F.coalesce(same_first, abbreviated) + same_last)
-    return pairs.filter(F.col("differences").isNotNull()).drop("key", "their_key").distinct()
+    initials = searched.filter(F.length("first") == 1).select(F.col("first").alias("word"), initial.alias("their_word"), F.lit(1).alias("edits"))
+    asked = look_up(searched, "first", spellings("first").union(initials.distinct())).withColumnsRenamed({"their_word": "key", "edits": "differences"})
+    asked = look_up(asked, "last", spellings("last")).withColumnRenamed("their_word", "their_last")
+    asked = asked.withColumn("differences", F.col("differences") + F.col("edits")).drop("edits")
+    known = stored.select(F.explode(F.array("first", initial)).alias("key"), F.col("first").alias("their_first"), F.col("last").alias("their_last"))
+    pairs = asked.join(known, ["key", "their_last"])
+    # A person listed under the initial itself was found as an equal name.
+    pairs = pairs.filter((F.col("key") == F.col("their_first")) | (F.col("first") != F.col("their_first")))
+    return pairs.select("first", "last", "their_first", "their_last", "differences")
 
 
 def match_owners(owners: DataFrame, licenses: DataFrame, residents: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteatlas.operators.fuzzy import edits, searched_halves, stored_halves
+from siteatlas.operators.joins import skew_split_join
 from siteatlas.plans import owners
 from siteatlas.plans.street_geocode import geocode_along_streets
 
@@ -105,3 +106,20 @@ def test_misspelled_known_addresses_come_back(spark, data_root):
     # A dropped letter can also lead to another street's name, and some segments are drawn twice, slightly apart.
     near = [abs(f.long - asked[f.street].geometry[0].x) + abs(f.lat - asked[f.street].geometry[0].y) < 0.001 for f in found if f.segment_id]
     assert len(near) == len(asked) and sum(near) >= 0.95 * len(near)
+
+
+def test_full_names_are_not_copied_for_every_part_of_a_word(spark, monkeypatch):
+    joined = []
+
+    def counted(left, *args, **kwargs):
+        joined.append(left.count())
+        return skew_split_join(left, *args, **kwargs)
+
+    monkeypatch.setattr(owners, "skew_split_join", counted)
+    firsts, lasts = (spark.range(n).select(F.translate(F.format_string("%s%03d", F.lit(start), "id"), "0123456789", "ABCDEFGHIJ").alias(part))
+                     for n, start, part in ((20, "KLM", "first"), (100, "XYZVW", "last")))
+    names = firsts.crossJoin(lasts)
+    pairs = owners.similar_names(names, names)
+    # Each name has one letter in ten of any place changed to the nine others: 1 + 9 + 1 first names, 1 + 9 + 9 last names.
+    assert pairs.count() == 2000 * 11 * 19
+    assert sum(joined) < 2000
