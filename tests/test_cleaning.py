@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from siteatlas.functions.text import concat_na, normalize_name, pad_left, whole_number
+from siteatlas.functions.text import concat_na, normalize_name, pad_left, strip_blanks, whole_number
 from siteatlas.operators.geocode import best_answers, geocode
 from siteatlas.plans import registries as R
 
@@ -111,3 +111,9 @@ def test_only_plain_numbers_are_whole_numbers(spark):
     texts = ["02134", " 60615", "60615D", "60615f", "0x10p0", "1.5", "IL", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(whole_number(df.t)).collect()] == [2134, 60615, None, None, None, None, None, None]
+
+
+def test_all_kinds_of_blanks_are_trimmed_at_the_edges_only(spark):
+    values = [" \t\r\n\x0b\fMain \n St\f \n", "plain", " \n ", "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").orderBy("i")
+    assert [r[0] for r in rows.select(strip_blanks(F.col("v"))).collect()] == ["Main \n St", "plain", "", "", None]
