@@ -14,14 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from siteatlas.llm.stored_texts import PACKED, ROW, store_texts, unpack
-from siteatlas.llm.text_arrays import Block, blocks, substring_hashes
+from siteatlas.llm.text_arrays import Block, blocks, release_memory, substring_hashes
 from siteatlas.session import stored_once
 from siteatlas.sources.tables import read_table
 
@@ -60,12 +59,13 @@ def _segment_rows(stored: DataFrame, length: int, anchor: int) -> DataFrame:
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for at in range(0, len(batch), 1024):
-                for block in blocks(unpack(batch.column(1).slice(at, 1024).to_pylist())):
+                for block in blocks(unpack(batch.column(1).slice(at, 1024).to_pylist()), 1 << 19):  # keeps a task's arrays small
                     text, start, count, key, content = segments(block, length, anchor)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x) for x in (rows[at + block.first + text], start, count.astype(np.int32),
                                                key.view(np.int64), content.view(np.int64))],
                         names=["row", "start", "windows", "key", "content"])
+        release_memory()
 
     return stored.select(ROW, PACKED).mapInArrow(cut, "row long, start long, windows int, key long, content long")
 
@@ -135,6 +135,8 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
                 group.append(row)
             yield batch_of(found)
         yield batch_of(list(spans(group)) if group else [])
+        group.clear()
+        release_memory()
 
     sorted_pieces = pieces.repartition("key").sortWithinPartitions("key")
     return sorted_pieces.mapInArrow(compare, "row long, start long, end long")
@@ -190,6 +192,7 @@ def repeated_spans(stored: DataFrame, length: int = 200, anchor: int = ANCHOR, l
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in (0, 2, 3, 4, 5, 6)] + [pa.array(pieces, pa.binary())],
                     names=["row", "start", "windows", "key", "copies", "members", "piece"])
+        release_memory()
 
     pieces = stored_once(
         stored.select(F.col(ROW).alias("row"), PACKED).join(contents.join(sizes, "key"), "row")
@@ -219,7 +222,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     joined = stored.join(spans, ROW, "left")
     names = [c for c in docs.columns if c != text_col]
     added = f"n_bytes long, n_removed long, removed array<{SPAN}>, kept_bytes binary"
-    schema = StructType([docs.schema[c] for c in names] + StructType.fromDDL(added).fields)
+    schema = StructType([docs.schema[c] for c in names] + StructType.fromDDL(added).fields).add(text_col, "string")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,16 +235,14 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
                     removed.append([{"start": a, "end": b} for a, b in runs])
                     left.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])))
                 gone = [size - len(rest) for size, rest in zip(sizes, left)]
+                readable = [rest.decode("utf-8", "ignore") for rest in left]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in range(len(names))]
-                    + [pa.array(x, to_arrow_type(f.dataType)) for x, f in zip((sizes, gone, removed, left), schema[len(names):])],
+                    + [pa.array(x, to_arrow_type(f.dataType)) for x, f in zip((sizes, gone, removed, left, readable), schema[len(names):])],
                     names=schema.names)
+        release_memory()
 
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    out = joined.select(*[F.col(f"`{c}`") for c in names], PACKED, "_spans").mapInArrow(cut, schema)
-    return out.withColumn(text_col, F.pandas_udf(readable, "string")("kept_bytes"))
+    return joined.select(*[F.col(f"`{c}`") for c in names], PACKED, "_spans").mapInArrow(cut, schema)
 
 
 def merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:

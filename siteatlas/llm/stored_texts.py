@@ -49,8 +49,11 @@ def unpack(packed: list[bytes | None]) -> pa.Array:
 
 def with_texts(stored: DataFrame, text_col: str) -> DataFrame:
     """Turn ``_packed`` back into the text column."""
-    def texts(packed):
-        unpacker = zstandard.ZstdDecompressor()
-        return packed.map(lambda p: unpacker.decompress(p).decode("utf-8", "replace"))
-
-    return stored.withColumn(text_col, F.pandas_udf(texts, "string")(F.col(PACKED))).drop(PACKED)
+    def texts(packed: pa.Array) -> pa.Array:
+        unpacker, parts = zstandard.ZstdDecompressor(), [pa.array([], pa.string())]
+        for at in range(0, len(packed), 500):
+            part = packed.slice(at, 500).to_pylist()
+            parts.append(pa.array([unpacker.decompress(p).decode("utf-8", "replace") for p in part], pa.string()))
+        return pa.concat_arrays(parts)
+
+    return stored.withColumn(text_col, F.arrow_udf(texts, "string")(F.col(PACKED))).drop(PACKED)

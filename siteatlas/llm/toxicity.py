@@ -41,12 +41,12 @@ def windows(block: Block) -> Windows:
     _, first, index = np.unique(found.hashes, return_index=True, return_inverse=True)
     sums = block.prefix_hashes(True)
     start, end = found.start[first], found.end[first]
-    grams, owner = [start * 0], [np.arange(len(first))]  # every word has at least one slot
+    grams, owner = [np.zeros(len(first), np.int32)], [np.arange(len(first))]  # every word has at least one slot
     for size in (3, 4, 5):
         count = np.maximum(end - start - size + 1, 0)
         word = np.repeat(np.arange(len(first)), count)
         at = start[word] + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        grams.append((substring_hashes(sums, at, at + size) % np.uint64(SLOTS - 1)).astype(np.int64) + 1)
+        grams.append((substring_hashes(sums, at, at + size) % np.uint64(SLOTS - 1)).astype(np.int32) + 1)
         owner.append(word)
     order = np.argsort(np.concatenate(owner), kind="stable")
     sizes = np.bincount(np.concatenate(owner), minlength=len(first))
@@ -69,10 +69,9 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def worst_logits(self, block: Block) -> np.ndarray:
+    def worst_logits(self, found: Windows) -> np.ndarray:
         """Highest window logit of each text."""
-        found = windows(block)
-        worst = np.full(len(block.offsets) - 1, -np.inf)
+        worst = np.full(found.text[-1] + 1, -np.inf)
         inputs = self.network.vectors(found.vocabulary)
         for at in range(0, len(found.text), WINDOWS_AT_ONCE):
             part = slice(at, at + WINDOWS_AT_ONCE)
@@ -80,7 +79,7 @@ class ToxicityModel:
         return worst
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        logits = [self.worst_logits(block) for block in blocks(texts, BYTES_AT_ONCE)]
+        logits = [self.worst_logits(windows(block)) for block in blocks(texts, BYTES_AT_ONCE)]
         return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate([*logits, np.empty(0)]) + self.shift, -500, 500)))
 
 
@@ -92,7 +91,10 @@ def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     give their worst windows and some others. After a first fit the network
     chooses these windows itself and learns again.
     """
-    toxic, parts = np.asarray(toxic, np.float32), [windows(b) for b in blocks(pa.array(texts, pa.string()))]
+    toxic, parts = np.asarray(toxic, np.float32), []
+    for block in blocks(pa.array(texts, pa.string())):
+        parts.append(windows(block))
+        release_memory()
     total = [toxic.sum(), len(toxic) - toxic.sum()]
     seen = {kind: np.zeros((2, SLOTS)) for kind in ("gram", "word")}
     begin, jobs = 0, []
@@ -132,7 +134,7 @@ def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
                 chosen = order[(rank < 2) | ((of == 0) & (rng.random(len(order)) < 0.1))]
                 model.network.fit(part.vocabulary, part.tokens[chosen], labels[part.text[chosen]], 1, seed=turn)
 
-    worst = np.concatenate([model.worst_logits(b) for b in blocks(pa.array(texts, pa.string()))])
+    worst = np.concatenate([model.worst_logits(part) for part in parts])
     for _ in range(300):  # logistic regression on one number, regularised towards the raw logit
         error = 1 / (1 + np.exp(-(model.slope * worst + model.shift))) - toxic
         model.slope -= 0.05 * (float(np.mean(error * worst)) + 0.01 * (model.slope - 1))
@@ -156,7 +158,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Column, id_col: str = "d
     rows = sorted(texts.join(F.broadcast(sample), id_col).select(text_col, "toxic").collect())
     if not rows:
         return ToxicityModel(AttentionGru(np.zeros(SLOTS), np.zeros(SLOTS)), 0.0)
-    return fit_model([r[0] for r in rows], np.array([r[1] for r in rows]))
+    model = fit_model([r[0] for r in rows], np.array([r[1] for r in rows]))
+    del rows
+    release_memory()  # this process lives on for the rest of the job
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
