Read the license table twice, not eight times, in site_selection_run

Symptom: site_selection_run read the business licenses eight times and looked the same addresses up again in every step that needed them.
Evidence: on 0.11 GB of tables it read 14,405,209 rows, 10.5 million of them licenses, and shuffled 93 MB; the list of addresses was worked out again for the refresh, its emptiness check, two size checks and both joins.
Fix: the addresses, the new answers and the current answers are stored once for the run, and missing coordinates are filled in one pass over the licenses instead of one for rows with a latitude and one for those without.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1476 -> 1047 s, shuffle 0.99 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3291 -> 2570 s, shuffle 6.31 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 25.09 -> 18.91 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 461 -> 419 MB; with hot keys, at 1 GB of input CPU 1144 -> 967 s, shuffle 0.97 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.28 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -22,7 +22,7 @@ from siteatlas.plans import census as C
 from siteatlas.plans import registries as R
 from siteatlas.plans import selection as Sel
 from siteatlas.plans import universe as U
-from siteatlas.session import input_state, work_dir
+from siteatlas.session import input_state, stored_once, work_dir
 from siteatlas.sources.csv import csv_sink
 from siteatlas.sources.stages import StageStore
 from siteatlas.sources.tables import INPUT_TABLES, Inputs, table_path
@@ -39,7 +39,8 @@ def addresses_to_geocode(inp: Inputs) -> DataFrame:
 
 def refresh_address_store(spark: SparkSession, inp: Inputs, store_dir: str) -> DataFrame:
     """Bring the store up to date and return the answers of the addresses that the inputs hold now."""
-    addresses = addresses_to_geocode(inp)
+    # The refresh and the choice of answers both need them; the registries are read and normalized once.
+    addresses = stored_once(addresses_to_geocode(inp), "addresses")
     return AS.answers_for(AS.refresh_store(spark, store_dir, addresses, best_answers(inp.address_points)), addresses)
 
 
@@ -62,6 +63,8 @@ def site_selection_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     inp = common.inputs(spark, data_dir)
 
     answers = AS.store_as_winners(refresh_address_store(spark, inp, os.path.join(root, "address_store")))
+    # Certified firms and licenses both count these answers and look addresses up in them.
+    answers = stored_once(answers, "answers")
     lookup = common.lookup(inp)
     # Numbered registries are stored so their ids never change on a restart.
     certified = store.stage("certified_sites", lambda: R.certified_sites(inp.certified_firms, lookup, answers))

@@ -103,10 +103,12 @@ def geocode(
     from as ``winners_bound`` to count that cheap scan instead of the
     winners' aggregate. Otherwise both sides shuffle on the
     address, and an address shared by more than ``hot_address_rows`` rows is
-    salted over many tasks.
+    salted over many tasks; the rows that ``when`` leaves out stay where they are.
     """
     cols = df.columns
-    keyed = df.select("*", *address_key(F.col(street), F.col(city), F.col(state), F.col(postalcode)))
+    # Without a street nothing matches, so the rows that ``when`` leaves out need no normalizing.
+    parts = [F.col(c) if when is None else F.when(when, F.col(c)) for c in (street, city, state, postalcode)]
+    keyed = df.select("*", *address_key(*parts))
     # Winner columns get private names so that none clashes with the input's.
     w = winners.select(
         *[F.col(p).alias(f"_w{p}") for p in ADDRESS_PARTS],
@@ -114,15 +116,16 @@ def geocode(
     )
     lkeys = [f"_g{p}" for p in ADDRESS_PARTS]
     rkeys = [f"_w{p}" for p in ADDRESS_PARTS]
-    extra = F.col("_gstreet").isNotNull()
-    if when is not None:
-        extra = extra & when
+    asked = F.col("_gstreet").isNotNull()
     wb, small = broadcast_if_bounded(w, max_broadcast_rows, bound_by=winners_bound)
     if small:
         on = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(lkeys, rkeys)])
-        out = keyed.join(wb, on & extra, "left")
+        out = keyed.join(wb, on & asked, "left")
+    elif when is None or df.isStreaming:
+        out = skew_split_join(keyed, w, lkeys, rkeys, "left", hot_key_rows=hot_address_rows, condition=asked)
     else:
-        out = skew_split_join(keyed, w, lkeys, rkeys, "left", hot_key_rows=hot_address_rows, condition=extra)
+        out = skew_split_join(keyed.filter(asked), w, lkeys, rkeys, "left", hot_key_rows=hot_address_rows)
+        out = out.unionByName(keyed.filter(~asked), allowMissingColumns=True)
     return out.select(
         *cols, F.col("_wlat").alias(lat), F.col("_wlong").alias(long), F.col("_wmethod").alias(method)
     )

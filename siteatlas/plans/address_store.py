@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.operators.geocode import ADDRESS_PARTS, lookup_addresses
+from siteatlas.session import stored_once
 from siteatlas.sources.stages import is_complete, list_children
 
 STORE_COLUMNS = (*ADDRESS_PARTS, "lat", "long", "geo_method")
@@ -57,7 +58,8 @@ def refresh_store(spark: SparkSession, store_dir: str, addresses: DataFrame, win
     """
     parts, stored = committed_parts(spark, store_dir), read_store(spark, store_dir)
     answers = lookup_addresses(addresses, winners).select(*STORE_COLUMNS)
-    new = answers.join(stored, _same(answers, stored, STORE_COLUMNS), "left_anti")
+    # Stored before it is known whether there are any, so that the lookup runs once.
+    new = stored_once(answers.join(stored, _same(answers, stored, STORE_COLUMNS), "left_anti"), "new_answers")
     if not new.isEmpty():
         new = new.withColumn("version", F.lit(len(parts)))
         new.write.mode("overwrite").parquet(os.path.join(store_dir, f"part-{len(parts):06d}"))

@@ -261,32 +261,20 @@ def backfill_detail(
     latitude but no longitude are not geocoded. Adds ``_outcome``:
     ``had_point``, ``longitude_only_missing``, ``geocoded_<provider>`` or
     ``unresolved``. Rows are not dropped here.
-
-    The rows that need no lookup are never shuffled: the table is split on
-    ``latitude IS NULL`` (both halves are filtered scans) and only the missing
-    half takes part in the address join.
     """
-    cols = licenses.columns
-    rows = in_city_licenses(licenses, city)
-    present = rows.filter(F.col("latitude").isNotNull()).withColumn(
-        "_outcome",
-        F.when(F.col("longitude").isNotNull(), F.lit("had_point")).otherwise(F.lit("longitude_only_missing")),
-    )
-    missing = rows.filter(F.col("latitude").isNull())
+    latitude, longitude, provider = F.col("latitude"), F.col("longitude"), F.col("_gmethod")
     geo = geocode(
-        missing, "address", "city", "state", "zip_code", winners, "_glat", "_glong", "_gmethod",
-        winners_bound=winners_bound,
-    )
-    geo = geo.withColumn("latitude", F.coalesce(F.col("latitude"), F.col("_glat"))).withColumn(
-        "longitude", F.coalesce(F.col("longitude"), F.col("_glong"))
+        in_city_licenses(licenses, city), "address", "city", "state", "zip_code", winners, "_glat", "_glong", "_gmethod",
+        when=latitude.isNull(), winners_bound=winners_bound,
     )
-    geo = geo.withColumn(
-        "_outcome",
-        F.when(F.col("_gmethod").isNotNull(), F.concat(F.lit("geocoded_"), F.col("_gmethod"))).otherwise(
-            F.lit("unresolved")
-        ),
+    outcome = (
+        F.when(latitude.isNotNull() & longitude.isNotNull(), F.lit("had_point"))
+        .when(latitude.isNotNull(), F.lit("longitude_only_missing"))
+        .when(provider.isNotNull(), F.concat(F.lit("geocoded_"), provider))
+        .otherwise(F.lit("unresolved"))
     )
-    return present.select(*cols, "_outcome").unionByName(geo.select(*cols, "_outcome"))
+    filled = {"latitude": F.coalesce(latitude, F.col("_glat")), "longitude": F.coalesce(longitude, F.col("_glong"))}
+    return geo.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in licenses.columns], outcome.alias("_outcome"))
 
 
 def located(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

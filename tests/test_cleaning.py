@@ -77,6 +77,23 @@ def test_geocode_cascade_priority(spark):
     assert got == {1: (41.5, -88.5, "census"), 2: (40.0, -86.0, "osm"), 3: (None, None, None), 4: (None, None, None)}
 
 
+def test_only_licenses_without_a_latitude_are_filled(spark):
+    # Made-up licenses that all stand at one known address but for the last three.
+    answers = spark.createDataFrame([("osm", "1 MAIN ST", "CHICAGO", "IL", None, 41.0, -87.0)], ANSWERS)
+    licenses = spark.createDataFrame(
+        [("both", "1 Main St", 1.0, 2.0), ("no longitude", "1 Main St", 1.0, None), ("neither", "1 Main St", None, None),
+         ("neither", "1 Main St", None, None), ("no latitude", "1 Main St", None, 2.0), ("unknown", "9 Elm", None, 2.0),
+         ("no street", None, None, None), ("no street but a point", None, 1.0, 2.0)],
+        "id string, address string, latitude double, longitude double",
+    ).selectExpr("*", "'CHICAGO' AS city", "'IL' AS state", "CAST(NULL AS STRING) AS zip_code")
+    got = R.backfill_detail(licenses, best_answers(answers))
+    assert got.columns == [*licenses.columns, "_outcome"]
+    assert sorted(map(tuple, got.select("id", "latitude", "longitude", "_outcome").collect()), key=str) == [
+        ("both", 1.0, 2.0, "had_point"), ("neither", 41.0, -87.0, "geocoded_osm"), ("neither", 41.0, -87.0, "geocoded_osm"),
+        ("no latitude", 41.0, 2.0, "geocoded_osm"), ("no longitude", 1.0, None, "longitude_only_missing"),
+        ("no street but a point", 1.0, 2.0, "had_point"), ("no street", None, None, "unresolved"), ("unknown", None, 2.0, "unresolved")]
+
+
 def test_field_survey_numbering_keeps_gaps(spark):
     cols = ("row_id long, name string, buildingnumber string, street string, unit string, city string, zip int, "
             "placestatus string, placetype string, placesubtype string, privateresidence string, mappedyear int, "

@@ -27,6 +27,11 @@ def test_spatial_and_geocoding_plans_have_no_nested_loops_or_python(spark, data_
         assert "PythonUDF" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_filling_coordinates_reads_the_licenses_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    assert plan_of(registries.license_coordinate_backfill(spark, d)).count("FileScan parquet [id#") == 1
+
+
 def test_point_join_reads_only_needed_columns(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     df = sites.license_point_area_join(spark, d)

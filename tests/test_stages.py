@@ -7,11 +7,12 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from siteatlas.jobs.run import site_selection_run
+from siteatlas.jobs.run import refresh_address_store, site_selection_run
 from siteatlas.jobs.sites import sites_by_source
 from siteatlas.operators.geocode import best_answers, distinct_addresses
 from siteatlas.plans.address_store import answers_for, committed_parts, refresh_store
 from siteatlas.sources.stages import StageStore
+from siteatlas.sources.tables import Inputs
 
 ANSWERS = "provider string, street string, city string, state string, postalcode string, lat double, long double"
 
@@ -86,6 +87,13 @@ def test_stored_points_follow_the_providers(spark, tmp_path):
     assert answers_for(store, asked.filter("street = 'x'")).isEmpty() and answers_for(store, asked).count() == 1
 
 
+def test_current_answers_do_not_read_the_registries_again(spark, data_root, tmp_path):
+    inp = Inputs(spark, os.path.join(data_root, "odd"))
+    answers = refresh_address_store(spark, inp, str(tmp_path / "store"))
+    assert not answers.isEmpty()
+    assert not [f for f in answers.inputFiles() if "business_licenses" in f or "certified_firms" in f]
+
+
 def test_run_follows_replaced_inputs(spark, data_root, tmp_path):
     data = tmp_path / "data"
     shutil.copytree(os.path.join(data_root, "odd"), data)
