@@ -8,6 +8,7 @@ from siteatlas.jobs import common
 from siteatlas.plans import businesses as B
 from siteatlas.plans import registries as R
 from siteatlas.plans import universe as U
+from siteatlas.session import stored_once
 
 
 def distinct_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def employment_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs and sales that Black-owned and other businesses of each community area account for."""
     inp = common.inputs(spark, data_dir)
     registries = common.registries(inp)
-    universe = common.universe(inp, registries)
+    # Grouping the businesses and placing the sites both read it.
+    universe = stored_once(common.universe(inp, registries).select(*B.MEMBER_COLUMNS, "lon", "lat"), "universe")
     tagged = U.tag_areas(B.sites_with_staff(universe, registries.establishments), inp.community_areas)
     return B.employment_by_ownership(tagged, B.business_members(universe))
 

@@ -72,6 +72,7 @@ def skew_split_join(
     salt_buckets: int = 64,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     condition: Column | None = None,
+    left_rows: str | None = None,
 ) -> DataFrame:
     """Null-safe equi-join that splits the hot keys of ``left`` over many tasks.
 
@@ -86,6 +87,10 @@ def skew_split_join(
     name columns unambiguously. Output: the columns of ``left`` then those of
     ``right``; the rows are those of the plain join.
 
+    If ``right`` has one row for every key and a column with the number of
+    ``left`` rows that have this key, name it in ``left_rows``: ``left`` is then
+    not counted again.
+
     A streaming ``left`` and one without hot keys take the plain join. The
     list of hot keys is broadcast up to ``max_hot_keys`` of them.
     """
@@ -107,7 +112,10 @@ def skew_split_join(
         # static side directly.
         return left.join(right, on(left, right), how)
     hot_names = [f"_hot{i}" for i in range(len(lkeys))]
-    counts = left.groupBy(*[F.col(k).alias(h) for k, h in zip(lkeys, hot_names)]).agg(F.count(F.lit(1)).alias("_n"))
+    if left_rows is None:
+        counts = left.groupBy(*[F.col(k).alias(h) for k, h in zip(lkeys, hot_names)]).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        counts = right.select(*[F.col(k).alias(h) for k, h in zip(rkeys, hot_names)], F.col(left_rows).alias("_n"))
     salts = F.greatest(F.lit(salt_buckets), F.ceil(F.col("_n") / max(hot_key_rows, 1))).cast("int")
     hot = counts.filter(F.col("_n") > hot_key_rows).select(*hot_names, salts.alias("_salts"))
     n_hot = hot.count()

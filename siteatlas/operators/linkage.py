@@ -37,7 +37,8 @@ def agreeing_groups(
     rows = df.select(F.col(id_col).alias("a"), F.inline(F.array_compact(F.array(*choices)))).distinct()
     rows = stored_once(rows, "shared_values")
     lowest = rows.groupBy("choice", "values").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    lowest = lowest.select(F.col("choice").alias("same_choice"), F.col("values").alias("same_values"), "b")
-    linked = skew_split_join(rows, lowest, ["choice", "values"], ["same_choice", "same_values"], hot_key_rows=hot_key_rows)
+    lowest = stored_once(lowest.select(F.col("choice").alias("same_choice"), F.col("values").alias("same_values"), "b", "n"), "lowest_ids")
+    linked = skew_split_join(
+        rows, lowest, ["choice", "values"], ["same_choice", "same_values"], hot_key_rows=hot_key_rows, left_rows="n")
     links = stored_once(linked.where("a != b").select("a", "b").distinct(), "shared_links")
     return connected_components(links).select(F.col("node").alias(id_col), F.col("component").alias("group"))

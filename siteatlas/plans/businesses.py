@@ -14,6 +14,8 @@ from siteatlas.session import stored_once
 # Ownership labels from the strongest to the weakest.
 LABELS_BY_STRENGTH = ("confirmed", "likely", "unverified")
 LICENSED_SITE = ("account_number", "site_number")
+# What tells which rows of the universe are one business, and how it is labelled.
+MEMBER_COLUMNS = ("universe_id", "source", "black_owned", "name", "street_address", "phone")
 
 
 def same_business_fields(name: Column, street_address: Column, phone: Column) -> list[Column]:
@@ -30,13 +32,12 @@ def business_members(universe: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_RO
 
     Rows are one business when they share ``universe_id`` or agree in two of
     name, street address and phone, also through other rows. ``business_id``
-    is the lowest ``universe_id``.
+    is the lowest ``universe_id``. ``universe`` is read twice, so pass a stored table.
     """
-    rows = stored_once(universe.select(
-        "universe_id", "source", "black_owned", *same_business_fields(F.col("name"), F.col("street_address"), F.col("phone"))), "businesses")
     strength = F.array_position(F.array(*map(F.lit, LABELS_BY_STRENGTH)), F.col("black_owned"))
-    per_id = rows.groupBy("universe_id").agg(
+    per_id = universe.groupBy("universe_id").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("source").alias("from"), F.min(strength).alias("strength"))
+    rows = universe.select("universe_id", *same_business_fields(F.col("name"), F.col("street_address"), F.col("phone")))
     groups = agreeing_groups(rows, "universe_id", ["same_name", "same_street", "same_phone"], hot_key_rows=hot_key_rows)
     joined = per_id.join(groups, "universe_id", "left")
     return joined.select("universe_id", F.coalesce("group", "universe_id").alias("business_id"), "n", "from", "strength")
@@ -49,7 +50,8 @@ def strongest_label() -> Column:
 
 def distinct_businesses(universe: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """One row per business with its rows, sources and strongest ownership label; see ``business_members``."""
-    return business_members(universe, hot_key_rows).groupBy("business_id").agg(
+    rows = stored_once(universe.select(*MEMBER_COLUMNS), "businesses")
+    return business_members(rows, hot_key_rows).groupBy("business_id").agg(
         F.sum("n").alias("n_rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("from")))).alias("sources"),
         strongest_label(),

@@ -48,6 +48,15 @@ def test_skew_split_join_matches_brute_force(spark, how):
     assert "_lsalt" in plan  # the hot account took the salted branch
 
 
+def test_hot_keys_are_found_from_a_known_number_of_rows(spark):
+    left, _, ldf, _ = _tables(spark)
+    counted = ldf.groupBy(F.col("acct").alias("racct")).agg(F.count(F.lit(1)).alias("n"))
+    got = skew_split_join(ldf, counted, "acct", "racct", hot_key_rows=10, salt_buckets=4, left_rows="n")
+    known = Counter(acct for _, acct in left)
+    assert Counter(map(tuple, got.collect())) == Counter((i, acct, acct, known[acct]) for i, acct in left)
+    assert "_lsalt" in got._jdf.queryExecution().analyzed().toString()
+
+
 def test_skew_split_join_without_hot_keys_is_the_plain_join(spark):
     left, right, ldf, rdf = _tables(spark)
     got = skew_split_join(ldf, rdf, "acct", "racct", "inner", hot_key_rows=1000)

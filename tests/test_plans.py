@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from siteatlas.jobs import census, registries, sites
+from siteatlas.jobs import businesses, census, registries, sites
 
 
 def plan_of(df) -> str:
@@ -32,6 +32,11 @@ def test_filling_coordinates_reads_the_licenses_once(spark, data_root):
     assert plan_of(registries.license_coordinate_backfill(spark, d)).count("FileScan parquet [id#") == 1
 
 
+def test_employment_reads_the_cleaned_sites_and_not_the_registries_again(spark, data_root):
+    files = businesses.employment_by_ownership(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert not [f for f in files if "business_licenses" in f or "address_points" in f]
+
+
 def test_point_join_reads_only_needed_columns(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     df = sites.license_point_area_join(spark, d)
